@@ -124,7 +124,22 @@ def _nonnull_sum(*terms: Column) -> Column:
     return F.when(any_term, total)
 
 
-def holder_balances(transfers: DataFrame, contracts: DataFrame, nft_per_transfer: bool = False) -> DataFrame:
+def flows_from_totals(ins: DataFrame, outs: DataFrame) -> DataFrame:
+    """The columns of ``holder_flows`` from already materialised in and out totals."""
+    both = ins.select(
+        "token_address", "holder_address", F.lit(None).cast("double").alias("out_sum"), F.lit(0).cast("long").alias("out_n"),
+        F.col("in_value").alias("in_sum"), F.col("in_transactions").alias("in_n"),
+    ).unionByName(outs.select(
+        "token_address", "holder_address", F.col("out_value").alias("out_sum"), F.col("out_transactions").alias("out_n"),
+        F.lit(None).cast("double").alias("in_sum"), F.lit(0).cast("long").alias("in_n"),
+    ))
+    return both.groupBy("token_address", "holder_address").agg(
+        F.sum("out_sum").alias("out_sum"), F.sum("out_n").alias("out_n"),
+        F.sum("in_sum").alias("in_sum"), F.sum("in_n").alias("in_n"),
+    )
+
+
+def holder_balances(flows: DataFrame, contracts: DataFrame, nft_per_transfer: bool = False) -> DataFrame:
     """Per (token, holder): both flows and the signed balance, before filtering.
 
     Every contract row of the token is one "meeting" (no row: one fungible
@@ -134,7 +149,6 @@ def holder_balances(transfers: DataFrame, contracts: DataFrame, nft_per_transfer
     in closed form from the number of NFT and fungible meetings so the flows
     are never fanned out.
     """
-    flows = holder_flows(transfers)
     kinds = broadcast_if_small(contract_kinds(contracts))
     j = flows.join(kinds, flows["token_address"] == kinds["_ck_address"], "left")
     has_rows = F.col("_ck_address").isNotNull()
@@ -171,6 +185,11 @@ HOLDER_COLUMNS = [
 
 
 def token_holders(transfers: DataFrame, contracts: DataFrame, tokens: DataFrame, nft_per_transfer: bool = False) -> DataFrame:
+    """Current holders from raw transfers (see ``token_holders_from_flows``)."""
+    return token_holders_from_flows(holder_flows(transfers), contracts, tokens, nft_per_transfer)
+
+
+def token_holders_from_flows(flows: DataFrame, contracts: DataFrame, tokens: DataFrame, nft_per_transfer: bool = False) -> DataFrame:
     """Current holders (balance > 0) with the token's name, supply, share and rank.
 
     Each token row of the address yields one copy of the holder row. Supply is
@@ -178,7 +197,7 @@ def token_holders(transfers: DataFrame, contracts: DataFrame, tokens: DataFrame,
     it (a zero supply counts as 1); the rank orders by balance descending, then
     holder address, then token name, and is computed without a per-token task.
     """
-    positive = holder_balances(transfers, contracts, nft_per_transfer).where(F.col("balance") > 0)
+    positive = holder_balances(flows, contracts, nft_per_transfer).where(F.col("balance") > 0)
     names = tokens.select(F.col("address").alias("_tk_address"), F.col("name").alias("token_name"))
     named = positive.join(broadcast_if_small(names), positive["token_address"] == names["_tk_address"], "left").drop("_tk_address")
     ranked = number_within_groups(
@@ -355,6 +374,16 @@ def daily_holders(balances: DataFrame, end: _dt.date = CALENDAR_END, days: int =
     return per_day.select("dt", "token_address", F.col("n").alias("n_holders"), F.col("total").alias("total_balance"))
 
 
+def daily_holders_from_calendar(balances: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``daily_holders`` over a materialised calendar of consecutive days (column ``dt``)."""
+    bounds = calendar.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds is None or bounds["n"] == 0:
+        return daily_holders(balances, CALENDAR_END, 0).limit(0)
+    if (bounds["hi"] - bounds["lo"]).days + 1 != bounds["n"]:
+        raise ValueError("calendar must hold consecutive distinct days")
+    return daily_holders(balances, bounds["hi"], bounds["n"])
+
+
 # ---------------------------------------------------------------- block tables
 
 def block_details(legacy_blocks: DataFrame) -> DataFrame:
