@@ -42,12 +42,12 @@ def _hex_digits_to_text(h: Column) -> Column:
         def carry_step(st: Column, i: Column) -> Column:
             v = F.get(acc, i) * F.lit(65536) + st["c"]
             rem = v % F.lit(_LIMB)
-            return F.struct(
-                F.concat(st["o"], F.array(rem)).alias("o"),
-                ((v - rem) / F.lit(_LIMB)).cast("long").alias("c"),
+            return F.named_struct(
+                F.lit("o"), F.concat(st["o"], F.array(rem)),
+                F.lit("c"), ((v - rem) / F.lit(_LIMB)).cast("long"),
             )
 
-        start = F.struct(F.array().cast("array<bigint>").alias("o"), d.alias("c"))
+        start = F.named_struct(F.lit("o"), F.array().cast("array<bigint>"), F.lit("c"), d)
         return F.aggregate(F.sequence(F.lit(0), F.lit(_LIMBS - 1)), start, carry_step)["o"]
 
     big = _limbs_to_text(F.aggregate(chunks, zero_limbs, push_chunk))
