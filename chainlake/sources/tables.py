@@ -46,3 +46,25 @@ def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
     return spark.read.parquet(path)
+
+
+def create_raw_tables(spark: SparkSession, chain: str, layer: str = "logs") -> DataFrame:
+    """Create the seven raw tables of ``chain`` in ``layer`` when absent; existing ones are untouched.
+
+    Tables are Parquet folders under the lake root with every column
+    nullable and no keys. Returns one row per column: table_name, position,
+    column_name, data_type, nullable.
+    """
+    from chainlake.schemas import ENTITIES, RAW_SCHEMAS
+
+    ensure_layer(spark, layer)
+    rows = []
+    for entity in sorted(ENTITIES, key=lambda e: list(RAW_SCHEMAS).index(e)):
+        name = f"{chain}_{entity}"
+        schema = RAW_SCHEMAS[entity]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        path = layer_path(spark, layer, name)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet LOCATION '{path}'")
+        for pos, f in enumerate(spark.table(f"{layer}.{name}").schema.fields, start=1):
+            rows.append((name, pos, f.name, f.dataType.simpleString(), f.nullable))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
