@@ -29,13 +29,22 @@ LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "
 
 @dataclass(frozen=True)
 class RawTables:
-    """Writable raw tables of one chain: ``<root>/<chain>_<entity>`` Parquet folders."""
+    """Writable raw tables of one chain: ``<root>/<chain>_<entity>.parquet`` folders."""
 
     root: str
     chain: str = "eth"
 
     def path(self, entity: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.chain}_{entity}"
+        return f"{self.root.rstrip('/')}/{self.chain}_{entity}.parquet"
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create each absent table as an empty Parquet folder; existing tables are untouched."""
+        from chainlake.session import hadoop_fs
+
+        for entity in ENTITIES:
+            fs, p = hadoop_fs(spark, self.path(entity))
+            if not fs.exists(p):
+                spark.createDataFrame([], RAW_SCHEMAS[entity]).write.parquet(self.path(entity))
 
     def read(self, spark: SparkSession, entity: str) -> DataFrame:
         return spark.read.schema(RAW_SCHEMAS[entity]).parquet(self.path(entity))
@@ -47,6 +56,16 @@ def stage_listing(spark: SparkSession, stage_dir: str) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length")
 
 
+def stage_listing_or_empty(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """``stage_listing`` of a landing folder that may not exist yet."""
+    from chainlake.session import hadoop_fs
+
+    fs, p = hadoop_fs(spark, stage_dir)
+    if not fs.exists(p):
+        return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    return stage_listing(spark, stage_dir)
+
+
 def decode_chunks(responses: DataFrame, chunks: DataFrame, width: int) -> dict[str, DataFrame]:
     """The seven entities of the blocks inside ``chunks``, decoded from node responses."""
     in_range = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width).select("request_id")

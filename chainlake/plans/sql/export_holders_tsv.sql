@@ -1,0 +1,3 @@
+-- needs: token_holders
+-- The export read back equals the holders model.
+SELECT * FROM token_holders

@@ -1,0 +1,3 @@
+-- needs: token_summary
+-- The export read back equals the token summary.
+SELECT * FROM token_summary

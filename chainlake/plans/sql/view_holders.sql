@@ -1,0 +1,5 @@
+-- needs: token_holders
+-- Token holders in dashboard column order, without the supply.
+SELECT token_address, holder_address, out_value, out_transactions, in_value, in_transactions, total_transactions,
+       balance, token_name, holder_balance_perc, ranking
+FROM token_holders

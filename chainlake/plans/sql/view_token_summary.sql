@@ -1,0 +1,5 @@
+-- needs: token_summary
+-- Token summary in dashboard column order.
+SELECT symbol, name, block_timestamp, address, is_erc20, is_erc721, holders, holder_value, total_transactions,
+       decimals, etherscan_erc20_ranking, etherscan_erc721_ranking
+FROM token_summary

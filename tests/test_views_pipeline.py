@@ -45,3 +45,11 @@ def test_holder_view_columns(spark, data_root):
     got = views.view_holders_job(spark, f"{data_root}/sf0.01")
     assert got.columns == views.HOLDERS_VIEW_COLUMNS
     assert got.count() == spark.table("models.token_holders").count()
+
+
+@pytest.mark.parametrize("name", ["view_token_summary", "view_token_activity", "view_daily_holders", "view_top_tokens", "view_top_erc20", "view_top_erc721", "view_holders"])
+def test_views_match_reference(spark, data_root, name):
+    from tests.compare import assert_matches_reference
+
+    tables_dir = f"{data_root}/sf0.01"
+    assert_matches_reference(getattr(views, f"{name}_job")(spark, tables_dir), tables_dir, name)
