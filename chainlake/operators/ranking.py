@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.operators.joins import broadcast_if_small
-from chainlake.session import reliable_checkpoint
+from chainlake.session import materialize_in_checkpoint_dir
 
 
 def number_within_groups(
@@ -42,8 +42,9 @@ def number_within_groups(
         .withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_pos", F.monotonically_increasing_id())
     )
-    # Positions must be identical for the statistics and for the final rows.
-    tagged = reliable_checkpoint(tagged)
+    # Positions must be identical for the statistics and for the final rows,
+    # so they are written once and both read the same rows.
+    tagged = materialize_in_checkpoint_dir(tagged, "ranked")
 
     aggs = [F.min("_rk_pos").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")]
     aggs += [F.sum(src).alias(f"_rk_sum_{out}") for out, src in totals.items()]

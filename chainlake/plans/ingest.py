@@ -21,7 +21,7 @@ from chainlake.operators.ranges import assign_to_chunks
 from chainlake.plans import decode as dec
 from chainlake.plans.progress import BACKFILL_CHUNK, DEFAULT_HEAD, INCREMENTAL_CHUNK, backfill_chunks, incremental_chunks
 from chainlake.schemas import ENTITIES, RAW_SCHEMAS
-from chainlake.session import reliable_checkpoint
+from chainlake.session import materialize_in_checkpoint_dir
 from chainlake.sources.stage import load_stage, staged_files, write_stage
 
 LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "gas_used", "timestamp", "transaction_count"]
@@ -139,7 +139,7 @@ def incremental_load(
     """Load every entity for the blocks past the loaded and staged frontier up to ``head``."""
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(incremental_chunks(blocks, listing, head, size, start, end), max_chunks)
-    plan = reliable_checkpoint(plan)  # fixed once; every entity uses the same plan
+    plan = materialize_in_checkpoint_dir(plan, "chunk-plan")  # fixed once; every entity uses the same plan
     return load_chunks(spark, tables, responses, plan, stage_dir, size, mark_empty_chunks=True)
 
 
@@ -154,5 +154,5 @@ def backfill_gaps(
     """Load every entity for the missing block ranges, in chunks of ``size`` blocks."""
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(backfill_chunks(blocks, size), max_chunks)
-    plan = reliable_checkpoint(plan.select("chunk_start", "chunk_end", "chunk_name"))
+    plan = materialize_in_checkpoint_dir(plan.select("chunk_start", "chunk_end", "chunk_name"), "chunk-plan")
     return load_chunks(spark, tables, responses, plan, stage_dir, size, mark_empty_chunks=False)

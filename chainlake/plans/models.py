@@ -84,8 +84,9 @@ def holder_flows(transfers: DataFrame) -> DataFrame:
     aggregation collapses hot accounts before the shuffle.
     Columns: token_address, holder_address, out_sum, out_n, in_sum, in_n.
     """
-    amount = safe_double(F.col("value"))
-    legs = transfers.select(
+    amounts = transfers.select("token_address", "from_address", "to_address", safe_double(F.col("value")).alias("_amount"))
+    amount = F.col("_amount")
+    legs = amounts.select(
         "token_address",
         F.explode(
             F.array(

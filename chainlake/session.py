@@ -64,6 +64,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_in_checkpoint_dir(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Unlike ``Dataset.checkpoint`` (which computes its input twice unless it
+    is cached) this is a single columnar pass. The rows read back are exactly
+    those written, which is what positional numbering needs, and a lost
+    executor re-reads files instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (metadata operations only)."""
     jvm = spark.sparkContext._jvm
