@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlake.plans import model_jobs
 from chainlake.plans.models import ERC20_TOP_500, ERC721_TOP_500, TOP_100
-from chainlake.sources.tables import ensure_layer, read_table
+from chainlake.sources.tables import ensure_layer
 
 VIEW_LAYER = "viz"
 

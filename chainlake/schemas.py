@@ -81,10 +81,6 @@ BLOCK_COLUMN: dict[str, str] = {
 }
 
 
-def raw_table_name(chain: str, entity: str) -> str:
-    return f"{chain}_{entity}"
-
-
 def staged_schema(entity: str) -> T.StructType:
     """Schema of a staged CSV file: block times travel as epoch seconds."""
     fields = []

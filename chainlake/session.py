@@ -53,17 +53,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the checkpoint folder and cut its lineage.
-
-    Used where later steps must see exactly the same rows in the same
-    partitions (e.g. positional row numbering), and to keep long lineages
-    cheap to recover when executors are lost.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize_in_checkpoint_dir(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 

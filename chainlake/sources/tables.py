@@ -19,10 +19,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def chain_table(spark: SparkSession, tables_dir: str, entity: str, chain: str = "eth") -> DataFrame:
-    return read_table(spark, tables_dir, f"{chain}_{entity}")
-
-
 def layer_path(spark: SparkSession, layer: str, name: str) -> str:
     return f"{lake_root(spark)}/{layer}/{name}"
 

@@ -122,3 +122,23 @@ def test_streaming_activity_equals_batch(spark, data_root):
     got = stream_jobs.streaming_token_activity_job(spark, tables)
     batch = model_jobs.token_activity_job(spark, tables)
     assert_same_rows(got.columns, _rows(got), batch.columns, _rows(batch), "streaming activity")
+
+
+def test_staged_files_stream_once(spark, data_root, scratch):
+    import shutil
+
+    from chainlake.streaming.loaders import stream_staged_entity
+
+    src = spark.read.parquet(f"{data_root}/sf0.01/eth_token_transfers.parquet")
+    stage, sink, ck = f"{scratch}/stream-stage", f"{scratch}/stream-sink", f"{scratch}/stream-ck"
+    low = src.where(F.col("block_number") < 10_000_000)
+    write_stage(low, stage, "token_transfers", 500)
+    assert stream_staged_entity(spark, stage, "token_transfers", sink, ck).count() == low.count()
+    assert stream_staged_entity(spark, stage, "token_transfers", sink, ck).count() == low.count()
+    # A later chunk lands: only its rows are added.
+    other = f"{scratch}/stream-stage-more"
+    write_stage(src.where(F.col("block_number") >= 10_000_000), other, "token_transfers", 500)
+    for name in os.listdir(f"{other}/token_transfers"):
+        shutil.copy(f"{other}/token_transfers/{name}", f"{stage}/token_transfers/{name}")
+    got = stream_staged_entity(spark, stage, "token_transfers", sink, ck)
+    assert_same_rows(got.columns, _rows(got), src.columns, _rows(src), "streamed stage")
