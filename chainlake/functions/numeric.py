@@ -51,7 +51,12 @@ def _hex_digits_to_text(h: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.lit(_LIMBS - 1)), start, carry_step)["o"]
 
     big = _limbs_to_text(F.aggregate(chunks, zero_limbs, push_chunk))
-    return F.when(F.length(h) <= 15, F.conv(h, 16, 10)).otherwise(big)
+    # Up to 31 digits (124 bits < 10^38): two 64-bit halves combined in DECIMAL(38,0),
+    # which stays inside generated code; only longer values need the limbs.
+    hi = F.conv(F.substr(h, F.lit(1), F.length(h) - 15), 16, 10).cast("decimal(38,0)")
+    lo = F.conv(F.substr(h, F.length(h) - 14, F.lit(15)), 16, 10).cast("decimal(38,0)")
+    middle = (hi * F.lit(2**60).cast("decimal(38,0)") + lo).cast("decimal(38,0)").cast("string")
+    return F.when(F.length(h) <= 15, F.conv(h, 16, 10)).when(F.length(h) <= 31, middle).otherwise(big)
 
 
 def hex_digits(c: Column) -> Column:
@@ -71,7 +76,10 @@ def hex_to_decimal_text(c: Column) -> Column:
 
 def hex_to_long(c: Column) -> Column:
     """Hex quantity to a 64-bit integer; null when absent, malformed or too large."""
-    return hex_to_decimal_text(c).try_cast("long")
+    body = hex_digits(c)
+    stripped = F.regexp_replace(body, r"^0+", "")
+    text = F.when(stripped == "", F.lit("0")).when(F.length(stripped) <= 16, F.conv(stripped, 16, 10))
+    return text.try_cast("long")
 
 
 def hex_to_decimal(c: Column) -> Column:
