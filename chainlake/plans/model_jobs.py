@@ -46,6 +46,12 @@ def token_holders_nft_per_transfer_job(spark: SparkSession, tables_dir: str) ->
     return materialize(_holders(spark, tables_dir, True), "models", "token_holders_nft_per_transfer")
 
 
+def holder_concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each token's supply is among its top holders."""
+    holders = token_holders_job(spark, tables_dir)
+    return materialize(m.holder_concentration(holders), "models", "holder_concentration")
+
+
 def token_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     holders = token_holders_job(spark, tables_dir)
     tokens, contracts, blocks, rankings = _tables(spark, tables_dir, "eth_tokens", "eth_contracts", "eth_blocks", "token_rankings")

@@ -214,6 +214,27 @@ def token_holders_from_flows(flows: DataFrame, contracts: DataFrame, tokens: Dat
     ).select(*HOLDER_COLUMNS)
 
 
+def holder_concentration(holders: DataFrame) -> DataFrame:
+    """Per token: holder rows, positive supply, and the share of it held by the top 1, 10 and 100 ranks.
+
+    One aggregate over the holders table (partial sums before the shuffle),
+    using the ranks already computed by ``token_holders``.
+    """
+    b, r = F.col("balance"), F.col("ranking")
+    agg = holders.groupBy("token_address").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.max("token_supply").alias("token_supply"),
+        *[F.sum(F.when(r <= k, b)).alias(f"_top{k}") for k in (1, 10, 100)],
+    )
+    supply = F.when(F.col("token_supply") == 0, F.lit(1.0)).otherwise(F.col("token_supply"))
+    return agg.select(
+        "token_address",
+        "holders",
+        "token_supply",
+        *[(F.col(f"_top{k}") / supply).alias(f"top{k}_share") for k in (1, 10, 100)],
+    )
+
+
 # ---------------------------------------------------------------- dimensions with block time
 
 def enrich_contracts(contracts: DataFrame, blocks: DataFrame) -> DataFrame:

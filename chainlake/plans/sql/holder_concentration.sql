@@ -1,0 +1,8 @@
+-- needs: token_holders
+-- Share of each token's positive supply held by its top 1, 10 and 100 ranked holder rows.
+SELECT token_address, CAST(COUNT(*) AS BIGINT) AS holders, MAX(token_supply) AS token_supply,
+       SUM(CASE WHEN ranking <= 1 THEN balance END) / CASE WHEN MAX(token_supply) = 0 THEN 1 ELSE MAX(token_supply) END AS top1_share,
+       SUM(CASE WHEN ranking <= 10 THEN balance END) / CASE WHEN MAX(token_supply) = 0 THEN 1 ELSE MAX(token_supply) END AS top10_share,
+       SUM(CASE WHEN ranking <= 100 THEN balance END) / CASE WHEN MAX(token_supply) = 0 THEN 1 ELSE MAX(token_supply) END AS top100_share
+FROM token_holders
+GROUP BY token_address

@@ -21,6 +21,7 @@ MODEL_JOBS = {
     "api_blocks": jobs.api_blocks_job,
     "enrich_contracts": jobs.enrich_contracts_job,
     "enrich_tokens": jobs.enrich_tokens_job,
+    "holder_concentration": jobs.holder_concentration_job,
 }
 
 
