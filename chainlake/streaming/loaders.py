@@ -21,8 +21,17 @@ from chainlake.schemas import staged_schema
 MAX_FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, folder: str, fmt: str, schema: T.StructType, glob: str, options: dict | None = None) -> DataFrame:
-    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+def file_stream(
+    spark: SparkSession,
+    folder: str,
+    fmt: str,
+    schema: T.StructType,
+    glob: str,
+    options: dict | None = None,
+    max_files: int = MAX_FILES_PER_BATCH,
+) -> DataFrame:
+    """Files of ``folder`` matching ``glob`` as a stream, at most ``max_files`` per micro-batch."""
+    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files)
     return reader.options(**(options or {})).load(folder)
 
 
@@ -38,21 +47,30 @@ def stream_to_table(stream: DataFrame, sink_path: str, checkpoint: str) -> DataF
     return stream.sparkSession.read.parquet(sink_path)
 
 
+def staged_stream(spark: SparkSession, stage_dir: str, entity: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """Staged CSV chunk files of ``entity`` as a stream of raw-schema rows."""
+    raw = file_stream(spark, f"{stage_dir.rstrip('/')}/{entity}", "csv", staged_schema(entity), STAGED_GLOB, CSV_READ_OPTIONS, max_files)
+    return raw.select(*staged_columns(entity))
+
+
 def stream_staged_entity(spark: SparkSession, stage_dir: str, entity: str, sink_path: str, checkpoint: str) -> DataFrame:
     """Load staged CSV chunk files of ``entity`` into a Parquet table, each file once."""
-    raw = file_stream(spark, f"{stage_dir.rstrip('/')}/{entity}", "csv", staged_schema(entity), STAGED_GLOB, CSV_READ_OPTIONS)
-    return stream_to_table(raw.select(*staged_columns(entity)), sink_path, checkpoint)
+    return stream_to_table(staged_stream(spark, stage_dir, entity), sink_path, checkpoint)
 
 
 # ---------------------------------------------------------------- daily activity, maintained per batch
 
 def _batch_state(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's partial aggregates; a replayed batch overwrites its own folder."""
+    """Write one micro-batch's partial aggregates, partitioned by day.
+
+    A replayed batch overwrites its own ``batch=<id>`` folder, so restarts
+    never count a batch twice.
+    """
     day = F.to_date("block_timestamp")
     partial = batch.groupBy("token_address", day.alias("transfer_dt")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value_double").alias("s"), F.count("value_double").alias("nv")
     )
-    partial.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
+    partial.write.mode("overwrite").partitionBy("transfer_dt").parquet(f"{state_dir}/counts/batch={batch_id}")
     parties = batch.select(
         "token_address",
         day.alias("transfer_dt"),
@@ -61,23 +79,32 @@ def _batch_state(batch: DataFrame, state_dir: str, batch_id: int) -> None:
             F.named_struct(F.lit("role"), F.lit("r"), F.lit("address"), F.col("to_address")),
         )).alias("p"),
     ).select("token_address", "transfer_dt", F.col("p.role").alias("role"), F.col("p.address").alias("address"))
-    parties.where(F.col("address").isNotNull()).distinct().write.mode("overwrite").parquet(f"{state_dir}/parties/batch={batch_id}")
+    parties = parties.where(F.col("address").isNotNull()).distinct()
+    parties.write.mode("overwrite").partitionBy("transfer_dt").parquet(f"{state_dir}/parties/batch={batch_id}")
 
 
-def activity_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The daily activity chart from all committed micro-batch partials."""
-    counts = spark.read.parquet(f"{state_dir}/counts").groupBy("token_address", "transfer_dt").agg(
+ACTIVITY_COLUMNS = ["token_address", "transfer_dt", "n_transfers", "unique_senders", "unique_recievers", "total_value"]
+
+
+def activity_from_state(spark: SparkSession, state_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """The daily activity chart from committed micro-batch partials (only ``days`` when given)."""
+    counts = spark.read.parquet(f"{state_dir}/counts")
+    parties = spark.read.parquet(f"{state_dir}/parties")
+    if days is not None:
+        counts = counts.join(days, counts["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
+        parties = parties.join(days, parties["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
+    counts = counts.groupBy("token_address", "transfer_dt").agg(
         F.sum("n").alias("n_transfers"), F.sum("s").alias("_s"), F.sum("nv").alias("_nv")
     )
-    parties = spark.read.parquet(f"{state_dir}/parties").groupBy("token_address", "transfer_dt").agg(
+    parties = parties.groupBy(F.col("token_address").alias("_pt"), F.col("transfer_dt").alias("_pd")).agg(
         F.countDistinct(F.when(F.col("role") == "s", F.col("address"))).alias("unique_senders"),
         F.countDistinct(F.when(F.col("role") == "r", F.col("address"))).alias("unique_recievers"),
     )
-    cond = counts["token_address"].eqNullSafe(parties["token_address"]) & counts["transfer_dt"].eqNullSafe(parties["transfer_dt"])
+    cond = F.col("token_address").eqNullSafe(F.col("_pt")) & F.col("transfer_dt").eqNullSafe(F.col("_pd"))
     j = counts.join(parties, cond, "left")
     return j.select(
-        counts["token_address"],
-        counts["transfer_dt"],
+        "token_address",
+        "transfer_dt",
         F.col("n_transfers").cast("long").alias("n_transfers"),
         F.coalesce(F.col("unique_senders"), F.lit(0)).cast("long").alias("unique_senders"),
         F.coalesce(F.col("unique_recievers"), F.lit(0)).cast("long").alias("unique_recievers"),
@@ -85,6 +112,10 @@ def activity_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def read_activity(spark: SparkSession, result_path: str) -> DataFrame:
+    return spark.read.parquet(result_path).select(*ACTIVITY_COLUMNS)
+
+
 def stream_token_activity(
     spark: SparkSession,
     transfers_stream: DataFrame,
@@ -95,11 +126,12 @@ def stream_token_activity(
 ) -> DataFrame:
     """Keep the daily token activity chart current as transfer files arrive.
 
-    Each micro-batch gets block times from a stream-static join, writes its
-    partial counts and its distinct (token, day, sender/receiver) keys under
-    ``state_dir/…/batch=<id>`` (idempotent on replay), then refreshes the
-    result table from the partials. Distinct counts stay exact because the
-    keys, not their counts, are kept.
+    Each micro-batch gets block times from a stream-static join and writes
+    its partial counts and its distinct (token, day, sender/receiver) keys,
+    partitioned by day. The result table, also partitioned by day, is then
+    rewritten only for the days the batch touched (dynamic partition
+    overwrite), recomputed from the state of those days alone. Distinct
+    counts stay exact because keys, not their counts, are kept.
     """
     times = block_times(blocks)
     typed = transfers_stream.join(times, transfers_stream["block_number"] == times["_bt_number"], "left").select(
@@ -107,9 +139,17 @@ def stream_token_activity(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         _batch_state(batch, state_dir, batch_id)
-        activity_from_state(batch.sparkSession, state_dir).write.mode("overwrite").parquet(result_path)
+        days = session.read.parquet(f"{state_dir}/counts/batch={batch_id}").select(F.col("transfer_dt").alias("_day")).distinct()
+        fresh = activity_from_state(session, state_dir, F.broadcast(days))  # a batch touches few days
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("transfer_dt")
+            .parquet(result_path)
+        )
 
     query = typed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.parquet(result_path)
+    return read_activity(spark, result_path)

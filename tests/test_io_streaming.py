@@ -142,3 +142,22 @@ def test_staged_files_stream_once(spark, data_root, scratch):
         shutil.copy(f"{other}/token_transfers/{name}", f"{stage}/token_transfers/{name}")
     got = stream_staged_entity(spark, stage, "token_transfers", sink, ck)
     assert_same_rows(got.columns, _rows(got), src.columns, _rows(src), "streamed stage")
+
+
+def test_streaming_activity_over_many_batches(spark, data_root, scratch):
+    from chainlake.streaming.loaders import staged_stream, stream_token_activity
+
+    tables = f"{data_root}/odd"
+    transfers = spark.read.parquet(f"{tables}/eth_token_transfers.parquet").where(F.col("block_number").isNotNull())
+    stage = f"{scratch}/activity-stage"
+    write_stage(transfers, stage, "token_transfers", 50_000)
+    blocks = spark.read.parquet(f"{tables}/eth_blocks.parquet")
+    run = f"{scratch}/activity-run"
+    args = (blocks, f"{run}/state", f"{run}/result", f"{run}/checkpoint")
+    stream_token_activity(spark, staged_stream(spark, stage, "token_transfers", max_files=3), *args)
+    got = stream_token_activity(spark, staged_stream(spark, stage, "token_transfers", max_files=3), *args)
+    assert len(os.listdir(f"{run}/state/counts")) > 3  # several micro-batches
+    from chainlake.plans import models
+
+    expected = models.token_activity(models.typed_transfers(transfers, blocks))
+    assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected), "activity over batches")
