@@ -13,6 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "spark.chainlake.lake.dir"
 
+# Settings the jobs are planned for. AQE re-plans each stage from measured
+# sizes: it coalesces small shuffle partitions, splits skewed join partitions
+# and turns joins into broadcasts only when the measured side is small.
+# ``spark.sql.shuffle.partitions`` should be about shuffle bytes / 200 MB for
+# the largest stage (e.g. 20,000 for 100 TB of transfers with ~4 TB shuffled);
+# AQE then coalesces it down for small stages.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Apply ``SCALE_SETTINGS`` for settings the session has not set itself."""
+    for key, value in SCALE_SETTINGS.items():
+        if _conf(spark, key) is None:
+            spark.conf.set(key, value)
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     try:
