@@ -371,6 +371,12 @@ def daily_balances(typed: DataFrame, rankings: DataFrame, as_of: _dt.date = DEFA
     ).distinct()
 
 
+def tracked_transfers(transfers: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Raw transfers of tokens on either ranking list (a semi-join: rows are not multiplied)."""
+    tracked = broadcast_if_small(tracked_tokens(rankings).select(F.col("address").alias("_tracked")).distinct())
+    return transfers.join(tracked, transfers["token_address"] == tracked["_tracked"], "left_semi")
+
+
 def date_spine(spark: SparkSession, end: _dt.date = CALENDAR_END, days: int = CALENDAR_DAYS) -> DataFrame:
     """``days`` consecutive calendar days ending on ``end``, ascending."""
     return spark.range(days).select(F.date_sub(F.lit(end), F.col("id").cast("int")).alias("dt")).orderBy("dt")
