@@ -83,8 +83,23 @@ def hex_to_long(c: Column) -> Column:
 
 
 def hex_to_decimal(c: Column) -> Column:
-    """Hex quantity to DECIMAL(38,0); null when absent, malformed or over 38 digits."""
-    return hex_to_decimal_text(c).try_cast("decimal(38,0)")
+    """Hex quantity to DECIMAL(38,0); null when absent, malformed or over 38 digits.
+
+    At most 32 significant hex digits can fit, so two 64-bit halves combined
+    with overflow-checked decimal arithmetic cover every representable value.
+    """
+    body = hex_digits(c)
+    h = F.regexp_replace(body, r"^0+", "")
+    n = F.length(h)
+    hi = F.conv(F.substr(h, F.lit(1), n - 16), 16, 10).cast("decimal(38,0)")
+    lo = F.conv(F.substr(h, n - 15, F.lit(16)), 16, 10).cast("decimal(38,0)")
+    wide = F.try_add(F.try_multiply(hi, F.lit(str(2**64)).cast("decimal(38,0)")), lo).try_cast("decimal(38,0)")
+    return (
+        F.when(body.isNull(), F.lit(None).cast("decimal(38,0)"))
+        .when(n == 0, F.lit(0).cast("decimal(38,0)"))
+        .when(n <= 16, F.conv(h, 16, 10).cast("decimal(38,0)"))
+        .when(n <= 32, wide)
+    )
 
 
 def percent_used(used: Column, limit: Column) -> Column:

@@ -111,7 +111,7 @@ def load_chunks(
         rows = entities[entity].persist()  # decoded once, staged and counted from memory or local disk
         write_stage(rows, stage_dir, entity, width, chunks=chunks, mark_empty=mark_empty_chunks)
         files = staged_files(spark, stage_dir, entity)
-        appended = load_stage(spark, stage_dir, entity, tables.path(entity), clear_files=files)
+        appended = load_stage(spark, stage_dir, entity, tables.path(entity), clear_files=files, keep_appended=entity == "blocks")
         rows.unpersist()
         if entity == "blocks":
             appended_blocks = appended
