@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from chainlake.functions import evm
 from chainlake.functions.numeric import epoch_seconds_to_ntz, hex_to_decimal, hex_to_decimal_text, hex_to_long
@@ -84,10 +83,14 @@ def invalid_responses(responses: DataFrame) -> DataFrame:
 def _latest(df: DataFrame, key: Column | str) -> DataFrame:
     """Keep the latest fetched response per key (larger request id on ties).
 
-    Each key has only a handful of refetches, so the window never grows with the data.
+    An aggregate rather than a window: partial aggregation keeps one
+    response per key in each task before the shuffle, so a request fetched
+    many times never lands whole in one task.
     """
-    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc(), F.col("request_id").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    key_col = F.col(key) if isinstance(key, str) else key
+    cols = df.columns
+    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "request_id")).alias("_best")
+    return df.groupBy(key_col.alias("_latest_key")).agg(best).select("_best.*")
 
 
 def _usable(responses: DataFrame, method: str, result_type: T.DataType) -> DataFrame:

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 # transport(list of (method, params JSON text)) -> list of payload JSON texts, same order.
 Transport = Callable[[list[tuple[str, str]]], list[str]]
@@ -59,11 +58,10 @@ def replay_responses(requests: DataFrame, landed: DataFrame) -> DataFrame:
     unparseable responses are skipped; requests without a usable response
     get a null payload. A join, so it scales with both tables.
     """
-    from chainlake.plans.decode import _classified
+    from chainlake.plans.decode import _classified, _latest
 
     ok = _classified(landed).where(F.col("_kind") == "ok").drop("_v", "_kind")
-    w = Window.partitionBy("method", "params").orderBy(F.col("fetched_at").desc(), F.col("request_id").desc())
-    best = ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    best = _latest(ok, F.struct("method", "params"))
     best = best.select(F.col("method").alias("_m"), F.col("params").alias("_p"), "fetched_at", "payload")
     req = requests.select("method", "params").distinct()
     j = req.join(best, (req["method"] == best["_m"]) & (req["params"] == best["_p"]), "left")
