@@ -53,7 +53,9 @@ def staged_frontier(inventory: DataFrame) -> DataFrame:
     """One row: the smallest over the seven entities of each one's highest staged end block
     (-1 for an entity without staged files)."""
     spark = inventory.sparkSession
-    floor = spark.createDataFrame([(e, -1) for e in ENTITIES], "entity string, end_block long")
+    floor = spark.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(e).alias("entity"), F.lit(-1).cast("long").alias("end_block")) for e in ENTITIES]))
+    )
     per_entity = (
         inventory.select("entity", "end_block")
         .unionByName(floor)
