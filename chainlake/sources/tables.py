@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.session import lake_root
@@ -30,13 +32,15 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Fully refresh table ``layer.name`` with the rows of ``df``.
 
-    The rows are written as Parquet to the table's folder (replacing earlier
-    contents) and the catalog entry points at that folder, so a refresh is
-    idempotent across sessions. Returns the table as stored, which also cuts
-    the lineage for later consumers.
+    The rows are written as Parquet to a new version folder under the
+    table's folder and the catalog entry is then pointed at it, so readers
+    of an earlier refresh keep a consistent snapshot and a failed refresh
+    leaves the previous version in place. Returns the rows as stored, which
+    also cuts the lineage for later consumers. Superseded versions are left
+    for the deployment's retention job.
     """
     spark = df.sparkSession
-    path = layer_path(spark, layer, name)
+    path = f"{layer_path(spark, layer, name)}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     ensure_layer(spark, layer)
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
