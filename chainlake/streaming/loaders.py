@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainlake.functions.numeric import safe_double
-from chainlake.operators.joins import block_times
+from chainlake.operators.joins import block_times, broadcast_if_small
 from chainlake.sources.stage import CSV_READ_OPTIONS, STAGED_GLOB, staged_columns
 from chainlake.schemas import staged_schema
 
@@ -142,7 +142,7 @@ def stream_token_activity(
         session = batch.sparkSession
         _batch_state(batch, state_dir, batch_id)
         days = session.read.parquet(f"{state_dir}/counts/batch={batch_id}").select(F.col("transfer_dt").alias("_day")).distinct()
-        fresh = activity_from_state(session, state_dir, F.broadcast(days))  # a batch touches few days
+        fresh = activity_from_state(session, state_dir, broadcast_if_small(days))
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
