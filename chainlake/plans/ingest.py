@@ -22,7 +22,7 @@ from chainlake.plans import decode as dec
 from chainlake.plans.progress import BACKFILL_CHUNK, DEFAULT_HEAD, INCREMENTAL_CHUNK, backfill_chunks, incremental_chunks
 from chainlake.schemas import ENTITIES, RAW_SCHEMAS
 from chainlake.session import materialize_in_checkpoint_dir
-from chainlake.sources.stage import load_stage, staged_files, write_stage
+from chainlake.sources.stage import land_chunks, load_stage
 
 LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "gas_used", "timestamp", "transaction_count"]
 
@@ -109,8 +109,7 @@ def load_chunks(
     appended_blocks = None
     for entity in ENTITIES:  # blocks come last
         rows = entities[entity].persist()  # decoded once, staged and counted from memory or local disk
-        write_stage(rows, stage_dir, entity, width, chunks=chunks, mark_empty=mark_empty_chunks)
-        files = staged_files(spark, stage_dir, entity)
+        _, files = land_chunks(rows, stage_dir, entity, width, chunks=chunks, mark_empty=mark_empty_chunks)
         appended = load_stage(spark, stage_dir, entity, tables.path(entity), clear_files=files, keep_appended=entity == "blocks")
         rows.unpersist()
         if entity == "blocks":

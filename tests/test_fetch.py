@@ -33,6 +33,7 @@ def test_fetch_land_and_decode(spark, scratch):
 
 
 def test_replay_picks_latest_usable(spark):
+    # Made-up landed responses: an older good one, a newer error, a later good one, a null result.
     rows = [
         (1, "m", "[1]", "2021-01-01 00:00:00", '{"result": "a"}'),
         (2, "m", "[1]", "2021-01-02 00:00:00", '{"error": {"message": "x"}}'),

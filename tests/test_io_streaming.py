@@ -57,6 +57,7 @@ def test_stage_text_survives_and_empty_chunks_get_headers(spark, scratch):
 
 
 def test_stage_rejects_rows_without_block(spark, scratch):
+    # A made-up transfer row without a block number.
     df = spark.createDataFrame([("0xa", "0xb", "0xc", "1", "0xd", 0, None)], RAW_SCHEMAS["token_transfers"])
     try:
         write_stage(df, f"{scratch}/stage-null", "token_transfers", 500)
@@ -68,6 +69,7 @@ def test_stage_rejects_rows_without_block(spark, scratch):
 def test_stage_read_fails_on_malformed_line(spark, scratch):
     folder = f"{scratch}/stage-bad/token_transfers"
     os.makedirs(folder, exist_ok=True)
+    # A deliberately short line, made up for the test.
     with gzip.open(f"{folder}/data_blocks_0_499.csv.gz", "wt") as fh:
         fh.write(",".join(RAW_SCHEMAS["token_transfers"].fieldNames()) + "\n0xa,0xb,0xc,1,0xd,0\n")
     try:

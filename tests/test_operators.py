@@ -14,6 +14,7 @@ from chainlake.operators.ranking import number_within_groups
 
 
 def test_dyadic_cover_equals_exploding_days(spark):
+    # Random made-up intervals, including empty and inverted ones.
     rnd = random.Random(7)
     end = dt.date(2021, 6, 4)
     days = 100
@@ -40,6 +41,7 @@ def test_dyadic_cover_equals_exploding_days(spark):
 
 
 def test_ranking_matches_window_on_a_hot_group(spark):
+    # Made-up holders: one hot token, several small ones, and a null token.
     rnd = random.Random(3)
     rows = [("hot", f"a{i:05d}", float(rnd.randint(0, 50)), rnd.choice([None, "x", "y"])) for i in range(3000)]
     rows += [(f"t{i % 7}", f"b{i:05d}", float(rnd.randint(0, 5)), None) for i in range(300)]
