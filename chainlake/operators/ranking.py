@@ -2,9 +2,11 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY k)`` sends each group to a
 single task, so one token holding a third of all rows would be sorted by one
-core. Instead the rows are range-partitioned on (g, k) - the sampler splits a
-hot group across many partitions - and each row's number is its position in
-its partition plus the number of rows of its group in earlier partitions.
+core. The input is written once; when its largest group provably fits one
+task the window is used, otherwise the rows are range-partitioned on (g, k) -
+the sampler splits a hot group across many partitions - and each row's number
+is its position in its partition plus the number of rows of its group in
+earlier partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,10 @@ from chainlake.operators.joins import broadcast_if_small
 from chainlake.session import materialize_in_checkpoint_dir
 
 
+# Largest group (rows) still numbered by an ordinary window in one task.
+WINDOW_GROUP_ROWS = 5_000_000
+
+
 def number_within_groups(
     df: DataFrame,
     by: list[str],
@@ -23,6 +29,7 @@ def number_within_groups(
     name: str,
     totals: dict[str, str] | None = None,
     num_partitions: int | None = None,
+    window_group_rows: int = WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group following ``order``.
 
@@ -34,10 +41,22 @@ def number_within_groups(
     """
     spark = df.sparkSession
     totals = totals or {}
+    # Written once: the size check, the sampler and the sort all read these
+    # rows instead of recomputing the (usually aggregated) input.
+    src = materialize_in_checkpoint_dir(df, "rank-input")
+    largest = src.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_group_rows:
+        w = Window.partitionBy(*by).orderBy(*order)
+        whole_group = Window.partitionBy(*by)
+        return src.select(
+            *df.columns,
+            *[F.sum(c).over(whole_group).alias(out) for out, c in totals.items()],
+            F.row_number().over(w).alias(name),
+        )
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        src.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_pos", F.monotonically_increasing_id())

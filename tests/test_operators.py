@@ -48,7 +48,9 @@ def test_ranking_matches_window_on_a_hot_group(spark):
     rows += [(None, "n1", 1.0, None), (None, "n2", 2.0, None)]
     df = spark.createDataFrame(rows, "token string, holder string, balance double, name string")
     order = [F.col("balance").desc_nulls_last(), F.col("holder").asc_nulls_first(), F.col("name").asc_nulls_first()]
-    got = number_within_groups(df, ["token"], order, "rk", totals={"supply": "balance"}, num_partitions=13)
+    # A group limit of 100 rows forces the range-partitioned path for the hot group.
+    got = number_within_groups(df, ["token"], order, "rk", totals={"supply": "balance"}, num_partitions=13, window_group_rows=100)
+    small = number_within_groups(df, ["token"], order, "rk", totals={"supply": "balance"})
     w = Window.partitionBy("token").orderBy(*order)
     expected = df.withColumn("rk", F.row_number().over(w)).withColumn("supply", F.sum("balance").over(Window.partitionBy("token")))
     def key(r):
@@ -57,7 +59,9 @@ def test_ranking_matches_window_on_a_hot_group(spark):
     a = sorted(({"token": r.token, "holder": r.holder, "rk": r.rk, "supply": r.supply} for r in got.collect()), key=key)
     b = sorted(({"token": r.token, "holder": r.holder, "rk": r.rk, "supply": r.supply} for r in expected.collect()), key=key)
     assert a == b
-    # The hot group really was spread over several partitions.
+    c = sorted(({"token": r.token, "holder": r.holder, "rk": r.rk, "supply": r.supply} for r in small.collect()), key=key)
+    assert c == b
+
     assert got.where(F.col("token") == "hot").count() == 3000
 
 
