@@ -29,7 +29,7 @@ def number_within_groups(
     name: str,
     totals: dict[str, str] | None = None,
     num_partitions: int | None = None,
-    window_group_rows: int = WINDOW_GROUP_ROWS,
+    window_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group following ``order``.
 
@@ -44,8 +44,9 @@ def number_within_groups(
     # Written once: the size check, the sampler and the sort all read these
     # rows instead of recomputing the (usually aggregated) input.
     src = materialize_in_checkpoint_dir(df, "rank-input")
+    limit = WINDOW_GROUP_ROWS if window_group_rows is None else window_group_rows
     largest = src.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_group_rows:
+    if largest <= limit:
         w = Window.partitionBy(*by).orderBy(*order)
         whole_group = Window.partitionBy(*by)
         return src.select(

@@ -31,3 +31,13 @@ def test_model_matches_reference(spark, data_root, table_set, name):
     tables_dir = f"{data_root}/{table_set}"
     df = MODEL_JOBS[name](spark, tables_dir)
     assert_matches_reference(df, tables_dir, name)
+
+
+@pytest.mark.parametrize("name", ["token_holders", "token_holders_nft_per_transfer"])
+def test_holders_with_hot_token_path(spark, data_root, monkeypatch, name):
+    """With a tiny group limit every token takes the range-partitioned ranking path."""
+    from chainlake.operators import ranking
+
+    monkeypatch.setattr(ranking, "WINDOW_GROUP_ROWS", 10)
+    tables_dir = f"{data_root}/sf0.1"
+    assert_matches_reference(MODEL_JOBS[name](spark, tables_dir), tables_dir, name)
