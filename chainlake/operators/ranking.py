@@ -19,7 +19,7 @@ from chainlake.session import materialize_in_checkpoint_dir
 
 
 # Largest group (rows) still numbered by an ordinary window in one task.
-WINDOW_GROUP_ROWS = 5_000_000
+WINDOW_GROUP_ROWS = 500_000
 
 
 def number_within_groups(
