@@ -119,3 +119,11 @@ def test_abi_text_cases(spark):
     got = [r[0] for r in df.select(abi_text(df.r)).collect()]
     assert got == [bd.abi_text(c) for c in cases]
     assert got[:2] == ["Ünïcode ✓", "VEX"]
+
+
+@pytest.mark.parametrize("table_set", SETS)
+def test_invalid_responses_match_reference_sql(spark, data_root, table_set):
+    from tests.compare import assert_matches_reference
+
+    d = f"{data_root}/{table_set}"
+    assert_matches_reference(decode.invalid_responses_job(spark, d), d, "invalid_responses")
