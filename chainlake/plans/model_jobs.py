@@ -95,3 +95,9 @@ def enrich_contracts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens, blocks = _tables(spark, tables_dir, "eth_tokens", "eth_blocks")
     return m.enrich_tokens(tokens, blocks)
+
+
+def daily_block_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (blocks,) = _tables(spark, tables_dir, "eth_blocks")
+    out = materialize(m.daily_block_stats(blocks), "models", "daily_block_stats")
+    return out.orderBy("dt")

@@ -454,6 +454,26 @@ def transaction_details(legacy_transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_block_stats(blocks: DataFrame) -> DataFrame:
+    """Per calendar day: loaded blocks, transactions, gas used, mean gas utilisation (percent)
+    and distinct miners, counting one block per height (the smallest hash)."""
+    one = blocks.where(F.col("number").isNotNull()).groupBy("number").agg(
+        F.min(F.struct("hash", "timestamp", "transaction_count", "gas_used", "gas_limit", "miner")).alias("b")
+    )
+    b = F.col
+    return (
+        one.groupBy(F.to_date("b.timestamp").alias("dt"))
+        .agg(
+            F.count(F.lit(1)).alias("blocks"),
+            F.sum("b.transaction_count").alias("transactions"),
+            F.sum("b.gas_used").alias("gas_used"),
+            F.avg(percent_used(b("b.gas_used"), b("b.gas_limit"))).alias("avg_gas_used_pct"),
+            F.countDistinct("b.miner").alias("miners"),
+        )
+        .orderBy("dt")
+    )
+
+
 def api_blocks(blocks: DataFrame) -> DataFrame:
     """Blocks in the node interface's camelCase shape, with two null placeholders."""
     return blocks.select(

@@ -22,6 +22,7 @@ MODEL_JOBS = {
     "enrich_contracts": jobs.enrich_contracts_job,
     "enrich_tokens": jobs.enrich_tokens_job,
     "holder_concentration": jobs.holder_concentration_job,
+    "daily_block_stats": jobs.daily_block_stats_job,
 }
 
 
