@@ -108,8 +108,13 @@ def winning_blocks(responses: DataFrame) -> DataFrame:
 
 def decode_blocks(responses: DataFrame) -> DataFrame:
     """One raw block row per block number with a usable response."""
+    return blocks_from_winners(winning_blocks(responses))
+
+
+def blocks_from_winners(winners: DataFrame) -> DataFrame:
+    """Raw block rows from the winning block responses (``winning_blocks``)."""
     r = F.col("r")
-    return winning_blocks(responses).select(
+    return winners.select(
         F.col("number"),
         r["hash"].alias("hash"),
         r["parentHash"].alias("parent_hash"),
@@ -134,7 +139,12 @@ def decode_blocks(responses: DataFrame) -> DataFrame:
 
 def decode_transactions(responses: DataFrame) -> DataFrame:
     """One raw transaction row per transaction inside the winning block responses."""
-    b = winning_blocks(responses).select(F.col("r.timestamp").alias("_block_ts_hex"), F.explode("r.transactions").alias("t"))
+    return transactions_from_winners(winning_blocks(responses))
+
+
+def transactions_from_winners(winners: DataFrame) -> DataFrame:
+    """Raw transaction rows from the winning block responses."""
+    b = winners.select(F.col("r.timestamp").alias("_block_ts_hex"), F.explode("r.transactions").alias("t"))
     b = b.withColumn("_block_ts", hex_to_long(F.col("_block_ts_hex")))
     t = F.col("t")
     return b.select(
@@ -170,8 +180,13 @@ def winning_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame
 
 
 def decode_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One raw receipt row per decoded transaction with a usable receipt response."""
+    return receipts_from_winners(winning_receipts(responses, transactions))
+
+
+def receipts_from_winners(winners: DataFrame) -> DataFrame:
     r = F.col("r")
-    return winning_receipts(responses, transactions).select(
+    return winners.select(
         r["transactionHash"].alias("transaction_hash"),
         hex_to_long(r["transactionIndex"]).alias("transaction_index"),
         r["blockHash"].alias("block_hash"),
@@ -186,7 +201,12 @@ def decode_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def decode_logs(responses: DataFrame, transactions: DataFrame) -> DataFrame:
-    lg = winning_receipts(responses, transactions).select(F.explode("r.logs").alias("l"))
+    """One raw log row per log inside the chosen receipts."""
+    return logs_from_winners(winning_receipts(responses, transactions))
+
+
+def logs_from_winners(winners: DataFrame) -> DataFrame:
+    lg = winners.select(F.explode("r.logs").alias("l"))
     l = F.col("l")
     return lg.select(
         hex_to_long(l["logIndex"]).alias("log_index"),

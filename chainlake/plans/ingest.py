@@ -67,27 +67,39 @@ def stage_listing_or_empty(spark: SparkSession, stage_dir: str) -> DataFrame:
 
 
 def decode_chunks(responses: DataFrame, chunks: DataFrame, width: int) -> dict[str, DataFrame]:
-    """The seven entities of the blocks inside ``chunks``, decoded from node responses."""
-    in_range = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width).select("request_id")
-    block_responses = responses.where(F.col("method") == dec.GET_BLOCK).join(in_range, "request_id", "left_semi")
-    other = responses.where(F.col("method") != dec.GET_BLOCK)
-    scoped = block_responses.unionByName(other)
-    blocks = dec.decode_blocks(scoped)
-    transactions = dec.decode_transactions(scoped)
-    receipts = dec.decode_receipts(scoped, transactions)
-    logs = dec.decode_logs(scoped, transactions)
-    contracts = dec.decode_contracts(scoped, receipts)
+    """The seven entities of the blocks inside ``chunks``, decoded from node responses.
+
+    The winning block and receipt responses are selected and parsed once
+    (persisted; release them with ``release_decoded``) and every entity is
+    derived from them.
+    """
+    winners = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width)
+    winners = winners.drop("chunk_start", "chunk_end", "chunk_name").persist()
+    transactions = dec.transactions_from_winners(winners)
+    receipt_winners = dec.winning_receipts(responses, transactions).persist()
+    receipts = dec.receipts_from_winners(receipt_winners)
+    logs = dec.logs_from_winners(receipt_winners)
+    contracts = dec.decode_contracts(responses, receipts)
     return {
-        "blocks": blocks,
+        "_winners": winners,
+        "_receipt_winners": receipt_winners,
+        "blocks": dec.blocks_from_winners(winners),
         "transactions": transactions,
         "receipts": receipts,
         "logs": logs,
         "token_transfers": dec.extract_token_transfers(logs),
         "contracts": contracts,
-        "tokens": dec.decode_tokens(scoped, contracts),
+        "tokens": dec.decode_tokens(responses, contracts),
     }
 
 
+def release_decoded(entities: dict[str, DataFrame]) -> None:
+    """Unpersist the shared parsed responses kept by ``decode_chunks``."""
+    for key in ("_winners", "_receipt_winners"):
+        if key in entities:
+            entities[key].unpersist()
+
+
 def load_chunks(
     spark: SparkSession,
     tables: RawTables,
@@ -114,6 +126,7 @@ def load_chunks(
         rows.unpersist()
         if entity == "blocks":
             appended_blocks = appended
+    release_decoded(entities)
     return appended_blocks.select(*LOADED_BLOCK_COLUMNS)
 
 
