@@ -68,8 +68,9 @@ def token_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     transfers, blocks, rankings = _tables(spark, tables_dir, "eth_token_transfers", "eth_blocks", "token_rankings")
     # Only ranked tokens reach the balances, so drop the others before the block-time join.
-    typed = m.typed_transfers(m.tracked_transfers(transfers, rankings), blocks)
-    return materialize(m.daily_balances(typed, rankings, m.DEFAULT_AS_OF), "staging", "daily_balances")
+    tracked = m.checked_tracked_tokens(rankings)
+    typed = m.typed_transfers(m.tracked_transfers(transfers, tracked), blocks)
+    return materialize(m.daily_balances(typed, rankings, m.DEFAULT_AS_OF, tracked=tracked), "staging", "daily_balances")
 
 
 def daily_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:

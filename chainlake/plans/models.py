@@ -334,7 +334,17 @@ def tracked_tokens(rankings: DataFrame) -> DataFrame:
     )
 
 
-def daily_balances(typed: DataFrame, rankings: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def checked_tracked_tokens(rankings: DataFrame) -> DataFrame:
+    """``tracked_tokens``, marked for broadcast once its (list-sized) row count is proven small."""
+    return broadcast_if_small(tracked_tokens(rankings))
+
+
+def daily_balances(
+    typed: DataFrame,
+    rankings: DataFrame,
+    as_of: _dt.date = DEFAULT_AS_OF,
+    tracked: DataFrame | None = None,
+) -> DataFrame:
     """End-of-day balance intervals ``[dt, next_dt)`` per holder of a ranked token.
 
     Every transfer with a block time meets every tracked-list row of its token
@@ -344,7 +354,7 @@ def daily_balances(typed: DataFrame, rankings: DataFrame, as_of: _dt.date = DEFA
     window holds at most two rows per day, so no window task grows with the
     number of transfers.
     """
-    tracked = broadcast_if_small(tracked_tokens(rankings))
+    tracked = checked_tracked_tokens(rankings) if tracked is None else tracked
     t = typed.where(F.col("block_timestamp").isNotNull()).join(tracked, typed["token_address"] == tracked["address"], "inner")
     amount = F.when(F.col("nft") == 1, F.lit(1.0)).otherwise(F.col("value_double"))
     legs = t.select(
@@ -371,10 +381,9 @@ def daily_balances(typed: DataFrame, rankings: DataFrame, as_of: _dt.date = DEFA
     ).distinct()
 
 
-def tracked_transfers(transfers: DataFrame, rankings: DataFrame) -> DataFrame:
+def tracked_transfers(transfers: DataFrame, tracked: DataFrame) -> DataFrame:
     """Raw transfers of tokens on either ranking list (a semi-join: rows are not multiplied)."""
-    tracked = broadcast_if_small(tracked_tokens(rankings).select(F.col("address").alias("_tracked")).distinct())
-    return transfers.join(tracked, transfers["token_address"] == tracked["_tracked"], "left_semi")
+    return transfers.join(tracked, transfers["token_address"] == tracked["address"], "left_semi")
 
 
 def date_spine(spark: SparkSession, end: _dt.date = CALENDAR_END, days: int = CALENDAR_DAYS) -> DataFrame:
