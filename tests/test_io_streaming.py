@@ -106,6 +106,9 @@ def test_create_raw_tables_matches_given_schemas(spark, data_root):
         given = pq.read_schema(f"{data_root}/sf0.01/{table}.parquet").names
         mine = [r.column_name for r in sorted((r for r in rows if r.table_name == table), key=lambda r: r.position)]
         assert mine == given, table
+        given_types = [f.dataType.simpleString() for f in spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet").schema.fields]
+        mine_types = [r.data_type for r in sorted((r for r in rows if r.table_name == table), key=lambda r: r.position)]
+        assert mine_types == given_types, table
     assert all(r.nullable for r in rows)
     spark.sql("INSERT INTO logs.eth_tokens VALUES ('0x1', 'A', 'a', 1, '1', 1)")
     io_jobs.create_raw_tables_job(spark, f"{data_root}/sf0.01")
