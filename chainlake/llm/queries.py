@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import exact_dedup, mixing, packing, quality, sharding
+from chainlake.llm import chat, exact_dedup, html_text, mixing, near_dedup, packing, passages, quality, sharding
+from chainlake.llm import pseudonyms as naming
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +39,32 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     return mixing.mix_sources(table(spark, tables_dir, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training example from each speaker's side."""
+    return chat.perspectives(table(spark, tables_dir, "conversations"))
+
+
+def pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    The key comes from ``spark.chainlake.pseudonym.key``; set one that is kept secret.
+    """
+    key = spark.conf.get("spark.chainlake.pseudonym.key", "unset")
+    return naming.pseudonymise(table(spark, tables_dir, "documents"), key)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_texts(table(spark, tables_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return near_dedup.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words that are left once passages of earlier documents are gone."""
+    return passages.remove_repeats(table(spark, tables_dir, "documents"))
