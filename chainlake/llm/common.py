@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,31 @@ def with_running_total(df: DataFrame, group: list[str], order: list[str], weight
         .withColumn(name, F.col("_local") + F.col("_shift"))
         .drop("_weight", "_range", "_local", "_shift")
     )
+
+
+def map_groups(df: DataFrame, key: str, columns: list[str], each: Callable[..., list[tuple]], schema: str) -> DataFrame:
+    """Rows that ``each`` makes of the groups of ``key``; it gets one array per column, in order of the first.
+
+    For many small groups: a task runs through its sorted rows and holds one group and one Arrow
+    batch at a time, where ``applyInPandas`` would set up a frame for every group.
+    """
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            keys = rows[key].to_numpy()
+            edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            last = int(edges[-1]) if len(edges) else 0
+            rest = rows.iloc[last:]
+            yield made(rows, [0, *edges])
+        if rest is not None and len(rest):
+            yield made(rest, [0, len(rest)])
+
+    def made(rows: pd.DataFrame, edges: list[int]) -> pd.DataFrame:
+        arrays = [rows[c].to_numpy() for c in columns]
+        return pd.DataFrame([r for s, e in zip(edges, edges[1:]) for r in each(*(a[s:e] for a in arrays))], columns=names)
+
+    dealt = df.select(key, *columns).repartition(key).sortWithinPartitions(key, columns[0])
+    return dealt.mapInPandas(run, schema)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.common import written
+from chainlake.llm.common import map_groups, written
 from chainlake.llm.components import components
 from chainlake.llm.shingles import WordHashes, windows, words_of
 
@@ -115,76 +115,76 @@ def tree_nodes(reps: DataFrame, trees: Trees) -> DataFrame:
     return nodes.join(reps.select("id", "signature"), "id")
 
 
-def alike_pairs(signatures: np.ndarray, least: int) -> np.ndarray:
-    """Number of equal signature values for all pairs, 0 where under ``least``."""
+def alike(signatures: np.ndarray) -> np.ndarray:
+    """Number of equal signature values for all pairs of a node."""
+    if len(signatures) <= 32:
+        return (signatures[:, None] == signatures).sum(axis=2)
     same = np.zeros((len(signatures), len(signatures)), np.int16)
     for column in signatures.T:
         same += column[:, None] == column
-    np.fill_diagonal(same, 0)
-    same[same < least] = 0
     return same
 
 
-def first_partners(trees: Trees) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For each document of a node, one earlier document that is most likely linked with it.
-
-    That is the first of those that are nearly sure, else the most alike one, so that all trees
-    name the same partner and a mass of near copies gives a link or two per document, not all pairs.
-    """
-
-    def choose(node: pd.DataFrame) -> pd.DataFrame:
-        node = node.drop_duplicates("id").sort_values("id")
-        ids = node["id"].to_numpy()
-        same = np.tril(alike_pairs(_matrix(node["signature"]), int(trees.least_alike * trees.signature)))
-        sure = same >= 0.93 * trees.signature
-        best = np.where(sure.any(axis=1), sure.argmax(axis=1), same.argmax(axis=1))
-        found = same.any(axis=1)
-        return pd.DataFrame({"a": ids[best[found]], "b": ids[found]})
-
-    return choose
-
-
-def parted_pairs(trees: Trees) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """All likely pairs of a node whose documents are in different components so far."""
-
-    def choose(node: pd.DataFrame) -> pd.DataFrame:
-        node = node.drop_duplicates("id").sort_values("id")
-        ids, part = node["id"].to_numpy(), node["component"].to_numpy()
-        if (part == part[0]).all():
-            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        same = np.tril(alike_pairs(_matrix(node["signature"]), int(trees.least_alike * trees.signature)))
-        b, a = np.nonzero(same * (part[:, None] != part))
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
-    return choose
-
-
-def _matrix(signatures: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets share at least ``percent`` of their union."""
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for b in batches:
-            yield pd.DataFrame({"id": b["id"], "shingles": [shingle_set(words_of(_lower(t)), hashes, width).tobytes() for t in b["text"]]})
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for p in batches:
-            linked = []
-            for x, y in zip(p["x"], p["y"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield p.loc[linked, ["a", "b"]]
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved, "id")
-    full = written(texts.mapInPandas(sets, "id long, shingles binary"), "sets")
-    x, y = full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
+def connected(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it can reach."""
+    first, before = np.arange(len(links)), None
+    while before is None or (first != before).any():
+        before = first
+        first = np.minimum(first, np.where(links, first, len(links)).min(axis=1))
+    return first
+
+
+def likely_groups(trees: Trees) -> Callable[..., list[tuple]]:
+    """Groups of a node's documents that hang together by signatures alone; most nodes have none."""
+    least = int(trees.least_alike * trees.signature)
+
+    def groups(ids: np.ndarray, signatures: np.ndarray) -> list[tuple]:
+        new = np.concatenate([[True], ids[1:] != ids[:-1]])
+        ids = ids[new]
+        likely = alike(np.frombuffer(b"".join(signatures[new]), np.uint8).reshape(len(ids), -1)) >= least
+        np.fill_diagonal(likely, False)
+        if not likely.any():
+            return []
+        first = connected(likely)
+        return [(ids[first == f],) for f in np.unique(first[likely.any(axis=1)])]
+
+    return groups
+
+
+def confirmed_links(width: int, percent: int) -> Callable[..., list[tuple]]:
+    """Compares all documents of a group on their full shingle sets; links each with the first one that it can reach."""
+    hashes = WordHashes()
+
+    def links(ids: np.ndarray, texts: np.ndarray) -> list[tuple]:
+        sets = [shingle_set(words_of(_lower(t)), hashes, width) for t in texts]
+        sizes = np.array([len(s) for s in sets])
+        both = common_shingles(sets, sizes)
+        first = connected(100 * both >= percent * (sizes[:, None] + sizes - both))
+        return [(int(ids[f]), int(i)) for f, i in zip(first, ids, strict=True) if ids[f] != i]
+
+    return links
+
+
+def common_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Size of the intersection of every pair of sets, from products of their incidence matrix taken in strips."""
+    if len(sets) == 2:
+        n = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[sizes[0], n], [n, sizes[1]]])
+    values, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.cumsum(holders > 1) - 1
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = holders[column] > 1
+    row, column = row[shared], place[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+        a, b = np.searchsorted(column, [start, start + 8192])
+        strip = np.zeros((len(sets), 8192), np.float32)
+        strip[row[a:b], column[a:b] - start] = 1
+        both += (strip @ strip.T).astype(np.int64)
+    np.fill_diagonal(both, sizes)
+    return both
 
 
 def near_duplicates(
@@ -193,9 +193,9 @@ def near_duplicates(
     """Groups of documents whose sets of ``width``-word shingles overlap by at least ``percent`` of their union.
 
     Words are compared with A to Z in lower case. Documents of the same words are one class, which its smallest id stands for
-    from then on. The trees bring likely pairs of classes together, each
-    pair is confirmed on the full sets, and links join into components. A second look at the nodes
-    then takes every likely pair that is still in two components.
+    from then on. The trees bring likely pairs of classes together in small nodes. There all
+    pairs are compared by signature, groups that several trees found are kept once, and all
+    pairs of a group are confirmed on the full sets. Links join into components.
 
     Returns ``id_col, n_shingles, component_id, kept``, one row per input row. A text without words
     is linked with nothing. Rows that repeat an id count as one document; ids must be integers.
@@ -204,16 +204,13 @@ def near_duplicates(
     rows = written(sketches(docs, id_col, text_col, width, trees), "sketches")
     firsts = rows.where("content is not null and id is not null").groupBy("content").agg(F.min(F.struct("id", "tokens", "signature")).alias("r"))
     firsts = written(firsts.select("content", "r.*"), "classes")
-    nodes = written(tree_nodes(firsts, trees), "tree")
-    pairs = written(nodes.groupBy("node", "part").applyInPandas(first_partners(trees), "a long, b long").distinct(), "pairs")
-    links = written(confirmed(pairs, docs, id_col, text_col, width, percent), "confirmed")
+    nodes = tree_nodes(firsts, trees).withColumn("node", F.xxhash64("node", "part"))
+    likely = written(map_groups(nodes, "node", ["id", "signature"], likely_groups(trees), "ids array<long>").distinct(), "likely")
+    members = likely.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = written(texts.join(members.select("id").distinct(), "id"), "texts")
+    links = map_groups(members.join(texts, "id"), "group", ["id", "text"], confirmed_links(width, percent), "a long, b long")
     groups = components(links)
-    known = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = known.groupBy("node", "part").applyInPandas(parted_pairs(trees), "a long, b long").distinct()
-    more = written(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        late = confirmed(more, docs, id_col, text_col, width, percent)
-        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(late))
     named = firsts.select("content", "id").join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return rows.join(named, "content", "left").select(
