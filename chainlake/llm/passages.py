@@ -39,12 +39,48 @@ def outlines(docs: DataFrame, width: int) -> DataFrame:
                 words = words_of(text)
                 whole = b" ".join(words)
                 found = np.unique(anchors(hashes.of(words), width)) if len(words) >= width else np.zeros(0, np.int64)
-                rows.append((xxhash.xxh3_128_digest(whole), len(words), hashlib.sha256(whole).hexdigest(), found))
+                rows.append((xxhash.xxh3_128_digest(whole), len(words), hashlib.sha256(whole).hexdigest(), found.tobytes()))
             yield pd.DataFrame(rows, columns=["content", "n_words", "sha256", "anchors"]).assign(id=b["id"].to_numpy())[
                 ["id", "content", "n_words", "sha256", "anchors"]
             ]
 
-    return docs.mapInPandas(outline, "id long, content binary, n_words long, sha256 string, anchors array<long>")
+    return docs.mapInPandas(outline, "id long, content binary, n_words long, sha256 string, anchors binary")
+
+
+def shared_anchors(outlined: DataFrame, bucket_anchors: int = 1_000_000) -> DataFrame:
+    """Per ``content``: those of its anchors that another content has too, as ``shared``.
+
+    Anchors are dealt into buckets of about ``bucket_anchors`` by value, and only 32 bits of each
+    travel. Two values that agree in those bits make a stretch look shared that isn't, which the
+    index finds out later.
+    """
+    total = outlined.agg(F.sum(F.octet_length("anchors") / 8)).first()[0] or 0
+    buckets = max(int(total // bucket_anchors) + 1, int(outlined.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for content, packed in zip(b["content"], b["anchors"], strict=True):
+                own = np.frombuffer(packed, np.uint64)
+                bucket, order = own % np.uint64(buckets), np.argsort(own % np.uint64(buckets), kind="stable")
+                low, bucket = own[order].astype(np.uint32), bucket[order]
+                edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(own)]
+                rows += [(int(bucket[s]), content, low[s:e].tobytes()) for s, e in zip(edges, edges[1:]) if e > s]
+            yield pd.DataFrame(rows, columns=["bucket", "content", "part"])
+
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.drop_duplicates("content")
+        sizes = bucket["part"].str.len().to_numpy() // 4
+        values = np.frombuffer(b"".join(bucket["part"]), np.uint32)
+        _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
+        common, ends = holders[which] > 1, np.cumsum(sizes)
+        kept = [values[e - n : e][common[e - n : e]].tobytes() for e, n in zip(ends, sizes, strict=True)]
+        found = pd.DataFrame({"content": bucket["content"], "shared": kept})
+        return found[found["shared"].str.len() > 0]
+
+    dealt = outlined.where(F.octet_length("anchors") > 0).select("content", "anchors").mapInPandas(deal, "bucket long, content binary, part binary")
+    found = dealt.groupBy("bucket").applyInPandas(compare, "content binary, shared binary")
+    return found.groupBy("content").agg(F.collect_list("shared").alias("shared"))
 
 
 def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -58,10 +94,12 @@ def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Itera
                 words = words_of(text)
                 own = anchors(hashes.of(words), width)
                 edges = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [len(own)]])
-                for i in np.flatnonzero(np.isin(own[edges[:-1]], shared)):
+                low = own[edges[:-1]].view(np.uint64).astype(np.uint32)
+                for i in np.flatnonzero(np.isin(low, np.frombuffer(b"".join(shared), np.uint32))):
                     at, end = int(edges[i]), int(edges[i + 1])
-                    rows.append((int(own[at]), key, at, b" ".join(words[at : end + width - 1])))
-            yield pd.DataFrame(rows, columns=["anchor", "id", "start", "stretch"])
+                    stretch = b" ".join(words[at : end + width - 1])
+                    rows.append((int(own[at]), key, at, xxhash.xxh3_128_digest(stretch), stretch))
+            yield pd.DataFrame(rows, columns=["anchor", "id", "start", "digest", "stretch"])
 
     return stretches
 
@@ -88,7 +126,7 @@ def first_holders(width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         ends = np.concatenate([np.flatnonzero(np.diff(index.ranks[index.order])) + 1, [len(tokens)]])
         both = np.unique(np.concatenate([cuts, ends[:-1]]))
         least = np.minimum.reduceat(holder, both)[np.searchsorted(both, cuts)][which]
-        return pd.DataFrame({"anchor": shard["anchor"], "stretch": shard["stretch"], "firsts": np.split(least, np.cumsum(counts)[:-1])})
+        return pd.DataFrame({"digest": shard["digest"], "firsts": np.split(least, np.cumsum(counts)[:-1])})
 
     return search
 
@@ -125,22 +163,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are judged as one document's.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = written(outlines(texts, width), "outlines")
-    firsts = rows.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
-    rows = written(rows.join(firsts, "content", "left").drop("content"), "classes")
-    marks = rows.where("id = first").select("id", F.explode("anchors").alias("anchor"))
-    common = marks.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    shared = marks.join(common, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
+    outlined = written(outlines(texts, width), "outlines")
+    firsts = outlined.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
+    rows = written(outlined.drop("anchors").join(firsts, "content", "left"), "classes")
+    shared = shared_anchors(outlined).join(firsts, "content").select(F.col("first").alias("id"), "shared")
     suspects = written(texts.join(shared, "id"), "suspects")
 
-    found = written(suspects.mapInPandas(suspicious_stretches(width), "anchor long, id long, start long, stretch binary"), "stretches")
-    distinct = found.groupBy("anchor", "stretch").agg(F.min("id").alias("first"))
+    columns = "anchor long, id long, start long, digest binary, stretch binary"
+    found = written(suspects.mapInPandas(suspicious_stretches(width), columns), "stretches")
+    distinct = found.groupBy("digest").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"), F.first("stretch").alias("stretch"))
     n_words = found.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     shards = max(1, n_words // (5 * shard_words), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    holders = distinct.withColumn("shard", shard).groupBy("shard").applyInPandas(first_holders(width), "anchor long, stretch binary, firsts array<long>")
+    holders = distinct.withColumn("shard", shard).groupBy("shard").applyInPandas(first_holders(width), "digest binary, firsts array<long>")
     places = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
-    repeats = found.join(holders, ["anchor", "stretch"]).select("id", places.alias("at")).where(F.size("at") > 0)
+    repeats = found.select("digest", "id", "start").join(holders, "digest").select("id", places.alias("at")).where(F.size("at") > 0)
     repeats = repeats.groupBy("id").agg(F.flatten(F.collect_list("at")).alias("repeats"))
     cut = suspects.join(repeats, "id").mapInPandas(cut_passages(width), "id long, n_removed long, text string, sha256 string")
     cut = cut.select("id", F.col("n_removed").alias("cut"), F.col("sha256").alias("left"))
