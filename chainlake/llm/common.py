@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.session import materialize_in_checkpoint_dir
+from chainlake.session import ensure_checkpoint_dir
 
 #: Words are the runs between these characters: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -31,7 +32,10 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there."""
-    return materialize_in_checkpoint_dir(df, purpose)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def with_running_total(df: DataFrame, group: list[str], order: list[str], weight: Column, name: str) -> DataFrame:

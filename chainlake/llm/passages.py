@@ -16,7 +16,7 @@ from chainlake.llm.shingles import WordHashes, windows, words_of
 from chainlake.llm.suffixes import FMIndex
 
 #: Words in the runs that stand for a window; the least of a window's runs is its anchor.
-RUN = 5
+RUN = 7
 
 
 def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
