@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from chainlake.llm.common import written
 
 #: Distinct chunks of text whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: A full stop or comma that ends a word is a token of its own, so the word alone needs remembering.
+WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
 
 
 def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
@@ -28,7 +31,7 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     known: dict[str, bytes] = {"": b""}
 
     def encode(text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
+        chunks = WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
         new = [c for c in set(chunks) if c not in known]
         if new:
             if len(known) > REMEMBERED:
