@@ -173,6 +173,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_sound(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents that pass, with their columns unchanged; texts are read twice and never shuffled."""
-    references = written(language_references(measure(docs, text_col, lang_col), lang_col), "references")
-    return judge(measure(docs, text_col, lang_col), references, lang_col).where("verdict.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that pass, with their columns unchanged; texts are measured once and never shuffled."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    measured = written(measure(whole).drop("text"), "measured")
+    return judge(measured, written(language_references(measured), "references")).where("verdict.kept").select("row.*")
