@@ -27,6 +27,7 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[str, bytes] = {"": b""}
 
