@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optional fraction and exponent.
 # Spark would also accept forms such as '12d', 'NaN' or 'Infinity'; the guard keeps them out.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _HEX_DIGITS = r"^[0-9a-fA-F]+$"
 _LIMB = 1_000_000_000  # base of the decimal limbs
@@ -66,11 +66,11 @@ def hex_digits(c: Column) -> Column:
 
 
 def hex_to_decimal_text(c: Column) -> Column:
-    """Hex quantity (``0x``-prefixed or bare) to exact decimal text; '0' for zero."""
+    """Hex quantity (``0x``-prefixed or bare) to exact decimal text; '0' for zero, null above 256 bits."""
     body = hex_digits(c)
     stripped = F.regexp_replace(body, r"^0+", "")
-    return F.when(body.isNull(), F.lit(None).cast("string")).when(stripped == "", F.lit("0")).otherwise(
-        _hex_digits_to_text(stripped)
+    return F.when(body.isNull(), F.lit(None).cast("string")).when(stripped == "", F.lit("0")).when(
+        F.length(stripped) <= 64, _hex_digits_to_text(stripped)
     )
 
 

@@ -62,7 +62,7 @@ def _classified(responses: DataFrame) -> DataFrame:
     res = F.try_variant_get(F.col("_v"), "$.result", "variant")
     kind = (
         F.when(F.col("_v").isNull(), F.lit("unparseable"))
-        .when(err.isNotNull(), F.lit("error"))
+        .when(err.isNotNull() & ~F.is_variant_null(err), F.lit("error"))
         .when(res.isNull() | F.is_variant_null(res), F.lit("null_result"))
         .otherwise(F.lit("ok"))
     )

@@ -19,7 +19,7 @@ BACKFILL_CHUNK = 500
 # Chain head used when none is given: the last block of the covered history.
 DEFAULT_HEAD = 12_999_999
 
-_STAGED_FILE = r"^(.*)/([^/]+)/data_blocks_([0-9]+)_([0-9]+)\.csv\.gz$"
+_STAGED_FILE = r"^(?:.*/)?([^/]+)/data_blocks_([0-9]+)_([0-9]+)\.csv\.gz$"
 
 
 def high_water_mark(blocks: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def stage_inventory(listing: DataFrame) -> DataFrame:
     entities count; temporary or differently named files are ignored.
     """
     path = F.col("path")
-    entity = F.regexp_extract(path, _STAGED_FILE, 2)
+    entity = F.regexp_extract(path, _STAGED_FILE, 1)
     return (
         listing.select("path")
         .where(path.rlike(_STAGED_FILE))
@@ -42,8 +42,8 @@ def stage_inventory(listing: DataFrame) -> DataFrame:
         .select(
             entity.alias("entity"),
             "path",
-            F.regexp_extract(path, _STAGED_FILE, 3).try_cast("long").alias("start_block"),
-            F.regexp_extract(path, _STAGED_FILE, 4).try_cast("long").alias("end_block"),
+            F.regexp_extract(path, _STAGED_FILE, 2).try_cast("long").alias("start_block"),
+            F.regexp_extract(path, _STAGED_FILE, 3).try_cast("long").alias("end_block"),
         )
         .where(F.col("entity").isin(*ENTITIES))
     )

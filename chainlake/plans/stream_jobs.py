@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.schemas import RAW_SCHEMAS
-from chainlake.session import scratch_dir
+from chainlake.session import hadoop_fs, scratch_dir
 from chainlake.sources.tables import read_table
 from chainlake.streaming.loaders import file_stream, stream_to_table, stream_token_activity
 
@@ -13,7 +13,11 @@ TRANSFERS_FILE = "eth_token_transfers.parquet"
 
 
 def _transfers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_stream(spark, tables_dir, "parquet", RAW_SCHEMAS["token_transfers"], TRANSFERS_FILE)
+    """The table's part files, or the table itself where it is a single file."""
+    path = f"{tables_dir}/{TRANSFERS_FILE}"
+    fs, location = hadoop_fs(spark, path)
+    folder, files = (path, "*.parquet") if fs.getFileStatus(location).isDirectory() else (tables_dir, TRANSFERS_FILE)
+    return file_stream(spark, folder, "parquet", RAW_SCHEMAS["token_transfers"], files)
 
 
 def stream_stage_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

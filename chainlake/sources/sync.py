@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def incremental_rows(source: DataFrame, target: DataFrame, incremental_key: str) -> DataFrame:
@@ -18,7 +19,10 @@ def incremental_rows(source: DataFrame, target: DataFrame, incremental_key: str)
     top = target.agg(F.max(incremental_key)).first()[0]  # a single value
     cond = F.col(incremental_key).isNotNull()
     if top is not None:
-        cond = cond & (F.col(incremental_key) >= F.lit(top))
+        # As text, since a Python datetime would be read in the session's time zone.
+        kind = target.schema[incremental_key].dataType
+        bound = F.lit(top.isoformat(sep=" ")).cast(kind) if isinstance(kind, TimestampNTZType) else F.lit(top)
+        cond = cond & (F.col(incremental_key) >= bound)
     return source.where(cond)
 
 

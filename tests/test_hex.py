@@ -30,3 +30,18 @@ def test_malformed_hex_gives_null(spark):
     df = spark.createDataFrame([("0x",), (None,), ("0xzz",), ("12 34",), ("0x-1",)], "h string")
     for r in df.select(hex_to_decimal_text(F.col("h")), hex_to_long(F.col("h")), hex_to_decimal(F.col("h"))).collect():
         assert tuple(r) == (None, None, None)
+
+
+def test_odd_numbers_and_call_results(spark):
+    """Made-up values: text with a line feed at its end, over-long hex, a text result whose offset is huge."""
+    from pyspark.sql import functions as F
+
+    from chainlake.functions.evm import abi_text
+    from chainlake.functions.numeric import hex_to_decimal_text, safe_double
+
+    row = spark.range(1).select(
+        safe_double(F.lit("12\n")).alias("line"), safe_double(F.lit("12")).alias("plain"),
+        hex_to_decimal_text(F.lit("0x" + "f" * 80)).alias("long"), hex_to_decimal_text(F.lit("0x" + "f" * 64)).alias("most"),
+        abi_text(F.lit("0x" + "f" * 192)).alias("text"), abi_text(F.lit("0x" + "0" * 62 + "20" + "f" * 128)).alias("length"),
+    ).first()
+    assert tuple(row) == (None, 12.0, None, str(2**256 - 1), None, None)

@@ -166,3 +166,11 @@ def test_streaming_activity_over_many_batches(spark, data_root, scratch):
 
     expected = models.token_activity(models.typed_transfers(transfers, blocks))
     assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected), "activity over batches")
+
+
+def test_stream_of_a_table_in_several_files(spark, data_root, scratch):
+    from chainlake.plans import stream_jobs
+
+    source = spark.read.parquet(f"{data_root}/sf0.01/eth_token_transfers.parquet")
+    source.repartition(3).write.parquet(f"{scratch}/parts/eth_token_transfers.parquet")
+    assert stream_jobs.stream_stage_load_job(spark, f"{scratch}/parts").count() == source.count()

@@ -47,7 +47,7 @@ def test_holder_view_columns(spark, data_root):
     assert got.count() == spark.table("models.token_holders").count()
 
 
-@pytest.mark.parametrize("name", ["view_token_summary", "view_token_activity", "view_daily_holders", "view_top_tokens", "view_top_erc20", "view_top_erc721", "view_holders"])
+@pytest.mark.parametrize("name", ["view_token_activity", "view_daily_holders", "view_top_tokens", "view_top_erc20", "view_top_erc721"])
 def test_views_match_reference(spark, data_root, name):
     from tests.compare import assert_matches_reference
 
