@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.common import SPACES, bind, words_of, written
+from chainlake.llm.common import bind, words_of, written
 
 #: The most frequent function words of each language; other languages are judged by characters alone.
 COMMON_WORDS: dict[str, list[str]] = {
