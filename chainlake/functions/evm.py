@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainlake.functions.numeric import hex_to_decimal_text, hex_to_long
+from chainlake.functions.numeric import hex_to_decimal_text, hex_to_long_or_null
 
 # Topic 0 of the Transfer(address,address,uint256) event.
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
@@ -79,10 +79,10 @@ def abi_text(result: Column) -> Column:
     h = F.lower(F.regexp_replace(result, "^0[xX]", ""))
     valid = h.rlike("^([0-9a-f]{2})*$")
     one_word = F.regexp_replace(h, "(00)+$", "")
-    offset = hex_to_long(F.substr(h, F.lit(1), F.lit(64)))
+    offset = hex_to_long_or_null(F.substr(h, F.lit(1), F.lit(64)))
     offset = F.when(offset < F.lit(1 << 31), offset)
     len_at = offset * 2 + 1
-    length = hex_to_long(F.substr(h, len_at, F.lit(64)))
+    length = hex_to_long_or_null(F.substr(h, len_at, F.lit(64)))
     data_at = len_at + 64
     fits = (
         (F.length(h) >= 128)

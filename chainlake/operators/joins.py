@@ -1,25 +1,10 @@
-"""Joins: size-checked broadcast and block-time lookups."""
+"""Joins: block-time lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The bound is checked with a bounded count (``limit(max_rows + 1)``), so the
-    check itself never scans more than it has to. Larger inputs are returned
-    unchanged and the planner falls back to a shuffle join (with AQE's skew
-    handling splitting hot keys).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def block_times(blocks: DataFrame) -> DataFrame:
     """One row per block number: the time and hash of the block with the smallest hash.

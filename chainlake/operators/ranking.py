@@ -2,11 +2,9 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY k)`` sends each group to a
 single task, so one token holding a third of all rows would be sorted by one
-core. The input is written once; when its largest group provably fits one
-task the window is used, otherwise the rows are range-partitioned on (g, k) -
-the sampler splits a hot group across many partitions - and each row's number
-is its position in its partition plus the number of rows of its group in
-earlier partitions.
+core. Here the rows are range-partitioned on (g, k) - the sampler splits a hot
+group across many partitions - and each row's number is its position in its
+partition plus the number of rows of its group in earlier partitions.
 """
 
 from __future__ import annotations
@@ -14,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.operators.joins import broadcast_if_small
-from chainlake.session import materialize_in_checkpoint_dir
-
-
-# Largest group (rows) still numbered by an ordinary window in one task.
-WINDOW_GROUP_ROWS = 500_000
+from chainlake.session import materialize_in_checkpoint_dir, materialized_until_used
 
 
 def number_within_groups(
@@ -29,7 +22,6 @@ def number_within_groups(
     name: str,
     totals: dict[str, str] | None = None,
     num_partitions: int | None = None,
-    window_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group following ``order``.
 
@@ -39,32 +31,19 @@ def number_within_groups(
     ``order`` must be a total order within a group (ties among fully equal
     rows are harmless).
     """
-    spark = df.sparkSession
     totals = totals or {}
-    # Written once: the size check, the sampler and the sort all read these
-    # rows instead of recomputing the (usually aggregated) input.
-    src = materialize_in_checkpoint_dir(df, "rank-input")
-    limit = WINDOW_GROUP_ROWS if window_group_rows is None else window_group_rows
-    largest = src.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        w = Window.partitionBy(*by).orderBy(*order)
-        whole_group = Window.partitionBy(*by)
-        return src.select(
-            *df.columns,
-            *[F.sum(c).over(whole_group).alias(out) for out, c in totals.items()],
-            F.row_number().over(w).alias(name),
-        )
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    tagged = (
-        src.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_rk_part", F.spark_partition_id())
-        .withColumn("_rk_pos", F.monotonically_increasing_id())
-    )
-    # Positions must be identical for the statistics and for the final rows,
-    # so they are written once and both read the same rows.
-    tagged = materialize_in_checkpoint_dir(tagged, "ranked")
+    # The sampler and the sort read the same written rows instead of computing the input twice.
+    # Positions must be identical for the statistics and for the final rows, so these are written too.
+    with materialized_until_used(df, "rank-input") as src:
+        tagged = materialize_in_checkpoint_dir(
+            src.repartitionByRange(n, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_rk_part", F.spark_partition_id())
+            .withColumn("_rk_pos", F.monotonically_increasing_id()),
+            "ranked",
+        )
 
     aggs = [F.min("_rk_pos").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")]
     aggs += [F.sum(src).alias(f"_rk_sum_{out}") for out, src in totals.items()]
@@ -78,8 +57,6 @@ def number_within_groups(
         F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_before"),
         *[F.sum(f"_rk_sum_{out}").over(whole).alias(out) for out in totals],
     )
-    # One row per (partition, group): bounded by groups + partitions.
-    offsets = broadcast_if_small(offsets)
     cond = F.col("_rk_part") == F.col("_o_part")
     for c in by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))

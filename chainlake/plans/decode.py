@@ -38,7 +38,7 @@ TX_OBJECT = _struct(
 BLOCK_OBJECT = _struct(
     "number", "hash", "parentHash", "nonce", "sha3Uncles", "logsBloom", "transactionsRoot", "stateRoot",
     "receiptsRoot", "miner", "difficulty", "totalDifficulty", "size", "extraData", "gasLimit", "gasUsed",
-    "timestamp", "baseFeePerGas", transactions=T.ArrayType(TX_OBJECT),
+    "timestamp", "baseFeePerGas", transactions=T.ArrayType(_S),  # objects or plain hashes, as text
 )
 LOG_OBJECT = _struct(
     "logIndex", "transactionHash", "transactionIndex", "blockHash", "blockNumber", "address", "data",
@@ -93,29 +93,56 @@ def _latest(df: DataFrame, key: Column | str) -> DataFrame:
     return df.groupBy(key_col.alias("_latest_key")).agg(best).select("_best.*")
 
 
-def _usable(responses: DataFrame, method: str, result_type: T.DataType) -> DataFrame:
-    """Valid responses of one method whose result parses as ``result_type`` (column ``r``)."""
-    ok = _classified(responses.where(F.col("method") == method)).where(F.col("_kind") == "ok")
-    parsed = ok.select("request_id", "fetched_at", "params", F.from_json("payload", _envelope(result_type))["result"].alias("r"))
-    return parsed.where(F.col("r").isNotNull())
+def with_result(responses: DataFrame, method: str | None = None) -> DataFrame:
+    """Responses (of one method) that are valid JSON with a non-null result, as ``_result``; what else they hold doesn't matter."""
+    result = F.try_variant_get(F.try_parse_json(F.col("payload")), "$.result", "variant")
+    found = (responses.where(F.col("method") == method) if method else responses).withColumn("_result", result)
+    return found.where(F.col("_result").isNotNull() & ~F.is_variant_null(F.col("_result")))
+
+
+def _parsed(responses: DataFrame, result_type: T.DataType) -> DataFrame:
+    """Responses with their result as a struct ``r``."""
+    return responses.select("request_id", "fetched_at", F.from_json("payload", _envelope(result_type))["result"].alias("r"))
+
+
+def winners(responses: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """The responses that are the latest of their key. Only keys and ids are aggregated, never payloads."""
+    best = keyed.groupBy(key).agg(F.max(F.struct("fetched_at", "request_id")).alias("_best"))
+    best = best.select(F.col("_best.request_id").alias("_winner"))
+    return responses.join(best, responses["request_id"] == best["_winner"], "left_semi")
+
+
+def _numbered(responses: DataFrame) -> DataFrame:
+    """Usable block responses with their block ``number``."""
+    number = hex_to_long(F.try_variant_get(F.col("_result"), "$.number", "string"))
+    return with_result(responses, GET_BLOCK).withColumn("number", number).where(F.col("number").isNotNull())
 
 
 def winning_blocks(responses: DataFrame) -> DataFrame:
     """Latest usable block response per block number: request_id, fetched_at, number, r."""
-    blocks = _usable(responses, GET_BLOCK, BLOCK_OBJECT).withColumn("number", hex_to_long(F.col("r.number")))
-    return _latest(blocks.where(F.col("number").isNotNull()), "number")
+    keyed = _numbered(responses).select("number", "fetched_at", "request_id")
+    return _parsed(winners(responses, keyed, "number"), BLOCK_OBJECT).withColumn("number", hex_to_long(F.col("r.number")))
 
 
 def decode_blocks(responses: DataFrame) -> DataFrame:
-    """One raw block row per block number with a usable response."""
-    return blocks_from_winners(winning_blocks(responses))
+    """One raw block row per block number with a usable response.
+
+    Headers are cut out before the latest is chosen, so no transaction is shuffled.
+    """
+    usable = _numbered(responses).select("request_id", "fetched_at", "number", F.from_json("payload", _envelope(BLOCK_OBJECT))["result"].alias("r"))
+    headers = usable.select("request_id", "fetched_at", "number", *_header_columns())
+    return _latest(headers, "number").drop("request_id", "fetched_at")
 
 
 def blocks_from_winners(winners: DataFrame) -> DataFrame:
     """Raw block rows from the winning block responses (``winning_blocks``)."""
+    return winners.select("number", *_header_columns())
+
+
+def _header_columns() -> list[Column]:
+    """The raw block columns after ``number``, from a block object ``r``."""
     r = F.col("r")
-    return winners.select(
-        F.col("number"),
+    return [
         r["hash"].alias("hash"),
         r["parentHash"].alias("parent_hash"),
         r["nonce"].alias("nonce"),
@@ -132,9 +159,9 @@ def blocks_from_winners(winners: DataFrame) -> DataFrame:
         hex_to_long(r["gasLimit"]).alias("gas_limit"),
         hex_to_long(r["gasUsed"]).alias("gas_used"),
         epoch_seconds_to_ntz(hex_to_long(r["timestamp"])).alias("timestamp"),
-        F.size(r["transactions"]).cast("long").alias("transaction_count"),
+        F.when(r["transactions"].isNotNull(), F.size(r["transactions"]).cast("long")).alias("transaction_count"),
         hex_to_decimal(r["baseFeePerGas"]).alias("base_fee_per_gas"),
-    ).withColumn("transaction_count", F.when(F.col("transaction_count") >= 0, F.col("transaction_count")))
+        ]
 
 
 def decode_transactions(responses: DataFrame) -> DataFrame:
@@ -144,8 +171,9 @@ def decode_transactions(responses: DataFrame) -> DataFrame:
 
 def transactions_from_winners(winners: DataFrame) -> DataFrame:
     """Raw transaction rows from the winning block responses."""
-    b = winners.select(F.col("r.timestamp").alias("_block_ts_hex"), F.explode("r.transactions").alias("t"))
-    b = b.withColumn("_block_ts", hex_to_long(F.col("_block_ts_hex")))
+    b = winners.select(hex_to_long(F.col("r.timestamp")).alias("_block_ts"), F.explode("r.transactions").alias("_text"))
+    # A transaction given by its hash alone has nothing to decode.
+    b = b.where(F.col("_text").startswith("{")).select("_block_ts", F.from_json("_text", TX_OBJECT).alias("t"))
     t = F.col("t")
     return b.select(
         t["hash"].alias("hash"),
@@ -173,10 +201,11 @@ def transaction_hashes(transactions: DataFrame) -> DataFrame:
 
 def winning_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame:
     """Latest usable receipt per hash of a decoded transaction."""
-    receipts = _usable(responses, GET_RECEIPT, RECEIPT_OBJECT).withColumn("_hash", F.col("r.transactionHash"))
+    found = with_result(responses, GET_RECEIPT)
+    found = found.select("request_id", "fetched_at", F.try_variant_get("_result", "$.transactionHash", "string").alias("_hash"))
     keys = transaction_hashes(transactions)
-    receipts = receipts.join(keys, receipts["_hash"] == keys["_tx_hash"], "left_semi")
-    return _latest(receipts, "_hash")
+    keyed = found.join(keys, found["_hash"] == keys["_tx_hash"], "left_semi")
+    return _parsed(winners(responses, keyed, "_hash"), RECEIPT_OBJECT)
 
 
 def decode_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -221,7 +250,13 @@ def logs_from_winners(winners: DataFrame) -> DataFrame:
 
 
 def extract_token_transfers(logs: DataFrame) -> DataFrame:
-    """Token transfers (fungible and NFT) decoded from raw logs alone."""
+    """Token transfers (fungible and NFT) decoded from raw logs alone.
+
+    Logs of other events, or with more data than the three words a transfer can have, leave
+    before their data is taken apart.
+    """
+    transfer = F.lower(F.substring("topics", 1, len(evm.TRANSFER_TOPIC))) == evm.TRANSFER_TOPIC
+    logs = logs.where(transfer & (F.length("data") <= 2 + 3 * 64))
     parts = evm.transfer_parts(F.col("topics"), F.col("data"))
     return logs.select(F.col("address").alias("token_address"), parts.alias("_t"), "transaction_hash", "log_index", "block_number").where(
         F.col("_t").isNotNull()
@@ -268,12 +303,11 @@ def _first_param(params: Column) -> Column:
 
 def decode_contracts(responses: DataFrame, receipts: DataFrame) -> DataFrame:
     """Raw contract rows for created contracts whose code was fetched."""
-    code = _classified(responses.where(F.col("method") == GET_CODE)).where(F.col("_kind") == "ok")
-    code = code.select(
+    code = with_result(responses, GET_CODE).select(
         "request_id",
         "fetched_at",
         _first_param(F.col("params")).alias("_address"),
-        F.try_variant_get(F.col("_v"), "$.result", "string").alias("bytecode"),
+        F.try_variant_get(F.col("_result"), "$", "string").alias("bytecode"),
     ).where(F.col("bytecode").isNotNull() & F.col("_address").isNotNull())
     code = _latest(code, "_address")
     created = contract_addresses(receipts)

@@ -56,7 +56,8 @@ def token_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     holders = token_holders_job(spark, tables_dir)
     tokens, contracts, blocks, rankings = _tables(spark, tables_dir, "eth_tokens", "eth_contracts", "eth_blocks", "token_rankings")
     out = materialize(m.token_summary(holders, tokens, contracts, blocks, rankings), "models", "token_summary")
-    return out.orderBy(F.col("is_erc721").desc_nulls_first())
+    # The flag alone has three values; the address spreads the sort over many tasks.
+    return out.orderBy(F.col("is_erc721").desc_nulls_first(), "address")
 
 
 def token_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +69,9 @@ def token_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     transfers, blocks, rankings = _tables(spark, tables_dir, "eth_token_transfers", "eth_blocks", "token_rankings")
     # Only ranked tokens reach the balances, so drop the others before the block-time join.
-    tracked = m.checked_tracked_tokens(rankings)
+    tracked = m.tracked_tokens(rankings)
     typed = m.typed_transfers(m.tracked_transfers(transfers, tracked), blocks)
-    return materialize(m.daily_balances(typed, rankings, m.DEFAULT_AS_OF, tracked=tracked), "staging", "daily_balances")
+    return materialize(m.daily_balances(typed, rankings), "staging", "daily_balances")
 
 
 def daily_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:

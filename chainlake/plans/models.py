@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from chainlake.functions.numeric import percent_used, safe_double
 from chainlake.operators.intervals import covered_day_totals
-from chainlake.operators.joins import block_times, broadcast_if_small, with_block_time
+from chainlake.operators.joins import block_times, with_block_time
 from chainlake.operators.ranking import number_within_groups
 
 # Default calendar of the daily series: 2,048 days ending 2021-06-04.
@@ -150,7 +150,8 @@ def holder_balances(flows: DataFrame, contracts: DataFrame, nft_per_transfer: bo
     in closed form from the number of NFT and fungible meetings so the flows
     are never fanned out.
     """
-    kinds = broadcast_if_small(contract_kinds(contracts))
+    # A single row that isn't an NFT's counts like no row, so nearly all contracts stay out of the join.
+    kinds = contract_kinds(contracts).where((F.col("_k_nft") > 0) | (F.col("_k_fung") > 1))
     j = flows.join(kinds, flows["token_address"] == kinds["_ck_address"], "left")
     has_rows = F.col("_ck_address").isNotNull()
     k_nft = F.when(has_rows, F.col("_k_nft")).otherwise(F.lit(0)).cast("double")
@@ -200,7 +201,7 @@ def token_holders_from_flows(flows: DataFrame, contracts: DataFrame, tokens: Dat
     """
     positive = holder_balances(flows, contracts, nft_per_transfer).where(F.col("balance") > 0)
     names = tokens.select(F.col("address").alias("_tk_address"), F.col("name").alias("token_name"))
-    named = positive.join(broadcast_if_small(names), positive["token_address"] == names["_tk_address"], "left").drop("_tk_address")
+    named = positive.join(names, positive["token_address"] == names["_tk_address"], "left").drop("_tk_address")
     ranked = number_within_groups(
         named,
         by=["token_address"],
@@ -293,7 +294,7 @@ def token_summary(holders: DataFrame, tokens: DataFrame, contracts: DataFrame, b
         .join(r20, per_token["token_address"] == r20["_r20_address"], "left")
         .join(r721, per_token["token_address"] == r721["_r721_address"], "left")
     )
-    grouped = j.groupBy(
+    return j.groupBy(
         F.coalesce(F.col("symbol"), F.col("token_address")).alias("symbol"),
         F.col("token_address").alias("address"),
         "name",
@@ -308,7 +309,6 @@ def token_summary(holders: DataFrame, tokens: DataFrame, contracts: DataFrame, b
         F.sum("_value").alias("holder_value"),
         F.sum("_tx").alias("total_transactions"),
     )
-    return grouped.orderBy(F.col("is_erc721").desc_nulls_first())
 
 
 # ---------------------------------------------------------------- activity and daily series
@@ -323,7 +323,6 @@ def token_activity(typed: DataFrame) -> DataFrame:
             F.countDistinct("to_address").alias("unique_recievers"),
             F.sum("value_double").alias("total_value"),
         )
-        .orderBy("token_address", "transfer_dt")
     )
 
 
@@ -334,16 +333,10 @@ def tracked_tokens(rankings: DataFrame) -> DataFrame:
     )
 
 
-def checked_tracked_tokens(rankings: DataFrame) -> DataFrame:
-    """``tracked_tokens``, marked for broadcast once its (list-sized) row count is proven small."""
-    return broadcast_if_small(tracked_tokens(rankings))
-
-
 def daily_balances(
     typed: DataFrame,
     rankings: DataFrame,
     as_of: _dt.date = DEFAULT_AS_OF,
-    tracked: DataFrame | None = None,
 ) -> DataFrame:
     """End-of-day balance intervals ``[dt, next_dt)`` per holder of a ranked token.
 
@@ -354,7 +347,7 @@ def daily_balances(
     window holds at most two rows per day, so no window task grows with the
     number of transfers.
     """
-    tracked = checked_tracked_tokens(rankings) if tracked is None else tracked
+    tracked = tracked_tokens(rankings)
     t = typed.where(F.col("block_timestamp").isNotNull()).join(tracked, typed["token_address"] == tracked["address"], "inner")
     amount = F.when(F.col("nft") == 1, F.lit(1.0)).otherwise(F.col("value_double"))
     legs = t.select(

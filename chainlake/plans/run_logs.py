@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chainlake.operators.joins import broadcast_if_small
 from chainlake.sources.tables import read_table
 
 START_MARKER = "Starting runner"
@@ -37,7 +36,6 @@ def latest_run(lines: DataFrame, start_marker: str = START_MARKER) -> DataFrame:
         .groupBy(F.col("source").alias("_src"))
         .agg(F.max("line_no").alias("_start"))
     )
-    starts = broadcast_if_small(starts)
     j = lines.join(starts, lines["source"].eqNullSafe(starts["_src"]), "left")
     return j.where(F.col("_start").isNull() | (F.col("line_no") >= F.col("_start"))).select("source", "line_no", "line")
 

@@ -8,6 +8,8 @@ lake root (``spark.chainlake.lake.dir``, else a folder under the SQL warehouse).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,9 @@ SCALE_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Sides up to this size are broadcast; it is measured in bytes, at planning and again at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -92,6 +97,19 @@ def materialize_in_checkpoint_dir(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def materialized_until_used(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` written under the checkpoint folder for the length of a ``with`` block, then deleted."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, folder = hadoop_fs(spark, path)
+        fs.delete(folder, True)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (metadata operations only)."""
     jvm = spark.sparkContext._jvm

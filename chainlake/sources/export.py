@@ -13,6 +13,7 @@ TSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "false",
+    "lineSep": "\n",  # a carriage return is part of its field
     "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -43,8 +43,13 @@ def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     path = f"{layer_path(spark, layer, name)}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     ensure_layer(spark, layer)
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
+    table = f"{layer}.{name}"
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")  # views on the table never see it missing
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.read.parquet(path)
 
 

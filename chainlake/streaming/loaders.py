@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainlake.functions.numeric import safe_double
-from chainlake.operators.joins import block_times, broadcast_if_small
+from chainlake.operators.joins import block_times
 from chainlake.sources.stage import CSV_READ_OPTIONS, STAGED_GLOB, staged_columns
 from chainlake.schemas import staged_schema
+from chainlake.session import hadoop_fs
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -83,13 +84,18 @@ def _batch_state(batch: DataFrame, state_dir: str, batch_id: int) -> None:
     parties.write.mode("overwrite").partitionBy("transfer_dt").parquet(f"{state_dir}/parties/batch={batch_id}")
 
 
-ACTIVITY_COLUMNS = ["token_address", "transfer_dt", "n_transfers", "unique_senders", "unique_recievers", "total_value"]
+# Read with these schemas, as days without a date or files without a row leave nothing to infer types from.
+COUNTS_SCHEMA = "token_address string, n bigint, s double, nv bigint, batch bigint, transfer_dt date"
+PARTIES_SCHEMA = "token_address string, role string, address string, batch bigint, transfer_dt date"
+ACTIVITY_SCHEMA = (
+    "token_address string, transfer_dt date, n_transfers bigint, unique_senders bigint, unique_recievers bigint, total_value double"
+)
 
 
 def activity_from_state(spark: SparkSession, state_dir: str, days: DataFrame | None = None) -> DataFrame:
     """The daily activity chart from committed micro-batch partials (only ``days`` when given)."""
-    counts = spark.read.parquet(f"{state_dir}/counts")
-    parties = spark.read.parquet(f"{state_dir}/parties")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts")
+    parties = spark.read.schema(PARTIES_SCHEMA).parquet(f"{state_dir}/parties")
     if days is not None:
         counts = counts.join(days, counts["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
         parties = parties.join(days, parties["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
@@ -113,7 +119,12 @@ def activity_from_state(spark: SparkSession, state_dir: str, days: DataFrame | N
 
 
 def read_activity(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(*ACTIVITY_COLUMNS)
+    """The stored chart; empty when no transfer has arrived yet."""
+    fs, path = hadoop_fs(spark, result_path)
+    if not fs.exists(path):
+        return spark.createDataFrame([], ACTIVITY_SCHEMA)
+    columns = [part.split()[0] for part in ACTIVITY_SCHEMA.split(", ")]
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(result_path).select(*columns)
 
 
 def stream_token_activity(
@@ -141,8 +152,9 @@ def stream_token_activity(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         _batch_state(batch, state_dir, batch_id)
-        days = session.read.parquet(f"{state_dir}/counts/batch={batch_id}").select(F.col("transfer_dt").alias("_day")).distinct()
-        fresh = activity_from_state(session, state_dir, broadcast_if_small(days))
+        days = session.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts").where(F.col("batch") == batch_id)
+        days = days.select(F.col("transfer_dt").alias("_day")).distinct()
+        fresh = activity_from_state(session, state_dir, days)
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -127,3 +127,18 @@ def test_invalid_responses_match_reference_sql(spark, data_root, table_set):
 
     d = f"{data_root}/{table_set}"
     assert_matches_reference(decode.invalid_responses_job(spark, d), d, "invalid_responses")
+
+
+def test_odd_block_responses(spark):
+    """Made-up responses: transactions listed as hashes, a null error member, an error beside a result, and a cut-off text."""
+    payloads = [
+        '{"result": {"number": "0x1", "transactions": ["0xa", "0xb"]}}',
+        '{"error": null, "result": {"number": "0x2", "transactions": [{"hash": "0xc"}]}}',
+        '{"error": {"code": 1}, "result": {"number": "0x3"}}',
+        '{"result": {"number": "0x4", "transactions": []',
+    ]
+    rows = [(i, "eth_getBlockByNumber", "[]", "2021-01-01 00:00:00", p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "request_id bigint, method string, params string, fetched_at string, payload string")
+    df = df.withColumn("fetched_at", df.fetched_at.cast("timestamp_ntz"))
+    assert {r.number: r.transaction_count for r in decode.decode_blocks(df).collect()} == {1: 2, 2: 1, 3: None}
+    assert [r.hash for r in decode.decode_transactions(df).collect()] == ["0xc"]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from chainlake.functions.numeric import hex_to_decimal, hex_to_decimal_text, hex_to_long
+from chainlake.functions.numeric import hex_to_decimal, hex_to_decimal_text, hex_to_long, hex_to_long_or_null
 
 
 def test_hex_conversions_match_python_integers(spark):
@@ -17,7 +18,7 @@ def test_hex_conversions_match_python_integers(spark):
     texts = [hex(v) for v in values]
     texts += ["0x" + format(v, "x").rjust(64, "0") for v in values[:40]]  # zero-padded words
     df = spark.createDataFrame([(t,) for t in texts], "h string")
-    got = df.select("h", hex_to_decimal_text(F.col("h")).alias("t"), hex_to_long(F.col("h")).alias("l"), hex_to_decimal(F.col("h")).alias("d"))
+    got = df.select("h", hex_to_decimal_text(F.col("h")).alias("t"), hex_to_long_or_null(F.col("h")).alias("l"), hex_to_decimal(F.col("h")).alias("d"))
     for r in got.collect():
         v = int(r.h, 16)
         assert r.t == str(v), r.h
@@ -45,3 +46,10 @@ def test_odd_numbers_and_call_results(spark):
         abi_text(F.lit("0x" + "f" * 192)).alias("text"), abi_text(F.lit("0x" + "0" * 62 + "20" + "f" * 128)).alias("length"),
     ).first()
     assert tuple(row) == (None, 12.0, None, str(2**256 - 1), None, None)
+
+
+def test_integers_over_64_bits_fail_the_job(spark):
+    df = spark.createDataFrame([("0x7fffffffffffffff",), ("0x8000000000000000",)], "h string").select(hex_to_long(F.col("h")).alias("l"))
+    assert df.first().l == 2**63 - 1
+    with pytest.raises(Exception, match="over 64 bits"):
+        df.collect()

@@ -12,6 +12,7 @@ from chainlake.plans import io_jobs, model_jobs, stream_jobs
 from chainlake.schemas import RAW_SCHEMAS
 from chainlake.sources.export import export_tsv, read_tsv
 from chainlake.sources.stage import read_stage, staged_files, write_stage
+from chainlake.streaming.loaders import stream_token_activity
 from tests.compare import assert_same_rows
 
 
@@ -174,3 +175,22 @@ def test_stream_of_a_table_in_several_files(spark, data_root, scratch):
     source = spark.read.parquet(f"{data_root}/sf0.01/eth_token_transfers.parquet")
     source.repartition(3).write.parquet(f"{scratch}/parts/eth_token_transfers.parquet")
     assert stream_jobs.stream_stage_load_job(spark, f"{scratch}/parts").count() == source.count()
+
+
+def test_export_keeps_carriage_returns(spark, scratch):
+    # Made-up names with line ends of every kind, in the middle and in the last column.
+    names = ["a\rb", "a\r\nb", "a\nb\r", "\r", "", None, 'q"\t']
+    df = spark.createDataFrame([(i, n, n) for i, n in enumerate(names)], "i int, mid string, last string").coalesce(1)
+    for _ in range(2):
+        export_tsv(df, f"{scratch}/export-returns")
+    back = read_tsv(spark, f"{scratch}/export-returns", df.schema)
+    assert sorted(_rows(back)) == _rows(df) or _rows(back) == _rows(df)
+
+
+def test_streamed_activity_without_block_times(spark, data_root, scratch):
+    blocks = spark.read.parquet(f"{data_root}/odd/eth_blocks.parquet").limit(0)
+    transfers = stream_jobs._transfers_stream(spark, f"{data_root}/odd")
+    run = f"{scratch}/stream-no-times"
+    got = stream_token_activity(spark, transfers, blocks, f"{run}/state", f"{run}/result", f"{run}/checkpoint")
+    tokens = spark.read.parquet(f"{data_root}/odd/eth_token_transfers.parquet").select("token_address").distinct().count()
+    assert got.count() == tokens and {r.transfer_dt for r in got.collect()} == {None}
