@@ -77,15 +77,14 @@ def hex_to_decimal_text(c: Column) -> Column:
 def hex_to_long_or_null(c: Column) -> Column:
     """Hex quantity to a 64-bit integer; null when absent, malformed or too large."""
     stripped = F.regexp_replace(hex_digits(c), r"^0+", "")
-    fits = (F.length(stripped) < 16) | ((F.length(stripped) == 16) & (F.substring(stripped, 1, 1) < "8"))
-    return F.when(stripped == "", F.lit(0).cast("long")).when(fits, F.conv(stripped, 16, 10).cast("long"))
+    text = F.when(stripped == "", F.lit("0")).when(F.length(stripped) <= 16, F.conv(stripped, 16, 10))
+    return text.try_cast("long")
 
 
 def hex_to_long(c: Column) -> Column:
-    """Hex quantity to a 64-bit integer; null when absent or malformed. A larger one fails the job, as it can't be stored."""
-    value = hex_to_long_or_null(c)
-    too_large = F.raise_error(F.concat(F.lit("Hex quantity over 64 bits: "), c)).cast("long")
-    return F.when(value.isNotNull() | hex_digits(c).isNull(), value).otherwise(too_large)
+    """Hex quantity to a 64-bit integer; null when absent or malformed. A larger one fails the job (in ANSI mode, the default)."""
+    stripped = F.regexp_replace(hex_digits(c), r"^0+", "")
+    return F.when(stripped == "", F.lit("0")).otherwise(F.conv(stripped, 16, 10)).cast("long")
 
 
 def hex_to_decimal(c: Column) -> Column:
