@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainlake.functions.numeric import hex_to_decimal_text, hex_to_long_or_null
+from chainlake.functions.numeric import bind, hex_to_decimal_text, hex_to_long_or_null
 
 # Topic 0 of the Transfer(address,address,uint256) event.
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
@@ -76,26 +76,24 @@ def is_erc721(selectors: Column) -> Column:
 def abi_text(result: Column) -> Column:
     """UTF-8 text returned by a call: a dynamic string (offset, length, bytes) or
     one word right-padded with zero bytes; null when malformed, invalid or empty."""
-    h = F.lower(F.regexp_replace(result, "^0[xX]", ""))
-    valid = h.rlike("^([0-9a-f]{2})*$")
-    one_word = F.regexp_replace(h, "(00)+$", "")
+    raw = bind(F.lower(F.regexp_replace(result, "^0[xX]", "")), _text_bytes)
+    return bind(F.unhex(raw).cast("string"), lambda text: F.when((text != "") & F.is_valid_utf8(text), text))
+
+
+def _text_bytes(h: Column) -> Column:
+    """Hex digits of the text inside the hex digits ``h`` of a call result."""
+
+    def at_offset(offset: Column) -> Column:
+        length = hex_to_long_or_null(F.substr(h, offset * 2 + 1, F.lit(64)))
+        return bind(length, lambda n: F.when(
+            (n < F.lit(1 << 31)) & (F.length(h) >= offset * 2 + 64 + n * 2),
+            F.substr(h, (offset * 2 + 65).cast("int"), (n * 2).cast("int")),
+        ))
+
     offset = hex_to_long_or_null(F.substr(h, F.lit(1), F.lit(64)))
-    offset = F.when(offset < F.lit(1 << 31), offset)
-    len_at = offset * 2 + 1
-    length = hex_to_long_or_null(F.substr(h, len_at, F.lit(64)))
-    data_at = len_at + 64
-    fits = (
-        (F.length(h) >= 128)
-        & offset.isNotNull()
-        & length.isNotNull()
-        & (offset < F.lit(1 << 31))
-        & (length < F.lit(1 << 31))
-        & (F.length(h) >= offset * 2 + 64 + length * 2)
-    )
-    dynamic = F.when(fits, F.substr(h, data_at.cast("int"), (length * 2).cast("int")))
-    raw = F.when(valid & (F.length(h) == 64), one_word).when(valid & (F.length(h) >= 128), dynamic)
-    text = F.unhex(raw).cast("string")
-    return F.when((raw != "") & F.is_valid_utf8(text), text)
+    dynamic = bind(F.when(offset < F.lit(1 << 30), offset), at_offset)
+    valid = h.rlike("^([0-9a-f]{2})*$")
+    return F.when(valid & (F.length(h) == 64), F.regexp_replace(h, "(00)+$", "")).when(valid & (F.length(h) >= 128), dynamic)
 
 
 def abi_word_text(result: Column) -> Column:

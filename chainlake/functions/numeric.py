@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ _LIMB = 1_000_000_000  # base of the decimal limbs
 _LIMBS = 9  # 9 limbs of 9 digits hold any 256-bit value (78 digits)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` planned and computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def safe_double(c: Column) -> Column:
     """Text to double when it is a plain decimal numeral, else null."""
     return F.when(c.rlike(DECIMAL_NUMERAL), c.try_cast("double"))

@@ -9,22 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlake.plans import ingest, run_logs
 from chainlake.plans.pipeline import build_models
 from chainlake.plans.views import publish_views
-from chainlake.session import scratch_dir
 from chainlake.sources.tables import read_table
 
+#: Chains that the model tables are built from.
+MODELLED_CHAINS = ("eth",)
+
 
 def daily_run(
     spark: SparkSession,
     lake_dir: str,
     head: int = ingest.DEFAULT_HEAD,
     chain: str = "eth",
+    size: int = ingest.INCREMENTAL_CHUNK,
+    responses: ingest.Responses | None = None,
 ) -> DataFrame:
     """Run every step in order over the tables in ``lake_dir``; one row per step.
 
     ``lake_dir`` holds the raw tables (``<chain>_<entity>.parquet``), the
-    landed node responses (``rpc_responses``), the ranking lists, legacy
-    blocks and the run logs. Backfill runs before the incremental load, both
-    append blocks last, and any failure stops the run.
+    landed node responses (``rpc_responses``, unless ``responses`` are given), the ranking lists, legacy
+    blocks and the run logs. Backfill runs before the incremental load, in chunks of ``size`` blocks, both
+    append blocks last, and any failure stops the run. Each chain has its own stage in the lake, where
+    the next run finds what a stopped one left. Chains without models end with the health report.
     """
     tables = ingest.RawTables(lake_dir, chain)
     steps: list[tuple[str, int, float]] = []
@@ -35,16 +40,21 @@ def daily_run(
         steps.append((name, out.count(), round(time.time() - t0, 3)))
         return out
 
-    responses = read_table(spark, lake_dir, "rpc_responses")
+    if responses is None:
+        responses = read_table(spark, lake_dir, "rpc_responses")
+    stage = f"{lake_dir.rstrip('/')}/stage/{chain}"
+    landing = f"{stage}/incremental"
     step("create_raw_tables", lambda: _ensure(spark, tables))
-    step("backfill_gaps", lambda: ingest.backfill_gaps(spark, tables, responses, scratch_dir(spark, "landing")))
-    landing = scratch_dir(spark, "landing")
+    step("backfill_gaps", lambda: ingest.backfill_gaps(spark, tables, responses, f"{stage}/backfill"))
     step(
         "incremental_load",
-        lambda: ingest.incremental_load(spark, tables, responses, ingest.stage_listing_or_empty(spark, landing), landing, head=head),
+        lambda: ingest.incremental_load(
+            spark, tables, responses, ingest.stage_listing_or_empty(spark, landing), landing, head=head, size=size
+        ),
     )
-    step("build_models", lambda: build_models(spark, lake_dir))
-    step("publish_views", lambda: publish_views(spark))
+    if chain in MODELLED_CHAINS:
+        step("build_models", lambda: build_models(spark, lake_dir))
+        step("publish_views", lambda: publish_views(spark))
     step("run_health", lambda: run_logs.run_health_job(spark, lake_dir))
     return spark.createDataFrame(steps, "step string, row_count bigint, seconds double")
 

@@ -1,18 +1,22 @@
 """Incremental load and gap backfill of the seven raw chain tables.
 
-One run plans chunks of blocks, gets the node's data for them, decodes the
-seven entities, lands each entity as one CSV file per chunk, and appends the
+One run plans chunks of blocks and works through them in groups: it gets the
+node's data, decodes the seven entities, lands each as one CSV file per chunk, and appends the
 files to the raw tables without duplicating rows already loaded — blocks
 last, so the loaded high-water mark only moves once everything else of a
-chunk is in. A stopped run is resumed from the loaded and staged frontier.
+group is in. A stopped run is resumed from the loaded and staged frontier.
 
-All chunks of a run are processed by the same Spark jobs in parallel; the
+All chunks of a group are processed by the same Spark jobs in parallel; the
 driver only handles the chunk plan and file metadata.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,17 @@ from chainlake.operators.ranges import assign_to_chunks
 from chainlake.plans import decode as dec
 from chainlake.plans.progress import BACKFILL_CHUNK, DEFAULT_HEAD, INCREMENTAL_CHUNK, backfill_chunks, incremental_chunks
 from chainlake.schemas import ENTITIES, RAW_SCHEMAS
-from chainlake.session import materialize_in_checkpoint_dir
-from chainlake.sources.stage import land_chunks, load_stage
+from chainlake.session import materialize_in_checkpoint_dir, materialized_until_used
+from chainlake.sources.stage import land_chunks, load_files, remove_loaded, staged_files
 
 LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "gas_used", "timestamp", "transaction_count"]
 
+T = TypeVar("T")
+#: Landed node responses, or a function that gets those for a group of chunks (see ``fetch.fetch_chunks``).
+Responses = DataFrame | Callable[[DataFrame], DataFrame]
+#: Blocks that are fetched, staged and loaded together; a run that stops has at most these to do again.
+GROUP_BLOCKS = 10_000_000
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -66,68 +76,90 @@ def stage_listing_or_empty(spark: SparkSession, stage_dir: str) -> DataFrame:
     return stage_listing(spark, stage_dir)
 
 
-def decode_chunks(responses: DataFrame, chunks: DataFrame, width: int) -> dict[str, DataFrame]:
-    """The seven entities of the blocks inside ``chunks``, decoded from node responses.
+@contextmanager
+def decoded_chunks(responses: DataFrame, chunks: DataFrame, width: int) -> Iterator[dict[str, DataFrame]]:
+    """The seven entities of the blocks inside ``chunks``, for the length of a ``with`` block.
 
-    The winning block and receipt responses are selected and parsed once
-    (persisted; release them with ``release_decoded``) and every entity is
-    derived from them.
+    The winning block and receipt responses are parsed once and written to the checkpoint
+    folder; every entity is derived from them.
     """
-    winners = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width)
-    winners = winners.drop("chunk_start", "chunk_end", "chunk_name").persist()
-    transactions = dec.transactions_from_winners(winners)
-    receipt_winners = dec.winning_receipts(responses, transactions).persist()
-    receipts = dec.receipts_from_winners(receipt_winners)
-    logs = dec.logs_from_winners(receipt_winners)
-    contracts = dec.decode_contracts(responses, receipts)
-    return {
-        "_winners": winners,
-        "_receipt_winners": receipt_winners,
-        "blocks": dec.blocks_from_winners(winners),
-        "transactions": transactions,
-        "receipts": receipts,
-        "logs": logs,
-        "token_transfers": dec.extract_token_transfers(logs),
-        "contracts": contracts,
-        "tokens": dec.decode_tokens(responses, contracts),
-    }
-
-
-def release_decoded(entities: dict[str, DataFrame]) -> None:
-    """Unpersist the shared parsed responses kept by ``decode_chunks``."""
-    for key in ("_winners", "_receipt_winners"):
-        if key in entities:
-            entities[key].unpersist()
+    blocks = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width).drop("chunk_start", "chunk_end", "chunk_name")
+    with materialized_until_used(blocks, "winning-blocks") as blocks:
+        transactions = dec.transactions_from_winners(blocks)
+        with materialized_until_used(dec.winning_receipts(responses, transactions), "winning-receipts") as found:
+            receipts = dec.receipts_from_winners(found)
+            logs = dec.logs_from_winners(found)
+            contracts = dec.decode_contracts(responses, receipts)
+            yield {
+                "blocks": dec.blocks_from_winners(blocks),
+                "transactions": transactions,
+                "receipts": receipts,
+                "logs": logs,
+                "token_transfers": dec.extract_token_transfers(logs),
+                "contracts": contracts,
+                "tokens": dec.decode_tokens(responses, contracts),
+            }
+
+
+def blocks_last(job: Callable[[str], T]) -> T:
+    """Run ``job`` for all other entities side by side and, once they are done, for blocks; returns what it gives for blocks."""
+    others = [entity for entity in ENTITIES if entity != "blocks"]
+    with ThreadPoolExecutor(len(others)) as pool:
+        list(pool.map(job, others))
+    return job("blocks")
+
+
+def stage_chunks(responses: DataFrame, chunks: DataFrame, stage_dir: str, width: int, mark_empty_chunks: bool) -> None:
+    """Land all seven entities of ``chunks``, blocks last.
+
+    With ``mark_empty_chunks`` every entity gets a file for every chunk
+    (header-only when the chunk has no rows), so the staged frontier can
+    advance past empty chunks. Backfills skip this: their progress is read
+    from the blocks table, and most gap chunks have nothing to land.
+    """
+    with decoded_chunks(responses, chunks, width) as entities:
+
+        def land(entity: str) -> None:
+            with materialized_until_used(entities[entity], entity) as rows:
+                land_chunks(rows, stage_dir, entity, width, chunks=chunks, mark_empty=mark_empty_chunks)
+
+        blocks_last(land)
+
+
+def load_staged(spark: SparkSession, tables: RawTables, stage_dir: str) -> DataFrame:
+    """Append all that is staged, blocks last, and only then clear it; returns the block rows appended.
+
+    A run that stops in between finds its files again and loads them without duplicates.
+    """
+    files = {entity: staged_files(spark, stage_dir, entity) for entity in ENTITIES}
+    appended = blocks_last(lambda entity: load_files(spark, files[entity], entity, tables.path(entity)))
+    remove_loaded(spark, [f for entity in ENTITIES for f in files[entity]])
+    return appended.select(*LOADED_BLOCK_COLUMNS)
 
 
 def load_chunks(
     spark: SparkSession,
     tables: RawTables,
-    responses: DataFrame,
+    responses: Responses,
     chunks: DataFrame,
     stage_dir: str,
     width: int,
     mark_empty_chunks: bool,
+    group_blocks: int = GROUP_BLOCKS,
 ) -> DataFrame:
-    """Stage and append all seven entities for ``chunks``; returns the block rows appended.
+    """Get, stage and load ``chunks`` group by group; returns the block rows appended.
 
-    With ``mark_empty_chunks`` every entity gets a file for every chunk
-    (header-only when the chunk has no rows), so the staged frontier can
-    advance past empty chunks. Backfills skip this: their progress is read
-    from the blocks table, and most gap chunks have nothing to land.
+    A group of up to ``group_blocks`` blocks is complete in every table before the next one starts.
     """
-    chunks = chunks.select("chunk_start", "chunk_end", "chunk_name")
-    entities = decode_chunks(responses, chunks, width)
-    appended_blocks = None
-    for entity in ENTITIES:  # blocks come last
-        rows = entities[entity].persist()  # decoded once, staged and counted from memory or local disk
-        _, files = land_chunks(rows, stage_dir, entity, width, chunks=chunks, mark_empty=mark_empty_chunks)
-        appended = load_stage(spark, stage_dir, entity, tables.path(entity), clear_files=files, keep_appended=entity == "blocks")
-        rows.unpersist()
-        if entity == "blocks":
-            appended_blocks = appended
-    release_decoded(entities)
-    return appended_blocks.select(*LOADED_BLOCK_COLUMNS)
+    starts = [r[0] for r in chunks.select("chunk_start").orderBy("chunk_start").collect()]
+    step = max(1, group_blocks // width)
+    appended = spark.createDataFrame([], RAW_SCHEMAS["blocks"]).select(*LOADED_BLOCK_COLUMNS)
+    for at in range(0, len(starts), step):
+        inside = F.col("chunk_start").between(starts[at], starts[at : at + step][-1])
+        group = chunks.where(inside).select("chunk_start", "chunk_end", "chunk_name")
+        stage_chunks(responses(group) if callable(responses) else responses, group, stage_dir, width, mark_empty_chunks)
+        appended = appended.union(load_staged(spark, tables, stage_dir))
+    return appended
 
 
 def _first_chunks(chunks: DataFrame, max_chunks: int | None) -> DataFrame:
@@ -139,7 +171,7 @@ def _first_chunks(chunks: DataFrame, max_chunks: int | None) -> DataFrame:
 def incremental_load(
     spark: SparkSession,
     tables: RawTables,
-    responses: DataFrame,
+    responses: Responses,
     listing: DataFrame,
     stage_dir: str,
     head: int = DEFAULT_HEAD,
@@ -147,24 +179,34 @@ def incremental_load(
     start: int | None = None,
     end: int | None = None,
     max_chunks: int | None = None,
+    group_blocks: int = GROUP_BLOCKS,
 ) -> DataFrame:
-    """Load every entity for the blocks past the loaded and staged frontier up to ``head``."""
+    """Load every entity for the blocks past the loaded and staged frontier up to ``head``.
+
+    What an earlier run staged but didn't load comes first.
+    """
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(incremental_chunks(blocks, listing, head, size, start, end), max_chunks)
     plan = materialize_in_checkpoint_dir(plan, "chunk-plan")  # fixed once; every entity uses the same plan
-    return load_chunks(spark, tables, responses, plan, stage_dir, size, mark_empty_chunks=True)
+    left_over = load_staged(spark, tables, stage_dir)
+    return left_over.union(load_chunks(spark, tables, responses, plan, stage_dir, size, True, group_blocks))
 
 
 def backfill_gaps(
     spark: SparkSession,
     tables: RawTables,
-    responses: DataFrame,
+    responses: Responses,
     stage_dir: str,
     size: int = BACKFILL_CHUNK,
     max_chunks: int | None = None,
+    group_blocks: int = GROUP_BLOCKS,
 ) -> DataFrame:
-    """Load every entity for the missing block ranges, in chunks of ``size`` blocks."""
+    """Load every entity for the missing block ranges, in chunks of ``size`` blocks.
+
+    What an earlier run staged but didn't load comes first.
+    """
+    left_over = load_staged(spark, tables, stage_dir)
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(backfill_chunks(blocks, size), max_chunks)
     plan = materialize_in_checkpoint_dir(plan.select("chunk_start", "chunk_end", "chunk_name"), "chunk-plan")
-    return load_chunks(spark, tables, responses, plan, stage_dir, size, mark_empty_chunks=False)
+    return left_over.union(load_chunks(spark, tables, responses, plan, stage_dir, size, False, group_blocks))

@@ -13,13 +13,16 @@ import datetime as _dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.session import hadoop_fs
+
 # transport(list of (method, params JSON text)) -> list of payload JSON texts, same order.
 Transport = Callable[[list[tuple[str, str]]], list[str]]
 
 FETCHED_SCHEMA = "method string, params string, fetched_at timestamp_ntz, payload string"
+LANDED_SCHEMA = f"request_id bigint, {FETCHED_SCHEMA}"
 
 
 def fetch_payloads(requests: DataFrame, transport: Transport, max_workers: int = 10, batch_size: int = 100) -> DataFrame:
@@ -44,11 +47,20 @@ def fetch_payloads(requests: DataFrame, transport: Transport, max_workers: int =
     return requests.select("method", "params").repartition(max_workers).mapInPandas(run, FETCHED_SCHEMA)
 
 
-def land_payloads(fetched: DataFrame, path: str, first_request_id: int = 0) -> DataFrame:
-    """Append fetched responses to the landing table with request ids; returns the landed rows."""
-    with_id = fetched.withColumn("request_id", F.monotonically_increasing_id() + F.lit(first_request_id))
+def landed_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Responses landed in ``path`` so far; none when there is no such folder."""
+    fs, p = hadoop_fs(spark, path)
+    return spark.read.schema(LANDED_SCHEMA).parquet(path) if fs.exists(p) else spark.createDataFrame([], LANDED_SCHEMA)
+
+
+def land_payloads(fetched: DataFrame, path: str) -> DataFrame:
+    """Append fetched responses to the landing table, with request ids above all earlier ones; returns all landed rows."""
+    spark = fetched.sparkSession
+    greatest = landed_payloads(spark, path).agg(F.max("request_id")).first()[0]
+    first = 0 if greatest is None else greatest + 1
+    with_id = fetched.withColumn("request_id", F.monotonically_increasing_id() + F.lit(first))
     with_id.select("request_id", "method", "params", "fetched_at", "payload").write.mode("append").parquet(path)
-    return fetched.sparkSession.read.parquet(path)
+    return landed_payloads(spark, path)
 
 
 def replay_responses(requests: DataFrame, landed: DataFrame) -> DataFrame:
