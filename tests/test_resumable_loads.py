@@ -11,6 +11,7 @@ import pytest
 
 from chainlake.functions import evm
 from chainlake.plans import ingest
+from chainlake.plans.daily import daily_run
 from chainlake.plans.fetch import fetch_chunks
 from chainlake.sources.rpc import land_payloads
 
@@ -99,6 +100,20 @@ def test_stop_between_tables_is_made_good(spark, tmp_path, monkeypatch):
     assert asked(tmp_path / "log-2") == []
 
 
+def test_daily_run_of_a_chain_without_models(spark, tmp_path, data_root):
+    (tmp_path / "log").mkdir()
+    spark.read.parquet(f"{data_root}/odd/run_log.parquet").write.parquet(f"{tmp_path}/lake/run_log.parquet")
+    node = partial(transport, log_dir=str(tmp_path / "log"), broken_from=10**9)
+    steps = daily_run(
+        spark, f"{tmp_path}/lake", head=9, chain="bsc", size=10,
+        responses=lambda chunks: fetch_chunks(chunks, node, f"{tmp_path}/responses", max_workers=2),
+    )
+    counts = {r.step: r.row_count for r in steps.collect()}
+    assert list(counts) == ["create_raw_tables", "backfill_gaps", "incremental_load", "run_health"]
+    assert counts["backfill_gaps"] == 0 and counts["incremental_load"] == 10
+    assert ingest.RawTables(f"{tmp_path}/lake", "bsc").read(spark, "token_transfers").count() == 4
+
+
 def test_landed_requests_keep_ids_of_their_own(spark, scratch):
     rows = spark.createDataFrame([("m", "[1]", "{}"), ("m", "[2]", "{}")], "method string, params string, payload string")
     rows = rows.selectExpr("method", "params", "timestamp_ntz'2021-01-01 00:00:00' AS fetched_at", "payload")
