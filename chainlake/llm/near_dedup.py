@@ -18,12 +18,11 @@ from chainlake.llm.shingles import WordHashes, windows, words_of
 
 @dataclass(frozen=True)
 class Trees:
-    """Shape of the search. With these values a pair at the threshold is missed about once in a million
-    times in small nodes, and once in 50,000 where nodes have to branch.
+    """Shape of the search. With these values a pair at the threshold shares no node about once in a million times.
 
     ``count`` independent trees; a node of more than ``node_size`` documents branches again, at
-    most ``depth`` times. At the first branching each document follows ``paths`` of its minwise
-    shingles, later one, so that rows don't double with every level.
+    most ``depth`` times, and each document then follows ``paths`` of its minwise shingles: with one
+    path, every level would lose pairs.
     ``signature`` minwise values estimate how alike two documents of a node are; pairs that share
     fewer than ``least_alike`` of them aren't compared in full.
     """
@@ -37,7 +36,7 @@ class Trees:
 
     @property
     def tokens(self) -> int:
-        return self.depth + self.paths
+        return 1 + self.depth * self.paths
 
 
 def shingle_set(words: list[bytes], hashes: WordHashes, width: int) -> np.ndarray:
@@ -88,7 +87,7 @@ def tree_nodes(reps: DataFrame, trees: Trees) -> DataFrame:
     """Nodes that hold two or more documents: ``node, part, id, signature``.
 
     Every tree first deals the documents out by one minwise shingle. Small nodes are final; the documents of a large
-    one go on to children by their next shingles. What is still large after the last level
+    one go on to a child for each of their next shingles. What is still large after the last level
     are masses of near equal texts: they are dealt into parts of a node's size, and the node's first
     documents are in every part, so that the parts hang together.
     """
@@ -103,7 +102,7 @@ def tree_nodes(reps: DataFrame, trees: Trees) -> DataFrame:
         done.append(sized.where(F.col("size") <= trees.node_size).select("node", F.lit(0).cast("long").alias("part"), "id"))
         large = sized.where(F.col("size") > trees.node_size)
         if level < trees.depth:
-            steps = F.explode(F.sequence(F.lit(1), F.lit(trees.paths))) if level == 0 else F.lit(trees.paths + level)
+            steps = F.explode(F.sequence(F.lit(1 + level * trees.paths), F.lit((level + 1) * trees.paths)))
             large = large.select("id", "tokens", "tree", "node", steps.alias("step"))
             live = large.select("id", "tokens", "tree", F.xxhash64("node", "step", token(F.col("step"))).alias("node"))
     parts = F.ceil(F.col("size") / trees.node_size)

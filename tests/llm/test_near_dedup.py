@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlake.llm.components import components
-from chainlake.llm.near_dedup import Trees, keep_first, near_duplicates
+from chainlake.llm.near_dedup import Trees, keep_first, near_duplicates, tree_nodes
 from tests.llm.helpers import ODD_TEXTS, documents, words
 
 
@@ -63,6 +63,15 @@ def test_masses_of_near_copies_in_branching_nodes(spark):
     assert {tuple(r) for r in near_duplicates(docs, trees=Trees(node_size=40)).collect()} == expected(list(enumerate(texts)))
 
 
+def test_second_path_of_every_branching_brings_pairs_together(spark):
+    """Documents 0 and 1 differ in the first shingle of the second and third branching; each node is twice its child."""
+    shared = {0: 16, 1: 8, 4: 4, 6: 2}
+    rows = [(i, [at if i < shared.get(at, 0) else 1000 + 10 * i + at for at in range(7)], b"") for i in range(16)]
+    reps = spark.createDataFrame(rows, "id long, tokens array<long>, signature binary")
+    nodes = tree_nodes(reps, Trees(count=1, node_size=3))
+    assert [0, 1] in [sorted(r.ids) for r in nodes.groupBy("node").agg(F.collect_list("id").alias("ids")).collect()]
+
+
 def test_empty_table_and_filter(spark):
     docs = documents(spark, ["a b c d e f", "A b c D e f", None, None, "", "x"]).withColumn("kept", F.lit(1))
     assert near_duplicates(docs.limit(0)).collect() == []
