@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,37 +84,60 @@ def _lower(text: str | None) -> str | None:
     return text.encode().lower().decode() if text else text
 
 
-def tree_nodes(reps: DataFrame, trees: Trees) -> DataFrame:
-    """Nodes that hold two or more documents: ``node, part, id, signature``.
+def tree_nodes(reps: DataFrame, trees: Trees) -> tuple[DataFrame, DataFrame]:
+    """Small nodes that hold two or more documents, as ``node, id``, and the documents of large ones, as ``id, first``.
 
     Every tree first deals the documents out by one minwise shingle. Small nodes are final; the documents of a large
-    one go on to a child for each of their next shingles. What is still large after the last level
-    are masses of near equal texts: they are dealt into parts of a node's size, and the node's first
-    documents are in every part, so that the parts hang together.
+    one go on to a child for each of their next shingles. A large node stays whole after the last level, or
+    once it has kept most of its parent, as further shingles wouldn't divide it either. ``first`` is its smallest id.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees.count - 1)))
     token = lambda i: F.get("tokens", F.col("tree") * trees.tokens + i)
-    live = reps.select("id", "tokens", tree.alias("tree")).withColumn("node", F.xxhash64("tree", token(F.lit(0))))
-    done = []
+    live = reps.select("id", "tokens", tree.alias("tree"), F.lit(None).cast("long").alias("parent_size"))
+    live = live.withColumn("node", F.xxhash64("tree", token(F.lit(0))))
+    small, whole = [], []
     for level in range(trees.depth + 1):
         live = written(live, "nodes")
         sizes = live.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
         sized = live.join(sizes, "node")
-        done.append(sized.where(F.col("size") <= trees.node_size).select("node", F.lit(0).cast("long").alias("part"), "id"))
+        small.append(sized.where(F.col("size") <= trees.node_size).select("node", "id"))
         large = sized.where(F.col("size") > trees.node_size)
+        undivided = F.lit(level == trees.depth) | F.coalesce(4 * F.col("size") > 3 * F.col("parent_size"), F.lit(False))
+        whole.append(large.where(undivided).select("id", "first"))
         if level < trees.depth:
             steps = F.explode(F.sequence(F.lit(1 + level * trees.paths), F.lit((level + 1) * trees.paths)))
-            large = large.select("id", "tokens", "tree", "node", steps.alias("step"))
-            live = large.select("id", "tokens", "tree", F.xxhash64("node", "step", token(F.col("step"))).alias("node"))
-    parts = F.ceil(F.col("size") / trees.node_size)
-    own = F.pmod(F.xxhash64("node", "id"), parts)
-    everywhere = (F.pmod(F.xxhash64("id"), F.col("size")) < 8) | (F.col("id") == F.col("first"))
-    spread = F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))
-    done.append(large.select("node", F.explode(spread).alias("part"), "id"))
-    nodes = done[0]
-    for more in done[1:]:
-        nodes = nodes.union(more)
-    return nodes.join(reps.select("id", "signature"), "id")
+            large = large.where(~undivided).select("id", "tokens", "tree", "node", F.col("size").alias("parent_size"), steps.alias("step"))
+            live = large.select("id", "tokens", "tree", "parent_size", F.xxhash64("node", "step", token(F.col("step"))).alias("node"))
+    return reduce(DataFrame.union, small), reduce(DataFrame.union, whole)
+
+
+def dealt_masses(masses: DataFrame, trees: Trees) -> DataFrame:
+    """Each mass dealt into random parts of a node's size, once per tree: ``node, id``. This links most of its near copies."""
+    parts = masses.groupBy("mass").agg(F.ceil(F.count("*") / trees.node_size).alias("parts"))
+    deal = F.explode(F.sequence(F.lit(0), F.lit(trees.count - 1))).alias("deal")
+    dealt = masses.join(parts, "mass").select("mass", "id", "parts", deal)
+    return dealt.select(F.xxhash64("mass", "deal", F.pmod(F.xxhash64("deal", "id"), "parts")).alias("node"), "id")
+
+
+def unlinked_blocks(masses: DataFrame, groups: DataFrame, trees: Trees) -> DataFrame:
+    """Blocks in which any two documents of a mass meet that aren't linked yet: ``node, id, label``.
+
+    ``groups`` has what is linked so far. The largest group of a mass needs no comparison within itself. All other documents are
+    loose: their parts meet each other and the parts of the largest group, two parts to a block. The blocks
+    grow with the number of loose documents times the size of the mass.
+    """
+    labelled = masses.join(groups, "id", "left").select("mass", "id", F.coalesce("component", "id").alias("label"))
+    labelled = written(labelled, "labels")
+    sizes = labelled.groupBy("mass", "label").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("mass").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
+    n_loose = F.col("n") - F.col("largest.n")
+    parts = lambda n: F.ceil(n / (2 * trees.node_size))
+    sizes = sizes.where(n_loose > 0).select("mass", F.col("largest.label").alias("main"), parts(n_loose).alias("loose"), parts(F.col("largest.n")).alias("rest"))
+    is_loose = F.col("label") != F.col("main")
+    part = F.when(is_loose, F.pmod(F.xxhash64("id"), "loose")).otherwise(F.col("loose") + F.pmod(F.xxhash64("id"), "rest"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("loose") - 1 + F.when(is_loose, F.col("rest")).otherwise(0))
+    met = labelled.join(sizes, "mass").select("mass", "id", "label", part.alias("part"), F.explode(others).alias("other"))
+    return met.select(F.xxhash64("mass", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "id", "label")
 
 
 def alike(signatures: np.ndarray) -> np.ndarray:
@@ -136,14 +160,19 @@ def connected(links: np.ndarray) -> np.ndarray:
 
 
 def likely_groups(trees: Trees) -> Callable[..., list[tuple]]:
-    """Groups of a node's documents that hang together by signatures alone; most nodes have none."""
+    """Groups of a node's documents that hang together by signatures alone; most nodes have none.
+
+    With ``labels``, only documents of different labels are compared.
+    """
     least = int(trees.least_alike * trees.signature)
 
-    def groups(ids: np.ndarray, signatures: np.ndarray) -> list[tuple]:
+    def groups(ids: np.ndarray, signatures: np.ndarray, labels: np.ndarray | None = None) -> list[tuple]:
         new = np.concatenate([[True], ids[1:] != ids[:-1]])
         ids = ids[new]
         likely = alike(np.frombuffer(b"".join(signatures[new]), np.uint8).reshape(len(ids), -1)) >= least
         np.fill_diagonal(likely, False)
+        if labels is not None:
+            likely &= labels[new][:, None] != labels[new]
         if not likely.any():
             return []
         first = connected(likely)
@@ -198,6 +227,9 @@ def near_duplicates(
     pairs are compared by signature, groups that several trees found are kept once, and all
     pairs of a group are confirmed on the full sets. Links join into components.
 
+    Large nodes that don't divide, such as those of texts with the same long boilerplate, join into masses. Random
+    parts of a mass link most of its near copies; then all pairs that are still apart are compared too.
+
     Returns ``id_col, n_shingles, component_id, kept``, one row per input row. A text without words
     is linked with nothing. Rows that repeat an id count as one document; ids must be integers.
     """
@@ -205,13 +237,21 @@ def near_duplicates(
     rows = written(sketches(docs, id_col, text_col, width, trees), "sketches")
     firsts = rows.where("content is not null and id is not null").groupBy("content").agg(F.min(F.struct("id", "tokens", "signature")).alias("r"))
     firsts = written(firsts.select("content", "r.*"), "classes")
-    nodes = tree_nodes(firsts, trees).withColumn("node", F.xxhash64("node", "part"))
-    likely = written(map_groups(nodes, "node", ["id", "signature"], likely_groups(trees), "ids array<long>").distinct(), "likely")
-    members = likely.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = written(texts.join(members.select("id").distinct(), "id"), "texts")
-    links = map_groups(members.join(texts, "id"), "group", ["id", "text"], confirmed_links(width, percent), "a long, b long")
-    groups = components(links)
+
+    def links(nodes: DataFrame, *labels: str) -> DataFrame:
+        signed = nodes.join(firsts.select("id", "signature"), "id")
+        likely = written(map_groups(signed, "node", ["id", "signature", *labels], likely_groups(trees), "ids array<long>").distinct(), "likely")
+        members = likely.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+        chosen = written(texts.join(members.select("id").distinct(), "id"), "texts")
+        return map_groups(members.join(chosen, "id"), "group", ["id", "text"], confirmed_links(width, percent), "a long, b long")
+
+    nodes, large = tree_nodes(firsts, trees)
+    masses = written(components(large.toDF("a", "b")).select("id", F.col("component").alias("mass")), "masses")
+    groups = components(links(nodes.union(dealt_masses(masses, trees))))
+    blocks = written(unlinked_blocks(masses, groups, trees), "blocks")
+    if not blocks.isEmpty():
+        groups = components(groups.toDF("a", "b").union(links(blocks, "label")))
     named = firsts.select("content", "id").join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return rows.join(named, "content", "left").select(

@@ -63,12 +63,22 @@ def test_masses_of_near_copies_in_branching_nodes(spark):
     assert {tuple(r) for r in near_duplicates(docs, trees=Trees(node_size=40)).collect()} == expected(list(enumerate(texts)))
 
 
+def test_pairs_among_texts_with_the_same_boilerplate(spark):
+    """Made-up texts that are 82 % alike by a common passage; every tenth shares more with the next one."""
+    own = lambda i, n: [f"own{i}x{k}" for k in range(n)]
+    core = [f"core{k}" for k in range(180)]
+    texts = [" ".join(core + own(i - (i % 10 == 1), 12) + own(i + 1000, 8)) for i in range(400)]
+    want = expected(list(enumerate(texts)))
+    assert sum(not kept for *_, kept in want) == 40
+    assert {tuple(r) for r in near_duplicates(documents(spark, texts), trees=Trees(count=3, node_size=8)).collect()} == want
+
+
 def test_second_path_of_every_branching_brings_pairs_together(spark):
     """Documents 0 and 1 differ in the first shingle of the second and third branching; each node is twice its child."""
     shared = {0: 16, 1: 8, 4: 4, 6: 2}
     rows = [(i, [at if i < shared.get(at, 0) else 1000 + 10 * i + at for at in range(7)], b"") for i in range(16)]
     reps = spark.createDataFrame(rows, "id long, tokens array<long>, signature binary")
-    nodes = tree_nodes(reps, Trees(count=1, node_size=3))
+    nodes, _ = tree_nodes(reps, Trees(count=1, node_size=3))
     assert [0, 1] in [sorted(r.ids) for r in nodes.groupBy("node").agg(F.collect_list("id").alias("ids")).collect()]
 
 
