@@ -23,8 +23,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.keep_first(docs)
+    """Keep one document of each group of near copies, which share 80 % of their shingles or more."""
+    return near_dedup.keep_first(docs, percent=80, trees=near_dedup.Trees(least_alike=0.6))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainlake.llm.components import components
 from chainlake.llm.near_dedup import Trees, keep_first, near_duplicates, tree_nodes
 from tests.llm.helpers import ODD_TEXTS, documents, words
@@ -89,6 +90,15 @@ def test_empty_table_and_filter(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 2, 3, 4, 5}
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    """Made-up texts of 100 shingles; the second shares 90 of them with the first (82 %), the third 86 (75 %)."""
+    base = [f"w{i}" for i in range(104)]
+    texts = [" ".join(base[:n] + [f"own{n}x{i}" for i in range(104 - n)]) for n in (104, 94, 90)]
+    texts[2] = " ".join([f"other{i}" for i in range(14)] + base[:90])
+    left = corpus_pipeline.without_near_copies(spark, documents(spark, texts), "")
+    assert {r.doc_id for r in left.collect()} == {0, 2}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (120, 99)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
