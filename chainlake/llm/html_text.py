@@ -24,10 +24,18 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and names in their class, id or role, that hold no main text.
 ASIDE = set("nav header footer aside form button select dialog menu head".split())
+ASIDE_WORD = r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|replies|sidebar|menu|navigation|breadcrumbs?|newsletter|share|social)"
+#: Whole names only: a wrapper called has-sidebar or no-comments holds the page's text.
 ASIDE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|replies|sidebar|menu|navigation|breadcrumbs?|newsletter|share|social)(?![a-z])",
+    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)(?<![^\s\"'=])(?:(?:site|main|primary|secondary|top)[-_])?"
+    + ASIDE_WORD
+    + r"(?:[-_](?:" + ASIDE_WORD + r"|area|bar|block|box|buttons?|container|form|icons?|items?|links?|list|popup|section|widget|wrap|wrapper|\d+))*(?![^\s\"'>/])",
     re.I,
 )
+#: Elements that hold the main text whatever they are called.
+WHOLE = set("html body main article".split())
+#: Why text is dropped: for the name of an element around it, or for its kind.
+BY_NAME, BY_KIND = 1, 2
 MAIN, OPEN = 1, 0
 
 
@@ -35,10 +43,10 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
     """Blocks of text in page order, each marked ``MAIN`` (in an article) or ``OPEN`` (in no known region).
 
     Once a page has an article, text outside it is dropped. Menus, headers, footers and the like
-    are dropped everywhere. Line breaks are white space; other tags than inline ones end a block.
+    are dropped everywhere, but an element's name doesn't count if it holds the page's first article. Line breaks are white space; other tags than inline ones end a block.
     """
     blocks: list[tuple[int, str]] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, dropped, in an article
+    stack: list[tuple[str, int, bool]] = []  # element, dropped, in an article
     text: list[str] = []
 
     def end_block() -> None:
@@ -49,7 +57,7 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
 
     for m in MARKUP.finditer(source):
         closing, name, attributes, plain = m[2], (m[3] or "").lower(), m[4], m[5]
-        dropped, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
+        dropped, inside = (stack[-1][1], stack[-1][2]) if stack else (0, False)
         if plain is not None:
             if not dropped:
                 text.append(html.unescape(plain))
@@ -64,11 +72,17 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
                     end_block()
                     del stack[at:]
             elif name not in VOID and name not in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
-                aside = name in ASIDE or bool(attributes and ASIDE_NAME.search(attributes))
+                named = name not in WHOLE and attributes and ASIDE_NAME.search(attributes)
+                aside = BY_KIND if name in ASIDE else BY_NAME if named else 0
+                if name in ("article", "main"):
+                    if dropped == BY_NAME and not inside and all(kind != MAIN for kind, _ in blocks):
+                        stack = [(element, 0, within) for element, _, within in stack]
+                        dropped = 0
+                    inside = True
                 if name not in INLINE or aside:
-                    stack.append((name, dropped or aside, inside or name in ("article", "main")))
+                    stack.append((name, max(dropped, aside), inside))
             elif attributes and ASIDE_NAME.search(attributes):
-                stack.append((name, True, inside))
+                stack.append((name, max(dropped, BY_NAME), inside))
     end_block()
     found = any(kind == MAIN for kind, _ in blocks)
     return [b for b in blocks if b[0] == MAIN] if found else blocks
