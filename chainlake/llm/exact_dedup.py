@@ -50,6 +50,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with their columns unchanged. Rows that repeat an id stay or go together."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that stay, with their columns unchanged: one row of each group, even if rows repeat an id or have none."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    judged = exact_duplicates(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
+    dropped = judged.where("not kept").select(F.col("place.row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

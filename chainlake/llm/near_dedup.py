@@ -260,6 +260,12 @@ def near_duplicates(
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
-    """The first document of each group, with the columns unchanged; documents without words all stay."""
-    dropped = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The row with the smallest id of each group, with the columns unchanged; documents without words all stay.
+
+    Rows are judged one by one, even if they repeat an id or have none.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, "_row", text_col, **options).select("_row", "component_id")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    firsts = rows.select("_row", place.alias("place")).join(groups, "_row").groupBy("component_id").agg(F.min("place").alias("place"))
+    return rows.join(firsts.select(F.col("place.row").alias("_row")), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

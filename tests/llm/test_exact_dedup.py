@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from chainlake.llm import exact_dedup, near_dedup
 from chainlake.llm.exact_dedup import exact_duplicates
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -47,3 +48,11 @@ def test_null_id_loses_ties_and_repeated_rows_count(spark):
     rows = exact_duplicates(docs).collect()
     assert {r.keep_id for r in rows} == {5} and {r.group_size for r in rows} == {3}
     assert sorted(r.kept for r in rows) == [False, True, True]
+
+
+@pytest.mark.parametrize("keep_first", [exact_dedup.keep_first, near_dedup.keep_first])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, keep_first):
+    """Rows loaded twice, without ids, and two texts under one id."""
+    rows = [(None, "t u v"), (5, "t u v"), (5, "t u v"), (7, "t u v"), (7, "alone"), (None, "x y"), (None, "x y")]
+    left = keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == [(5, "t u v"), (7, "alone"), (None, "x y")]
