@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import chat, exact_dedup, html_text, mixing, near_dedup, packing, passages, quality, sharding
+from chainlake.llm import alignment, chat, exact_dedup, html_text, licenses, mixing, near_dedup, packing, passages, quality, sharding
 from chainlake.llm import pseudonyms as naming
 
 
@@ -68,3 +68,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the words that are left once passages of earlier documents are gone."""
     return passages.remove_repeats(table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document, and how far they restrict its reuse."""
+    return licenses.notice_summary(licenses.license_notices(table(spark, tables_dir, "documents")))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents"))
