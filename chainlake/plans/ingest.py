@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from chainlake.plans.progress import BACKFILL_CHUNK, DEFAULT_HEAD, INCREMENTAL_C
 from chainlake.schemas import ENTITIES, RAW_SCHEMAS
 from chainlake.session import materialize_in_checkpoint_dir, materialized_until_used
 from chainlake.sources.stage import land_chunks, load_files, remove_loaded, staged_files
+from chainlake.sources.tables import RawTables
 
 LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "gas_used", "timestamp", "transaction_count"]
 
@@ -37,29 +37,6 @@ Responses = DataFrame | Callable[[DataFrame], DataFrame]
 GROUP_BLOCKS = 10_000_000
 
 
-@dataclass(frozen=True)
-class RawTables:
-    """Writable raw tables of one chain: ``<root>/<chain>_<entity>.parquet`` folders."""
-
-    root: str
-    chain: str = "eth"
-
-    def path(self, entity: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.chain}_{entity}.parquet"
-
-    def ensure(self, spark: SparkSession) -> None:
-        """Create each absent table as an empty Parquet folder; existing tables are untouched."""
-        from chainlake.session import hadoop_fs
-
-        for entity in ENTITIES:
-            fs, p = hadoop_fs(spark, self.path(entity))
-            if not fs.exists(p):
-                spark.createDataFrame([], RAW_SCHEMAS[entity]).write.parquet(self.path(entity))
-
-    def read(self, spark: SparkSession, entity: str) -> DataFrame:
-        return spark.read.schema(RAW_SCHEMAS[entity]).parquet(self.path(entity))
-
-
 def stage_listing(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Files currently in the landing area (path, modification_time, length); contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv.gz").load(stage_dir)

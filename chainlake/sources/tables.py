@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chainlake.session import lake_root
+from chainlake.schemas import BLOCK_COLUMN, ENTITIES, RAW_SCHEMAS
+from chainlake.session import hadoop_fs, lake_root
 
 # The four layers a deployment keeps: raw extracts, staging, models, dashboard views.
 LAYERS = ("logs", "staging", "models", "viz")
 
+#: Raw tables are partitioned by ranges of this many blocks, so that a load reads only the ranges it adds to.
+BUCKET_BLOCKS = 10_000
+BUCKET = "block_bucket"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table stored as ``<tables_dir>/<name>.parquet``.
@@ -18,7 +27,61 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Parquet keeps the scan columnar, so filters and projections written
     downstream reach the reader as pushed filters and a pruned read schema.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").drop(BUCKET)
+
+
+def buckets_of(ranges: Iterable[tuple[int, int]]) -> list[int]:
+    """The block ranges of the partitions that inclusive ranges of blocks touch."""
+    return sorted({b for first, last in ranges for b in range(first // BUCKET_BLOCKS, last // BUCKET_BLOCKS + 1)})
+
+
+def read_raw(spark: SparkSession, path: str, entity: str, buckets: list[int] | None = None) -> DataFrame:
+    """Rows of a raw table, from the given partitions only if there are any given.
+
+    A table that was written without partitions is read whole.
+    """
+    rows = spark.read.schema(T.StructType([*RAW_SCHEMAS[entity].fields, T.StructField(BUCKET, T.IntegerType())])).parquet(path)
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isNull() | F.col(BUCKET).isin(buckets))
+    return rows.drop(BUCKET)
+
+
+def append_raw(rows: DataFrame, path: str, entity: str) -> None:
+    """Append to a raw table, which is created partitioned by block range; one written without partitions goes on so.
+
+    Rebalancing gives each range few files and still splits a range that is too large for one task.
+    """
+    rows = rows.select(*RAW_SCHEMAS[entity].fieldNames())
+    fs, folder = hadoop_fs(rows.sparkSession, path)
+    if fs.exists(folder) and any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(folder)):
+        rows.write.mode("append").parquet(path)
+        return
+    bucket = F.floor(F.col(BLOCK_COLUMN[entity]) / BUCKET_BLOCKS).cast("int")
+    rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
+@dataclass(frozen=True)
+class RawTables:
+    """Writable raw tables of one chain: ``<root>/<chain>_<entity>.parquet`` folders, partitioned by block range."""
+
+    root: str
+    chain: str = "eth"
+
+    def path(self, entity: str) -> str:
+        return f"{self.root.rstrip('/')}/{self.chain}_{entity}.parquet"
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create each absent table with one empty partition; existing tables are untouched."""
+        for entity in ENTITIES:
+            fs, folder = hadoop_fs(spark, self.path(entity))
+            if not fs.exists(folder):
+                spark.createDataFrame([], RAW_SCHEMAS[entity]).write.parquet(f"{self.path(entity)}/{BUCKET}=0")
+
+    def read(self, spark: SparkSession, entity: str) -> DataFrame:
+        return read_raw(spark, self.path(entity), entity)
+
+    def append(self, rows: DataFrame, entity: str) -> None:
+        append_raw(rows, self.path(entity), entity)
 
 
 def layer_path(spark: SparkSession, layer: str, name: str) -> str:
@@ -60,8 +123,6 @@ def create_raw_tables(spark: SparkSession, chain: str, layer: str = "logs") -> D
     nullable and no keys. Returns one row per column: table_name, position,
     column_name, data_type, nullable.
     """
-    from chainlake.schemas import ENTITIES, RAW_SCHEMAS
-
     ensure_layer(spark, layer)
     rows = []
     for entity in sorted(ENTITIES, key=lambda e: list(RAW_SCHEMAS).index(e)):
