@@ -121,7 +121,7 @@ def _numbered(responses: DataFrame) -> DataFrame:
 def winning_blocks(responses: DataFrame) -> DataFrame:
     """Latest usable block response per block number: request_id, fetched_at, number, r."""
     keyed = _numbered(responses).select("number", "fetched_at", "request_id")
-    return _parsed(winners(responses, keyed, "number"), BLOCK_OBJECT).withColumn("number", hex_to_long(F.col("r.number")))
+    return _parsed(winners(responses.where(F.col("method") == GET_BLOCK), keyed, "number"), BLOCK_OBJECT).withColumn("number", hex_to_long(F.col("r.number")))
 
 
 def decode_blocks(responses: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def winning_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame
     found = found.select("request_id", "fetched_at", F.try_variant_get("_result", "$.transactionHash", "string").alias("_hash"))
     keys = transaction_hashes(transactions)
     keyed = found.join(keys, found["_hash"] == keys["_tx_hash"], "left_semi")
-    return _parsed(winners(responses, keyed, "_hash"), RECEIPT_OBJECT)
+    return _parsed(winners(responses.where(F.col("method") == GET_RECEIPT), keyed, "_hash"), RECEIPT_OBJECT)
 
 
 def decode_receipts(responses: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,18 @@ from pyspark.sql import functions as F
 from chainlake.operators.ranges import assign_to_chunks
 from chainlake.plans import decode as dec
 from chainlake.plans.progress import BACKFILL_CHUNK, DEFAULT_HEAD, INCREMENTAL_CHUNK, backfill_chunks, incremental_chunks
-from chainlake.schemas import ENTITIES, RAW_SCHEMAS
-from chainlake.session import materialize_in_checkpoint_dir, materialized_until_used
+from chainlake.schemas import BLOCK_COLUMN, ENTITIES, RAW_SCHEMAS
+from chainlake.session import hadoop_fs, materialize_in_checkpoint_dir, materialized_until_used, scratch_dir
 from chainlake.sources.stage import land_chunks, load_files, remove_loaded, staged_files
 from chainlake.sources.tables import RawTables
 
 LOADED_BLOCK_COLUMNS = ["number", "hash", "parent_hash", "miner", "gas_limit", "gas_used", "timestamp", "transaction_count"]
 
 T = TypeVar("T")
-#: Landed node responses, or a function that gets those for a group of chunks (see ``fetch.fetch_chunks``).
+#: Landed node responses, or a function that gets those for a group of chunks (see ``fetch.fetch_missing_data``).
 Responses = DataFrame | Callable[[DataFrame], DataFrame]
-#: Blocks that are fetched, staged and loaded together; a run that stops has at most these to do again.
-GROUP_BLOCKS = 10_000_000
+#: Chunks that are fetched, staged and loaded together; a run that stops has at most these to do again.
+GROUP_CHUNKS = 100
 
 
 def stage_listing(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -45,8 +46,6 @@ def stage_listing(spark: SparkSession, stage_dir: str) -> DataFrame:
 
 def stage_listing_or_empty(spark: SparkSession, stage_dir: str) -> DataFrame:
     """``stage_listing`` of a landing folder that may not exist yet."""
-    from chainlake.session import hadoop_fs
-
     fs, p = hadoop_fs(spark, stage_dir)
     if not fs.exists(p):
         return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
@@ -103,15 +102,24 @@ def stage_chunks(responses: DataFrame, chunks: DataFrame, stage_dir: str, width:
         blocks_last(land)
 
 
-def load_staged(spark: SparkSession, tables: RawTables, stage_dir: str) -> DataFrame:
-    """Append all that is staged, blocks last, and only then clear it; returns the block rows appended.
+def load_staged(spark: SparkSession, tables: RawTables, stage_dir: str, added: str) -> None:
+    """Append all that is staged, blocks last, and only then clear it; block rows appended also go to the folder ``added``.
 
     A run that stops in between finds its files again and loads them without duplicates.
     """
     files = {entity: staged_files(spark, stage_dir, entity) for entity in ENTITIES}
+    if not any(files.values()):
+        return
     appended = blocks_last(lambda entity: load_files(spark, files[entity], entity, tables.path(entity)))
+    appended.select(*LOADED_BLOCK_COLUMNS).write.mode("append").parquet(added)
     remove_loaded(spark, [f for entity in ENTITIES for f in files[entity]])
-    return appended.select(*LOADED_BLOCK_COLUMNS)
+
+
+def added_blocks(spark: SparkSession, added: str) -> DataFrame:
+    """The block rows that a run has appended."""
+    none = spark.createDataFrame([], RAW_SCHEMAS["blocks"]).select(*LOADED_BLOCK_COLUMNS)
+    fs, folder = hadoop_fs(spark, added)
+    return spark.read.schema(none.schema).parquet(added) if fs.exists(folder) else none
 
 
 def load_chunks(
@@ -122,21 +130,20 @@ def load_chunks(
     stage_dir: str,
     width: int,
     mark_empty_chunks: bool,
-    group_blocks: int = GROUP_BLOCKS,
-) -> DataFrame:
-    """Get, stage and load ``chunks`` group by group; returns the block rows appended.
+    added: str,
+    group_chunks: int = GROUP_CHUNKS,
+) -> None:
+    """Get, stage and load ``chunks`` group by group; a group is complete in every table before the next one starts.
 
-    A group of up to ``group_blocks`` blocks is complete in every table before the next one starts.
+    Responses that have landed already are cheap to go through again, so their chunks form one group.
     """
     starts = [r[0] for r in chunks.select("chunk_start").orderBy("chunk_start").collect()]
-    step = max(1, group_blocks // width)
-    appended = spark.createDataFrame([], RAW_SCHEMAS["blocks"]).select(*LOADED_BLOCK_COLUMNS)
+    step = group_chunks if callable(responses) else max(len(starts), 1)
     for at in range(0, len(starts), step):
         inside = F.col("chunk_start").between(starts[at], starts[at : at + step][-1])
         group = chunks.where(inside).select("chunk_start", "chunk_end", "chunk_name")
         stage_chunks(responses(group) if callable(responses) else responses, group, stage_dir, width, mark_empty_chunks)
-        appended = appended.union(load_staged(spark, tables, stage_dir))
-    return appended
+        load_staged(spark, tables, stage_dir, added)
 
 
 def _first_chunks(chunks: DataFrame, max_chunks: int | None) -> DataFrame:
@@ -156,17 +163,21 @@ def incremental_load(
     start: int | None = None,
     end: int | None = None,
     max_chunks: int | None = None,
-    group_blocks: int = GROUP_BLOCKS,
+    group_chunks: int = GROUP_CHUNKS,
+    mark_empty_chunks: bool = True,
 ) -> DataFrame:
     """Load every entity for the blocks past the loaded and staged frontier up to ``head``.
 
-    What an earlier run staged but didn't load comes first.
+    What an earlier run staged but didn't load comes first. Without ``mark_empty_chunks`` only chunks with rows are staged, which
+    suits long stretches without any; a run that stops before loading then decodes its last group again.
     """
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(incremental_chunks(blocks, listing, head, size, start, end), max_chunks)
     plan = materialize_in_checkpoint_dir(plan, "chunk-plan")  # fixed once; every entity uses the same plan
-    left_over = load_staged(spark, tables, stage_dir)
-    return left_over.union(load_chunks(spark, tables, responses, plan, stage_dir, size, True, group_blocks))
+    added = scratch_dir(spark, "added-blocks")
+    load_staged(spark, tables, stage_dir, added)
+    load_chunks(spark, tables, responses, plan, stage_dir, size, mark_empty_chunks, added, group_chunks)
+    return added_blocks(spark, added)
 
 
 def backfill_gaps(
@@ -176,14 +187,53 @@ def backfill_gaps(
     stage_dir: str,
     size: int = BACKFILL_CHUNK,
     max_chunks: int | None = None,
-    group_blocks: int = GROUP_BLOCKS,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> DataFrame:
     """Load every entity for the missing block ranges, in chunks of ``size`` blocks.
 
     What an earlier run staged but didn't load comes first.
     """
-    left_over = load_staged(spark, tables, stage_dir)
+    added = scratch_dir(spark, "added-blocks")
+    load_staged(spark, tables, stage_dir, added)
     blocks = tables.read(spark, "blocks")
     plan = _first_chunks(backfill_chunks(blocks, size), max_chunks)
     plan = materialize_in_checkpoint_dir(plan.select("chunk_start", "chunk_end", "chunk_name"), "chunk-plan")
-    return left_over.union(load_chunks(spark, tables, responses, plan, stage_dir, size, False, group_blocks))
+    load_chunks(spark, tables, responses, plan, stage_dir, size, False, added, group_chunks)
+    return added_blocks(spark, added)
+
+
+def load_chain(
+    spark: SparkSession,
+    tables: RawTables,
+    responses: Responses,
+    stage_dir: str,
+    head: int = DEFAULT_HEAD,
+    size: int = INCREMENTAL_CHUNK,
+    group_chunks: int = GROUP_CHUNKS,
+) -> DataFrame:
+    """Bring the raw tables of a chain up to ``head``, from nothing or from where the last run ended.
+
+    Creates absent tables, fills gaps between loaded blocks and then loads new ones in chunks of ``size`` blocks. The stage is the
+    chain's own and keeps what a stopped run has left. Returns the rows added: ``table_name, rows_added``.
+    """
+    tables.ensure(spark)
+    before = {e: tables.read(spark, e).count() for e in ENTITIES}
+    backfill_gaps(spark, tables, responses, f"{stage_dir}/backfill", group_chunks=group_chunks)
+    landing = f"{stage_dir}/incremental"
+    listing = stage_listing_or_empty(spark, landing)
+    incremental_load(spark, tables, responses, listing, landing, head, size, group_chunks=group_chunks, mark_empty_chunks=False)
+    rows = [(f"{tables.chain}_{e}", tables.read(spark, e).count() - before[e]) for e in ENTITIES]
+    return spark.createDataFrame(rows, "table_name string, rows_added bigint")
+
+
+def loaded_ranges(spark: SparkSession, tables: RawTables) -> DataFrame:
+    """Rows and block range of each raw table: ``table_name, row_count, first_block, last_block``."""
+    block = {e: F.col(BLOCK_COLUMN[e]) for e in ENTITIES}
+    return reduce(
+        DataFrame.union,
+        (
+            tables.read(spark, e).agg(F.count("*").alias("row_count"), F.min(block[e]).alias("first_block"), F.max(block[e]).alias("last_block"))
+            .select(F.lit(f"{tables.chain}_{e}").alias("table_name"), "row_count", "first_block", "last_block")
+            for e in ENTITIES
+        ),
+    )

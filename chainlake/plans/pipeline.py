@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.plans import models as m
 from chainlake.sources.tables import materialize, read_table
 
 
-def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Materialise all staging and model tables; one row per table with its row count.
+def build_models(spark: SparkSession, tables_dir: str, day: dt.date = m.CALENDAR_END) -> DataFrame:
+    """Materialise all staging and model tables up to ``day``; one row per table with its row count.
 
     Shared staging results (typed transfers, in and out totals, balance
     intervals) are written once and read back by the models that need them,
@@ -24,9 +26,9 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     built["typed_transfers"] = materialize(m.typed_transfers(raw["eth_token_transfers"], raw["eth_blocks"]), "staging", "typed_transfers")
     built["transfers_in"] = materialize(m.transfers_in(raw["eth_token_transfers"]), "staging", "transfers_in")
     built["transfers_out"] = materialize(m.transfers_out(raw["eth_token_transfers"]), "staging", "transfers_out")
-    built["date_spine"] = materialize(m.date_spine(spark), "staging", "date_spine")
+    built["date_spine"] = materialize(m.date_spine(spark, day), "staging", "date_spine")
     built["daily_balances"] = materialize(
-        m.daily_balances(built["typed_transfers"], raw["token_rankings"], m.DEFAULT_AS_OF), "staging", "daily_balances"
+        m.daily_balances(built["typed_transfers"], raw["token_rankings"], day + dt.timedelta(days=1)), "staging", "daily_balances"
     )
     built["block_details"] = materialize(m.block_details(raw["legacy_blocks"]), "staging", "block_details")
     flows = m.flows_from_totals(built["transfers_in"], built["transfers_out"])

@@ -1,10 +1,8 @@
-"""Fetching node data in parallel and replaying landed responses.
+"""Fetching node data in parallel, and the ledger that keeps every response.
 
-``fetch_payloads`` spreads requests over ``max_workers`` tasks; each task
-hands Arrow batches of requests to a caller-supplied ``transport`` (for
-example a JSON-RPC batch client) and yields the raw responses. Land the
-result (``land_payloads``) before decoding it, so lazy re-evaluation never
-asks the node twice.
+A node is a function from requests to responses. ``fetch_payloads`` makes one of a ``transport`` (for example a JSON-RPC batch
+client) that tasks call with batches of requests. The ledger of a chain is one lasting folder: whatever is asked later, and by
+whatever plan, an answered request isn't sent again.
 """
 
 from __future__ import annotations
@@ -17,72 +15,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.session import hadoop_fs
+from chainlake.sources.tables import BUCKET
 
 # transport(list of (method, params JSON text)) -> list of payload JSON texts, same order.
 Transport = Callable[[list[tuple[str, str]]], list[str]]
 
-FETCHED_SCHEMA = "method string, params string, fetched_at timestamp_ntz, payload string"
-LANDED_SCHEMA = f"request_id bigint, {FETCHED_SCHEMA}"
+#: Gets requests (``method, key, params, block_bucket``) and returns them with ``fetched_at`` and ``payload``. It may add a
+#: ``request_id`` of its own, leave out requests that it can't answer, and run on executors.
+Node = Callable[[DataFrame], DataFrame]
+
+#: ``key`` tells what was asked for, however the parameters were written; ``block_bucket`` is the block range it was asked for.
+LEDGER_SCHEMA = f"request_id bigint, key string, params string, fetched_at timestamp_ntz, payload string, method string, {BUCKET} int"
 
 
 def fetch_payloads(requests: DataFrame, transport: Transport, max_workers: int = 10, batch_size: int = 100) -> DataFrame:
-    """Fetch a payload for every (method, params) request, ``max_workers`` tasks at a time."""
+    """Requests with a payload each, fetched by ``max_workers`` tasks at a time."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                calls = list(zip(part["method"].tolist(), part["params"].tolist()))
-                payloads = transport(calls)
-                if len(payloads) != len(calls):
+                part = pdf.iloc[start : start + batch_size]
+                payloads = transport(list(zip(part["method"].tolist(), part["params"].tolist(), strict=True)))
+                if len(payloads) != len(part):
                     raise RuntimeError("transport returned a different number of responses")
                 now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                yield pd.DataFrame({
-                    "method": part["method"].tolist(),
-                    "params": part["params"].tolist(),
-                    "fetched_at": [now] * len(calls),
-                    "payload": payloads,
-                })
-
-    return requests.select("method", "params").repartition(max_workers).mapInPandas(run, FETCHED_SCHEMA)
-
-
-def landed_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Responses landed in ``path`` so far; none when there is no such folder."""
-    fs, p = hadoop_fs(spark, path)
-    return spark.read.schema(LANDED_SCHEMA).parquet(path) if fs.exists(p) else spark.createDataFrame([], LANDED_SCHEMA)
+                yield part.assign(fetched_at=[now] * len(part), payload=payloads)
 
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema)
+    return requests.repartition(max_workers).mapInPandas(run, f"{kinds}, fetched_at timestamp_ntz, payload string")
 
-def land_payloads(fetched: DataFrame, path: str) -> DataFrame:
-    """Append fetched responses to the landing table, with request ids above all earlier ones; returns all landed rows."""
-    spark = fetched.sparkSession
-    greatest = landed_payloads(spark, path).agg(F.max("request_id")).first()[0]
-    first = 0 if greatest is None else greatest + 1
-    with_id = fetched.withColumn("request_id", F.monotonically_increasing_id() + F.lit(first))
-    with_id.select("request_id", "method", "params", "fetched_at", "payload").write.mode("append").parquet(path)
-    return landed_payloads(spark, path)
 
+def landed(spark: SparkSession, ledger: str) -> DataFrame:
+    """All responses in a ledger; none when there is no such folder yet.
 
-def replay_responses(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Answer requests from landed responses: per (method, params) the latest usable one.
-
-    A stand-in node for backfills and tests: error, null-result and
-    unparseable responses are skipped; requests without a usable response
-    get a null payload. A join, so it scales with both tables.
+    It is partitioned by method and block range, so filters on these decide which files are read.
     """
-    from chainlake.plans.decode import _classified, _latest
-
-    ok = _classified(landed).where(F.col("_kind") == "ok").drop("_v", "_kind")
-    best = _latest(ok, F.struct("method", "params"))
-    best = best.select(F.col("method").alias("_m"), F.col("params").alias("_p"), "fetched_at", "payload")
-    req = requests.select("method", "params").distinct()
-    j = req.join(best, (req["method"] == best["_m"]) & (req["params"] == best["_p"]), "left")
-    return j.select("method", "params", "fetched_at", "payload")
-
+    fs, p = hadoop_fs(spark, ledger)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if fs.exists(p) else spark.createDataFrame([], LEDGER_SCHEMA)
 
-def fetch_payloads_job(spark, tables_dir: str) -> DataFrame:
-    """Every request the landed responses were made for, answered again from the landing table."""
-    from chainlake.sources.tables import read_table
 
-    landed = read_table(spark, tables_dir, "rpc_responses")
-    return replay_responses(landed.select("method", "params"), landed)
+def land(responses: DataFrame, ledger: str) -> None:
+    """Add responses to a ledger, unchanged. Those without a ``request_id`` get one above all earlier ones."""
+    if "request_id" not in responses.columns:
+        greatest = landed(responses.sparkSession, ledger).agg(F.max("request_id")).first()[0]
+        responses = responses.withColumn("request_id", F.monotonically_increasing_id() + F.lit(0 if greatest is None else greatest + 1))
+    rows = responses.select("request_id", "key", "params", "fetched_at", "payload", "method", BUCKET)
+    rows.write.mode("append").partitionBy("method", BUCKET).parquet(ledger)

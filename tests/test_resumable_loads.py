@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from functools import partial
@@ -12,8 +13,8 @@ import pytest
 from chainlake.functions import evm
 from chainlake.plans import ingest
 from chainlake.plans.daily import daily_run
-from chainlake.plans.fetch import fetch_chunks
-from chainlake.sources.rpc import land_payloads
+from chainlake.plans.fetch import fetch_missing_data
+from chainlake.sources.rpc import fetch_payloads
 
 CODE = "0x" + "".join(f"63{s}" for s in evm.ERC20_SELECTORS)
 
@@ -43,15 +44,15 @@ def transport(calls, log_dir, broken_from):
     return [json.dumps({"jsonrpc": "2.0", "id": 1, "result": answer(m, json.loads(p)), "error": None}) for m, p in calls]
 
 
-def load(spark, root, log_dir, broken_from=10**9, head=59, group_blocks=30):
+def load(spark, root, log_dir, broken_from=10**9, head=59, group_chunks=3):
     """Blocks 0 to ``head`` in chunks of 10."""
     log_dir.mkdir(parents=True, exist_ok=True)
     tables, stage = ingest.RawTables(f"{root}/raw"), f"{root}/stage"
     tables.ensure(spark)
-    node = partial(transport, log_dir=str(log_dir), broken_from=broken_from)
+    node = partial(fetch_payloads, transport=partial(transport, log_dir=str(log_dir), broken_from=broken_from), max_workers=2)
     return ingest.incremental_load(
-        spark, tables, lambda chunks: fetch_chunks(chunks, node, f"{root}/responses", max_workers=2),
-        ingest.stage_listing_or_empty(spark, stage), stage, head=head, size=10, group_blocks=group_blocks,
+        spark, tables, lambda chunks: fetch_missing_data(chunks, node, f"{root}/ledger"),
+        ingest.stage_listing_or_empty(spark, stage), stage, head=head, size=10, group_chunks=group_chunks,
     )
 
 
@@ -65,7 +66,7 @@ def asked(log_dir):
 
 
 def test_stopped_fetch_goes_on_without_asking_twice(spark, tmp_path):
-    whole = load(spark, tmp_path / "whole", tmp_path / "log-whole", group_blocks=60)
+    whole = load(spark, tmp_path / "whole", tmp_path / "log-whole", group_chunks=6)
     assert sorted(r.number for r in whole.collect()) == list(range(60))
     expected = contents(spark, tmp_path / "whole")
     assert {e: len(rows) for e, rows in expected.items()} == {e: 60 if e == "blocks" else 20 for e in ingest.ENTITIES}
@@ -100,23 +101,18 @@ def test_stop_between_tables_is_made_good(spark, tmp_path, monkeypatch):
     assert asked(tmp_path / "log-2") == []
 
 
-def test_daily_run_of_a_chain_without_models(spark, tmp_path, data_root):
-    (tmp_path / "log").mkdir()
-    spark.read.parquet(f"{data_root}/odd/run_log.parquet").write.parquet(f"{tmp_path}/lake/run_log.parquet")
-    node = partial(transport, log_dir=str(tmp_path / "log"), broken_from=10**9)
-    steps = daily_run(
-        spark, f"{tmp_path}/lake", head=9, chain="bsc", size=10,
-        responses=lambda chunks: fetch_chunks(chunks, node, f"{tmp_path}/responses", max_workers=2),
-    )
-    counts = {r.step: r.row_count for r in steps.collect()}
-    assert list(counts) == ["create_raw_tables", "backfill_gaps", "incremental_load", "run_health"]
-    assert counts["backfill_gaps"] == 0 and counts["incremental_load"] == 10
-    assert ingest.RawTables(f"{tmp_path}/lake", "bsc").read(spark, "token_transfers").count() == 4
-
-
-def test_landed_requests_keep_ids_of_their_own(spark, scratch):
-    rows = spark.createDataFrame([("m", "[1]", "{}"), ("m", "[2]", "{}")], "method string, params string, payload string")
-    rows = rows.selectExpr("method", "params", "timestamp_ntz'2021-01-01 00:00:00' AS fetched_at", "payload")
-    land_payloads(rows, f"{scratch}/landing-ids")
-    landed = land_payloads(rows, f"{scratch}/landing-ids")
-    assert landed.count() == 4 and landed.select("request_id").distinct().count() == 4
+def test_daily_run_of_a_chain_without_models(spark, tmp_path):
+    """The second run finds the head moved by two blocks and asks for no more than these."""
+    lines = [("bsc", i, f"1|2021-06-0{d} 10:00:00,000|INFO|{m}") for i, (d, m) in enumerate([(3, "Starting runner"), (3, "Execution of runner took 0:01:00")])]
+    spark.createDataFrame(lines, "source string, line_no long, line string").write.parquet(f"{tmp_path}/lake/run_log.parquet")
+    for log, day, head, blocks, status in (("log-1", 3, 9, 10, "ok"), ("log-2", 4, 11, 2, "stale")):
+        (tmp_path / log).mkdir()
+        node = partial(fetch_payloads, transport=partial(transport, log_dir=str(tmp_path / log), broken_from=10**9), max_workers=2)
+        added = daily_run(
+            spark, f"{tmp_path}/lake", dt.date(2021, 6, day), head=head, chain="bsc", size=10,
+            responses=lambda chunks: fetch_missing_data(chunks, node, f"{tmp_path}/ledger"),
+        )
+        new = {e: blocks if e == "blocks" else 4 if log == "log-1" else 0 for e in ingest.ENTITIES}
+        assert dict(added.collect()) == {f"bsc_{e}": n for e, n in new.items()}
+        assert spark.table("viz.run_health").first().status == status
+    assert len(asked(tmp_path / "log-2")) == 2
