@@ -49,7 +49,7 @@ def test_odd_numbers_and_call_results(spark):
 
 
 def test_integers_over_64_bits_fail_the_job(spark):
-    df = spark.createDataFrame([("0x7fffffffffffffff",), ("0x8000000000000000",)], "h string").select(hex_to_long(F.col("h")).alias("l"))
-    assert df.first().l == 2**63 - 1
+    fits, too_long = (spark.createDataFrame([(h,)], "h string").select(hex_to_long(F.col("h")).alias("l")) for h in ("0x7fffffffffffffff", "0x8000000000000000"))
+    assert fits.first().l == 2**63 - 1
     with pytest.raises(Exception, match="OVERFLOW|CAST_INVALID_INPUT"):
-        df.collect()
+        too_long.collect()
