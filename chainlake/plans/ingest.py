@@ -53,13 +53,12 @@ def stage_listing_or_empty(spark: SparkSession, stage_dir: str) -> DataFrame:
 
 
 @contextmanager
-def decoded_chunks(responses: DataFrame, chunks: DataFrame, width: int) -> Iterator[dict[str, DataFrame]]:
-    """The seven entities of the blocks inside ``chunks``, for the length of a ``with`` block.
+def decoded_blocks(responses: DataFrame, blocks: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The seven entities of winning block responses (``decode.winning_blocks``), for the length of a ``with`` block.
 
-    The winning block and receipt responses are parsed once and written to the checkpoint
+    The block and receipt responses are parsed once and written to the checkpoint
     folder; every entity is derived from them.
     """
-    blocks = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width).drop("chunk_start", "chunk_end", "chunk_name")
     with materialized_until_used(blocks, "winning-blocks") as blocks:
         transactions = dec.transactions_from_winners(blocks)
         with materialized_until_used(dec.winning_receipts(responses, transactions), "winning-receipts") as found:
@@ -93,7 +92,8 @@ def stage_chunks(responses: DataFrame, chunks: DataFrame, stage_dir: str, width:
     advance past empty chunks. Backfills skip this: their progress is read
     from the blocks table, and most gap chunks have nothing to land.
     """
-    with decoded_chunks(responses, chunks, width) as entities:
+    blocks = assign_to_chunks(dec.winning_blocks(responses), "number", chunks, width).drop("chunk_start", "chunk_end", "chunk_name")
+    with decoded_blocks(responses, blocks) as entities:
 
         def land(entity: str) -> None:
             with materialized_until_used(entities[entity], entity) as rows:

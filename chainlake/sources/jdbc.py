@@ -25,11 +25,7 @@ def import_table(
     num_partitions: int = 8,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Import the listed columns of ``table``, renamed ``source -> target``.
-
-    Columns named in ``semi_structured`` (target names) hold JSON text and
-    are parsed into VARIANT values (null when not valid JSON).
-    """
+    """Import the listed columns of ``table`` (see ``listed_columns``)."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
@@ -40,12 +36,17 @@ def import_table(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    df = reader.load()
-    cols = []
-    for src, dst in columns.items():
-        c = F.col(src)
-        cols.append((F.try_parse_json(c.cast("string")) if dst in semi_structured else c).alias(dst))
-    return df.select(*cols)
+    return listed_columns(reader.load(), columns, semi_structured)
+
+
+def listed_columns(rows: DataFrame, columns: dict[str, str], semi_structured: tuple[str, ...] = ()) -> DataFrame:
+    """The listed columns of an application's table, renamed ``source -> target``.
+
+    Columns named in ``semi_structured`` (target names) hold JSON text and become VARIANT values; text that isn't
+    valid JSON becomes null. Numbers beyond 64 bits keep all their digits up to 38, and longer ones are read as doubles.
+    """
+    parsed = lambda source: F.try_parse_json(F.col(source).cast("string"))
+    return rows.select(*((parsed(source) if target in semi_structured else F.col(source)).alias(target) for source, target in columns.items()))
 
 
 def export_table(
