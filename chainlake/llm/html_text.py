@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.common import written
+from chainlake.llm.shingles import WordHashes, windows
 from chainlake.llm.suffixes import suffix_order
 
 #: Comments and raw-text elements, which are passed over; tags; text.
@@ -25,13 +26,17 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements, and names in their class, id or role, that hold no main text.
 ASIDE = set("nav header footer aside form button select dialog menu head".split())
 ASIDE_WORD = r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|replies|sidebar|menu|navigation|breadcrumbs?|newsletter|share|social)"
-#: Whole names only: a wrapper called has-sidebar or no-comments holds the page's text.
+#: Whole names only, after any others but those that say it is beside or absent: a wrapper called has-sidebar or no-comments holds the page's text.
 ASIDE_NAME = re.compile(
-    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)(?<![^\s\"'=])(?:(?:site|main|primary|secondary|top)[-_])?"
+    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)(?<![^\s\"'=])(?:(?!(?:has|no|non|not|with|without|hide|hides|is|under|beside)[-_])[a-z0-9]+[-_]+)*"
     + ASIDE_WORD
     + r"(?:[-_](?:" + ASIDE_WORD + r"|area|bar|block|box|buttons?|container|form|icons?|items?|links?|list|popup|section|widget|wrap|wrapper|\d+))*(?![^\s\"'>/])",
     re.I,
 )
+#: Elements whose end tag may be left out, and that end when one of these starts. A paragraph ends with any block.
+ENDED_BY = {
+    "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+}
 #: Elements that hold the main text whatever they are called.
 WHOLE = set("html body main article".split())
 #: Why text is dropped: for the name of an element around it, or for its kind.
@@ -66,6 +71,10 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
         elif name:
             if name not in INLINE:
                 end_block()
+                if not closing:
+                    while (at := _ended(stack, name)) is not None:
+                        del stack[at:]
+                    dropped, inside = (stack[-1][1], stack[-1][2]) if stack else (0, False)
             if closing:
                 at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
                 if at is not None:
@@ -88,24 +97,33 @@ def page_blocks(source: str) -> list[tuple[int, str]]:
     return [b for b in blocks if b[0] == MAIN] if found else blocks
 
 
-def repeated_across_pages(tokens: np.ndarray, pages: np.ndarray, depth: int, min_pages: int) -> np.ndarray:
-    """True for each token inside a run of ``depth`` or more tokens that ``min_pages`` distinct pages hold.
+def _ended(stack: list[tuple[str, int, bool]], start: str) -> int | None:
+    """Place of the innermost block on the stack if it ends where an element called ``start`` begins."""
+    at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+    ends = at is not None and (stack[at][0] == "p" or start in ENDED_BY.get(stack[at][0], ()))
+    return at if ends else None
 
-    ``pages`` is the page of each token; runs may not cross from one page to the next.
+
+def page_windows(words: list[bytes], pages: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of every run of ``depth`` words that stays within a page, its 64-bit hash, and the first place of an equal run.
+
+    A suffix array over the pages, laid end to end, brings equal runs together.
     """
-    covered = np.zeros(len(tokens), bool)
-    if len(tokens) < depth:
-        return covered
-    order, rank = suffix_order(tokens, depth)
-    within = np.zeros(len(tokens), bool)
-    within[: len(tokens) - depth + 1] = pages[: len(tokens) - depth + 1] == pages[depth - 1 :]
-    order = order[within[order]]
-    seen = np.unique(np.stack([rank[order], pages[order]]), axis=1)[0]
-    common = np.unique(seen, return_counts=True)
-    starts = order[np.isin(rank[order], common[0][common[1] >= min_pages])]
-    for i in range(depth):
-        covered[starts + i] = True
-    return covered
+    if len(words) < depth:
+        return np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, int)
+    order, rank = suffix_order(pd.factorize(np.array(words, object))[0], depth)
+    inside = np.zeros(len(words), bool)
+    inside[: len(words) - depth + 1] = pages[: len(words) - depth + 1] == pages[depth - 1 :]
+    starts = np.sort(order[inside[order]])
+    return starts, windows(WordHashes().of(words), depth)[starts].view(np.int64), rank[starts]
+
+
+def without_runs(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """True for each word that none of the runs of ``depth`` words from ``starts`` on covers."""
+    change = np.zeros(len(words) + 1, int)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + depth, -1)
+    return np.cumsum(change[:-1]) == 0
 
 
 def main_texts(
@@ -113,12 +131,12 @@ def main_texts(
 ) -> DataFrame:
     """Main text of every page: its blocks in order, joined by an empty line.
 
-    Pages with an article give its blocks whole. For pages without one, the token streams of a
-    host's pages are put one after the other and a suffix array finds runs of ``min_tokens`` or
-    more that ``min_pages`` pages share: such boilerplate is removed and the unique runs stay. A host with more than
-    ``bucket_pages`` such pages is split into random buckets of about that many, in each of
-    which a host's boilerplate recurs.
+    Pages with an article give its blocks whole. For pages without one, runs of ``min_tokens`` words or
+    more that ``min_pages`` pages of their host share are boilerplate: they are removed and the unique runs stay. The pages of a host are dealt into buckets of about
+    ``bucket_pages``; a suffix array over each finds its repeated runs, and the pages that hold a run are counted over all buckets, so
+    what is removed doesn't depend on their number.
 
+    Pages that repeat an id are taken one by one, and an empty table gives no rows.
     Null html counts as empty and gives an empty text. Returns ``id_col, url, text, n_chars``.
     """
 
@@ -128,17 +146,29 @@ def main_texts(
             is_open = [bool(x) and x[0][0] == OPEN for x in blocks]
             yield pd.DataFrame({"row": b["row"], "id": b["id"], "url": b["url"], "blocks": [[t for _, t in x] for x in blocks], "is_open": is_open})
 
-    def unique_runs(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row")
-        blocks = group.explode("blocks")
-        words = blocks["blocks"].str.split(" ")
-        page, sizes = pd.factorize(blocks["row"])[0], words.str.len().to_numpy()
-        tokens = pd.factorize(np.concatenate(words.to_list()))[0]
-        covered = repeated_across_pages(tokens, np.repeat(page, sizes), min_tokens, min_pages)
-        ends = np.cumsum(sizes)
-        left = [" ".join(np.array(w, object)[~covered[e - n : e]]) for w, e, n in zip(words, ends, sizes, strict=True)]
-        kept = pd.Series(left, index=blocks["row"]).groupby(level=0, sort=False).agg(lambda x: [t for t in x if t])
-        return pd.DataFrame({"row": kept.index, "kept": kept.to_list()})
+    def laid_out(group: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, list[np.ndarray]]:
+        blocks = group.sort_values("row").explode("blocks")
+        words = [np.array(t.split(" "), object) for t in blocks["blocks"]]
+        return blocks, np.repeat(blocks["row"].to_numpy(), [len(w) for w in words]), words
+
+    def count_runs(group: pd.DataFrame) -> pd.DataFrame:
+        _, page, words = laid_out(group)
+        starts, hashes, rank = page_windows([w.encode() for w in np.concatenate(words)], page, min_tokens)
+        once = pd.DataFrame({"rank": rank, "page": page[starts], "run": hashes}).drop_duplicates(["rank", "page"])
+        counted = once.groupby("run", as_index=False).size()
+        return pd.DataFrame({"host": group["host"].iloc[0], "bucket": group["bucket"].iloc[0], "run": counted["run"], "pages": counted["size"]})
+
+    def unique_runs(group: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
+        if group.empty:
+            return pd.DataFrame()
+        blocks, page, words = laid_out(group)
+        flat = np.concatenate(words)
+        starts, hashes, _ = page_windows([w.encode() for w in flat], page, min_tokens)
+        left = without_runs(flat, starts[np.isin(hashes, common["run"].to_numpy())], min_tokens)
+        ends = np.cumsum([len(w) for w in words])
+        texts = [" ".join(w[left[e - len(w) : e]]) for w, e in zip(words, ends, strict=True)]
+        kept = pd.Series(texts, index=blocks["row"]).groupby(level=0).agg(lambda x: [t for t in x if t])
+        return group[["row", "id", "url"]].assign(blocks=group["row"].map(kept))[["id", "url", "blocks"]]
 
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(
@@ -146,11 +176,15 @@ def main_texts(
     )
     parsed = written(rows.mapInPandas(parse, f"row long, id {kind}, url string, blocks array<string>, is_open boolean"), "blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    loose = parsed.where("is_open").select("row", "blocks", host.alias("host"))
+    loose = parsed.where("is_open").select("row", "id", "url", "blocks", host.alias("host"))
     buckets = loose.groupBy("host").agg(F.ceil(F.count("*") / bucket_pages).alias("buckets"))
     dealt = loose.join(buckets, "host").withColumn("bucket", F.pmod(F.xxhash64("row"), F.col("buckets"))).drop("buckets")
-    cleaned = dealt.groupBy("host", "bucket").applyInPandas(unique_runs, "row long, kept array<string>")
-    text = F.array_join(F.coalesce("kept", "blocks"), "\n\n")
-    return parsed.join(cleaned, "row", "left").select(
+    runs = written(dealt.groupBy("host", "bucket").applyInPandas(count_runs, "host string, bucket long, run long, pages long"), "runs")
+    shared = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
+    common = runs.join(shared.select("host", "run"), ["host", "run"], "left_semi").select("host", "bucket", "run")
+    place = ("host", "bucket")
+    cleaned = dealt.groupBy(*place).cogroup(common.groupBy(*place)).applyInPandas(unique_runs, f"id {kind}, url string, blocks array<string>")
+    text = F.array_join("blocks", "\n\n")
+    return parsed.where("not is_open").select("id", "url", "blocks").union(cleaned).select(
         F.col("id").alias(id_col), "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -19,11 +20,12 @@ REMEMBERED = 1_000_000
 WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
 
 
+@functools.cache
 def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
     Blanks and line feeds always end a token of such a vocabulary, so the pieces between them are
-    encoded once and remembered.
+    encoded once and remembered, for all tasks that a Python worker runs.
     """
     from tokenizers import Tokenizer
 
@@ -46,14 +48,15 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 4096, end_id: int = 1
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 4096, end_id: int = 1, with_ids: bool = False
 ) -> DataFrame:
     """Tokenise each document, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
     Null text counts as empty and gives one piece with the end id alone. Returns
-    ``id, piece, start, length, ids_crc32``.
+    ``id, piece, start, length, ids_crc32``, and ``ids`` if asked for: the piece's ids as little-endian unsigned 32-bit integers.
     """
     step = 4 * capacity
+    names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = chunk_encoder(tokenizer_file)
@@ -63,12 +66,12 @@ def token_pieces(
                 ids = encode(text) + end_id.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"]).astype({"id": batch["id"].dtype})
+                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
+            yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
 
     kind = docs.schema[id_col].dataType.simpleString()
     chosen = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return chosen.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    return chosen.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long{', ids binary' * with_ids}")
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -171,11 +174,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = 4096) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = 4096, with_ids: bool = False
+) -> DataFrame:
     """Token pieces of all documents with the training sequence that each one lies in.
 
-    Returns ``id_col, piece, start, length, ids_crc32, sequence_id, offset``. Rows that repeat an
+    Returns ``id_col, piece, start, length, ids_crc32, sequence_id, offset``, and before the last two ``ids`` if asked for. Rows that repeat an
     id are packed one by one; an empty input gives no rows.
     """
-    pieces = written(token_pieces(docs, tokenizer_file or default_tokenizer(), id_col, text_col, capacity), "pieces")
+    pieces = token_pieces(docs, tokenizer_file or default_tokenizer(), id_col, text_col, capacity, with_ids=with_ids)
     return pack(pieces, capacity).withColumnRenamed("id", id_col)

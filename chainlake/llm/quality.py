@@ -17,6 +17,8 @@ COMMON_WORDS: dict[str, list[str]] = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero".split(),
 }
 MIN_WORDS = 50
+#: Character classes that ``measure`` tells apart.
+CLASSES = 7
 
 
 def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -24,8 +26,8 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier line), ``n_repeat_words`` (words inside three-word windows that occur twice or more),
-    ``classes`` (code points by class: lower-case and caseless letters and the rest, upper-case,
-    digits, white space, sentence marks, symbols) and ``common`` (occurrences of each listed word
+    ``classes`` (code points by class: all that none of the others takes, such as letters of other scripts and pictures; upper-case,
+    digits, white space, sentence marks, symbols, lower-case Latin letters) and ``common`` (occurrences of each listed word
     of the document's language, then of all other words).
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -37,6 +39,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     lines = F.filter(F.split(q["text"], "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     upper, digits = size(r"[^\p{Lu}]+"), size(r"[^0-9]+")
     marks, symbols = size(r"[^.,;:!?'()\-\"]+"), size(r"[^#*$%&|<>=@~^_{}\[\]\\/+]+")
+    latin = size(r"[^a-z\u00DF-\u00F6\u00F8-\u00FF\u0153]+")
     counts = F.struct(
         F.size(q["words"]).cast("long").alias("n_words"),
         word_chars.cast("long").alias("word_chars"),
@@ -44,7 +47,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(q["words"], 3).cast("long").alias("n_repeat_words"),
         bind(
-            F.array(upper, digits, length - word_chars, marks, symbols),
+            F.array(upper, digits, length - word_chars, marks, symbols, latin),
             lambda x: F.concat(F.array(length - F.aggregate(x, F.lit(0), lambda a, b: a + b)), x),
         ).alias("classes"),
         common_counts(q["words"], q["lang"]).alias("common"),
@@ -110,10 +113,10 @@ def language_references(measured: DataFrame, lang_col: str = "lang") -> DataFram
         F.lower(F.col(lang_col)).alias("lang"), shares(F.col("quality.classes")).alias("classes"), shares(F.col("quality.common")).alias("common")
     )
     widest = 1 + max(map(len, COMMON_WORDS.values()))
-    means = [F.avg(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(6)] + [F.avg(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(widest)]
+    means = [F.avg(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(CLASSES)] + [F.avg(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(widest)]
     return sound.groupBy("lang").agg(*means).select(
         F.col("lang").alias("_lang"),
-        F.array(*[f"c{i}" for i in range(6)]).alias("_classes"),
+        F.array(*[f"c{i}" for i in range(CLASSES)]).alias("_classes"),
         F.filter(F.array(*[f"w{i}" for i in range(widest)]), lambda x: x.isNotNull()).alias("_common"),
     )
 
@@ -137,12 +140,14 @@ def judge(
     max_class_distance: float = 0.15,
     max_word_distance: float = 0.45,
     min_words_for_common: int = 100,
+    least_common: float = 0.25,
 ) -> DataFrame:
     """Add ``verdict``: ``base_failed``, the two distances, and ``kept``.
 
     A document goes if the base rules fail, if its characters stray from its language by more than
-    ``max_class_distance``, or if its common words do by more than ``max_word_distance``. The
-    second test waits for ``min_words_for_common`` words, as word counts of short texts say little.
+    ``max_class_distance``, or if its common words do by more than ``max_word_distance`` or make up less than
+    ``least_common`` of their usual share in the language. The
+    tests of words wait for ``min_words_for_common`` words, as word counts of short texts say little.
     A language without any sound document has no reference, and only the base rules apply.
     """
     q = F.col("quality")
@@ -153,7 +158,9 @@ def judge(
         js_distance(shares(q["common"]), F.col("_common")).alias("word_distance"),
     )
     v = F.col("verdict")
-    strays = (v["class_distance"] > max_class_distance) | ((q["n_words"] >= min_words_for_common) & (v["word_distance"] > max_word_distance))
+    share = lambda histogram: 1 - F.element_at(histogram, -1)
+    few = share(shares(q["common"])) < least_common * share(F.col("_common"))
+    strays = (v["class_distance"] > max_class_distance) | ((q["n_words"] >= min_words_for_common) & ((v["word_distance"] > max_word_distance) | few))
     return (
         joined.withColumn("verdict", distances)
         .withColumn("verdict", v.withField("kept", ~v["base_failed"] & ~F.coalesce(strays, F.lit(False))))

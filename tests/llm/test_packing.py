@@ -66,5 +66,20 @@ def test_small_bins_of_many_partitions_meet(spark):
     assert assert_gapless(rows, 100) <= 20 and len(rows) == 50
 
 
+def test_sequences_can_be_decoded(spark):
+    """Ids laid out by their offsets give back every text, followed by its end mark."""
+    texts = ["one small text", "another, longer one " * 30, None, "the last"]
+    whole = Tokenizer.from_file(VOCABULARY)
+    sequences, pieces_of = defaultdict(dict), defaultdict(list)
+    for r in pack_documents(documents(spark, texts), capacity=64, with_ids=True).collect():
+        ids = struct.unpack(f"<{r.length}I", r.ids)
+        sequences[r.sequence_id].update(zip(range(r.offset, r.offset + r.length), ids, strict=True))
+        pieces_of[r.doc_id].append((r.piece, r.sequence_id, r.offset, r.length))
+    for i, text in enumerate(texts):
+        ids = [sequences[s][at + k] for _, s, at, n in sorted(pieces_of[i]) for k in range(n)]
+        assert ids.pop() == 1 and ids == whole.encode(text or "", add_special_tokens=False).ids
+        assert "".join(map(whole.id_to_token, ids)).replace("</w>", " ").split() == (text or "").replace(",", " ,").split()
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []).limit(0)).collect() == []

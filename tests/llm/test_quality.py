@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -66,3 +67,18 @@ def test_filter_keeps_columns_and_agrees_with_the_report(spark, data_root):
     left = keep_sound(docs)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in quality_report(docs).where("kept").collect()}
+
+
+def test_texts_that_are_not_in_their_language_go(spark, data_root):
+    """Texts made up for this test, with ordinary capitals and marks, labelled as English among the given documents."""
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 8)))
+    text = lambda make: " ".join(" ".join(make() for _ in range(9)).capitalize() + "," * (i % 2) + "." for i in range(30))
+    german = "der die und den von zu das mit sich auf ist im nicht ein eine auch es haus baum wasser straße fenster himmel garten abend morgen kinder".split()
+    english = "the of and to a is that it for was on with house tree water street window sky garden evening morning children going home late".split()
+    strange = [text(lambda: word("bcdfghklmnprstvwz")), text(lambda: word("абвгдежзиклмнопрст")), text(lambda: word("■★◆●")), text(lambda: rng.choice(german))]
+    extra = [(-1 - i, t, "en", "s", len(t)) for i, t in enumerate([text(lambda: rng.choice(english)), *strange])]
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    rows = quality_report(docs.unionByName(spark.createDataFrame(extra, docs.schema))).where("doc_id < 0").orderBy(F.desc("doc_id")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [True, False, False, False, False]
