@@ -33,8 +33,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces of what is left, placed in training sequences."""
-    return packing.pack_documents(docs)
+    """Token ids of what is left, placed in training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
