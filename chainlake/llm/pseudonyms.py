@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.common import bind
 
-CARD = r"(?<![\d.])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,19})(?![\d.]?\d)"
+CARD = r"(?<![\d.+])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}(?<cs>[ -])\d{6}\k<cs>\d{5}|\d{13,19})(?![\d.]?\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+#: Day and month before the year; with slashes the month comes first wherever it can.
+WRITTEN_DATE = r"(?<![\d./-])\d{1,2}(?<ds>[./])\d{1,2}\k<ds>\d{4}(?![\d/]|\.\d)"
+#: Phone numbers of any country that begin with its code.
+ABROAD = r"(?<![\d+])\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,8}\)?){2,6}(?!\d)"
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+LONG_ADDRESS = r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){1,7}(?:(?::[0-9A-Fa-f]{1,4}){1,6}|[0-9A-Fa-f]{1,4})(?![\w:])"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 #: Everything that may be personal, in one pattern; each match is validated before it is changed.
-ANY = "|".join([EMAIL, CARD, PHONE, ADDRESS, DATE])
+ANY = "|".join([EMAIL, ACCOUNT, CARD, SOCIAL, PHONE, ABROAD, ADDRESS, LONG_ADDRESS, DATE, WRITTEN_DATE])
 ROUNDS = 8
 
 
@@ -49,6 +56,25 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), lambda a, b: a + b)
 
 
+def account_remainder(account: Column) -> Column:
+    """Remainder modulo 97 of an account number without blanks: its first four characters go last, and letters count from 10."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+    value = lambda c: F.when(c.rlike("[0-9]"), c.try_cast("int")).otherwise(F.ascii(c) - 55)
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda r, c: (F.when(value(c) > 9, r * 100).otherwise(r * 10) + value(c)) % 97)
+
+
+def moved_account(account: Column, key: str) -> Column:
+    """An account number without blanks whose last digits, 18 at most, are permuted, with check digits to match."""
+    country, own = F.substring(account, 1, 2), F.substr(account, F.lit(5))
+
+    def renumbered(digits: Column) -> Column:
+        most = F.least(F.char_length(digits), F.lit(18))
+        return F.concat(F.substr(digits, F.lit(1), F.char_length(digits) - most), permuted_digits(F.substr(digits, F.char_length(digits) - most + 1), key, "account"))
+
+    filled = bind(refilled(own, renumbered(F.regexp_replace(own, r"\D", ""))), lambda x: x)
+    return bind(filled, lambda x: F.concat(country, F.lpad((98 - account_remainder(F.concat(country, F.lit("00"), x))).cast("string"), 2, "0"), x))
+
+
 def refilled(template: Column, digits: Column) -> Column:
     """``template`` with its digits replaced, in order, by ``digits``."""
     gaps = F.split(template, r"\d", -1)
@@ -60,8 +86,9 @@ def pseudonym(found: Column, key: str) -> Column:
 
     Cards need a right check digit and get one; the four parts of network addresses are at most 255 and
     stay so; dates exist and fall anywhere from 1800 to 2199 (a full cycle of the calendar, whose
-    days split evenly into 189 times 773); phone numbers keep their country code and separators. An
-    e-mail address has no fixed set of values, so it gets a keyed number of 16 digits as its name.
+    days split evenly into 189 times 773); phone numbers keep their country code and separators; bank accounts have a remainder of 1 modulo 97 and keep it, with
+    their country, letters and any digits before the last 18; social security numbers are of ranges in use. E-mail addresses and
+    network addresses with colons have no fixed set of values and get a keyed digest instead.
     """
     digits = F.regexp_replace(found, r"\D", "")
     payload = lambda d: F.substr(d, F.lit(1), F.char_length(d) - 1)
@@ -77,11 +104,35 @@ def pseudonym(found: Column, key: str) -> Column:
         lambda x: F.concat_ws(".", *[F.pmod(F.floor(x[h] / d), F.lit(256)) for h in ("a", "b") for d in (256, 1)]),
     )
     first_day = F.lit("1800-01-01").cast("date")
-    day = F.datediff(found.try_cast("date"), first_day)
-    moved_date = bind(
+    day_of = lambda text: F.datediff(text.try_cast("date"), first_day)
+    moved_day = lambda day: bind(
         feistel(F.floor(day / 773), F.pmod(day, F.lit(773)), 189, 773, key, "date"),
         lambda x: F.date_add(first_day, (x["a"] * 773 + x["b"]).cast("int")).cast("string"),
     )
+    in_cycle = lambda day: (day >= 0) & (day < 146_097)
+    written = F.split(found, "[./]")
+    month_first = found.contains("/") & (F.get(written, F.lit(0)).try_cast("int") <= 12)
+    two = lambda i: F.lpad(F.get(written, F.when(month_first, F.lit(i)).otherwise(F.lit(1 - i))), 2, "0")
+    written_day = day_of(F.concat_ws("-", F.get(written, F.lit(2)), two(0), two(1)))
+
+    def as_written(date: Column) -> Column:
+        part = lambda i, n: F.substring(date, i, n)
+        mark = F.when(found.contains("/"), "/").otherwise(".")
+        return F.when(month_first, F.concat(part(6, 2), mark, part(9, 2), mark, part(1, 4))).otherwise(F.concat(part(9, 2), mark, part(6, 2), mark, part(1, 4)))
+
+    plain = F.replace(found, F.lit(" "), F.lit(""))
+    group = lambda i, n: F.substring(digits, i, n).try_cast("int")
+    area = group(1, 3) - F.when(group(1, 3) > 666, 2).otherwise(1)
+    is_social = (group(1, 3) > 0) & (group(1, 3) != 666) & (group(1, 3) < 900) & (group(4, 2) > 0) & (group(6, 4) > 0)
+    number_of = lambda x, n: F.lpad(x.cast("string"), n, "0")
+    social = bind(
+        feistel(area * 99 + group(4, 2) - 1, group(6, 4) - 1, 898 * 99, 9999, key, "social"),
+        lambda x: bind(
+            F.floor(x["a"] / 99) + 1, lambda a: F.concat_ws("-", number_of(a + (a > 665).cast("int"), 3), number_of(x["a"] % 99 + 1, 2), number_of(x["b"] + 1, 4))
+        ),
+    )
+    interface = F.sha2(F.concat_ws("/", F.lit(key), F.lit("interface"), F.lower(found)), 256)
+    long_address = F.concat_ws(":", F.lit("fd00"), *(F.substring(interface, 1 + 4 * i, 4) for i in range(7)))
     code = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)", 0)
     number = F.substr(found, F.char_length(code) + 1)
     phone = F.concat(code, refilled(number, permuted_digits(F.regexp_replace(number, r"\D", ""), key, "phone")))
@@ -89,18 +140,24 @@ def pseudonym(found: Column, key: str) -> Column:
     is_all = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(found.contains("@"), F.concat(F.lit("user"), name, F.lit("@example.com")))
-        .when(is_all(DATE), F.when((day >= 0) & (day < 146_097), moved_date).otherwise(found))
+        .when(is_all(ACCOUNT), F.when(account_remainder(plain) == 1, refilled(found, F.regexp_replace(moved_account(plain, key), r"\D", ""))).otherwise(found))
+        .when(is_all(SOCIAL), F.when(is_social, social).otherwise(found))
+        .when(is_all(DATE), F.when(in_cycle(day_of(found)), moved_day(day_of(found))).otherwise(found))
+        .when(is_all(WRITTEN_DATE), F.when(in_cycle(written_day), as_written(moved_day(written_day))).otherwise(found))
         .when(is_all(ADDRESS), F.when(F.array_max(parts) <= 255, moved_address).otherwise(found))
         .when(is_all(CARD), F.when(luhn_sum(digits) % 10 == 0, refilled(found, card(digits))).otherwise(found))
-        .otherwise(phone)
+        .when(is_all(LONG_ADDRESS), F.when(found.contains("::") | (F.size(F.split(found, ":")) == 8), long_address).otherwise(found))
+        .when(is_all(PHONE) | F.char_length(digits).between(8, 15), phone)
+        .otherwise(found)
     )
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts in which cards, phone numbers, network addresses, dates and e-mail addresses are pseudonyms.
+    """Texts in which cards, bank accounts, social security and phone numbers, network addresses, dates and e-mail addresses are pseudonyms.
 
     The same value has the same pseudonym in every document under one ``key``, and no two values of
-    a format share one. Returns ``id_col, text, n_replaced``; null texts stay null. All other text,
+    a format share one, but for dates with slashes, of which some may be read in two ways. Rows that repeat an id are treated one by
+    one; an empty table gives no rows. Returns ``id_col, text, n_replaced``; null texts stay null. All other text,
     white space included, is untouched.
     """
     text = F.col("_text")
@@ -113,5 +170,5 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
         ),
     )
     rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-    done = rows.withColumn("_r", F.when(text.rlike(r"\d{4}|\d\.\d|@"), joined).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n"))))
+    done = rows.withColumn("_r", F.when(text.rlike(r"\d{4}|\d\.\d|@|\+\d|[0-9A-Fa-f]:|[A-Z]{2}\d\d "), joined).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n"))))
     return done.select(id_col, F.col("_r.text").alias("text"), F.col("_r.n").cast("long").alias("n_replaced"))

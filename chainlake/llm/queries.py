@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced.
 
-    The key comes from ``spark.chainlake.pseudonym.key``; set one that is kept secret.
+    The key comes from ``spark.chainlake.pseudonym.key``; set one that is kept secret. Without it a random key is drawn, and
+    the pseudonyms can't be linked with those of another run.
     """
-    key = spark.conf.get("spark.chainlake.pseudonym.key", "unset")
+    key = spark.conf.get("spark.chainlake.pseudonym.key", None) or secrets.token_hex(32)
     return naming.pseudonymise(table(spark, tables_dir, "documents"), key)
 
 

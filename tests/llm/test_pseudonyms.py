@@ -43,6 +43,39 @@ def test_values_keep_their_format_and_links(spark):
     assert pseudonymise(documents(spark, texts), "other").first().text != out[0]
 
 
+def remainder(account):
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def test_formats_of_other_countries(spark):
+    """All personal data here are made up; each value comes with the shape of its pseudonym."""
+    shapes = {
+        "+49 30 1234567": r"\+49 \d\d \d{7}", "+33 1 23 45 67 89": r"\+33 \d \d\d \d\d \d\d \d\d", "14.03.1985": r"\d\d\.\d\d\.\d{4}", "03/14/1985": r"\d\d/\d\d/\d{4}",
+        "3782 822463 10005": r"\d{4} \d{6} \d{5}", "DE89 3704 0044 0532 0130 00": r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d", "GB82WEST12345698765432": r"GB\d\dWEST\d{14}",
+        "123-45-6789": r"\d{3}-\d\d-\d{4}", "2001:db8::8a2e:370:7334": r"fd00(:[0-9a-f]{4}){7}", "müller@example.de": r"user\d{16}@example\.com",
+    }
+    invalid = ["DE88 3704 0044 0532 0130 00", "31.02.1985", "666-45-6789", "12:34:56", "3782 822463 10006", "version 1.2.2003.4", "+1 2 3"]
+    texts = [f"see {x}, or ({x})" for x in [*shapes, *invalid]]
+    out = [r.text for r in pseudonymise(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert out[len(shapes) :] == texts[len(shapes) :]
+    new = {}
+    for (old, shape), text in zip(shapes.items(), out, strict=False):
+        new[old] = re.fullmatch(rf"see ({shape}), or \(\1\)", text)[1]
+        assert new[old] != old
+    assert luhn(new["3782 822463 10005"]) and remainder(new["DE89 3704 0044 0532 0130 00"]) == remainder(new["GB82WEST12345698765432"]) == 1
+    day, month, year = new["14.03.1985"].split(".")
+    assert new["03/14/1985"] == f"{month}/{day}/{year}"
+
+
+def test_social_security_numbers_map_one_to_one(spark):
+    """Every area number with one group and serial, made up."""
+    texts = [f"{a:03}-01-0001" for a in range(1, 900) if a != 666]
+    out = [r.text for r in pseudonymise(documents(spark, texts), "k").collect()]
+    assert len(set(out)) == len(texts)
+    assert all(0 < int(x[:3]) < 900 and x[:3] != "666" and x[4:6] != "00" and x[7:] != "0000" for x in out)
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD_TEXTS)
     assert [r.text for r in pseudonymise(docs, "k").orderBy("doc_id").collect()] == ODD_TEXTS
