@@ -26,8 +26,8 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier line), ``n_repeat_words`` (words inside three-word windows that occur twice or more),
-    ``classes`` (code points by class: all that none of the others takes, such as letters of other scripts and pictures; upper-case,
-    digits, white space, sentence marks, symbols, lower-case Latin letters) and ``common`` (occurrences of each listed word
+    ``classes`` (code points by class: lower-case Latin letters and the rest, upper-case,
+    digits, white space, sentence marks, symbols, and all beyond Latin script and general punctuation, such as other scripts and pictures) and ``common`` (occurrences of each listed word
     of the document's language, then of all other words).
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -39,7 +39,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     lines = F.filter(F.split(q["text"], "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     upper, digits = size(r"[^\p{Lu}]+"), size(r"[^0-9]+")
     marks, symbols = size(r"[^.,;:!?'()\-\"]+"), size(r"[^#*$%&|<>=@~^_{}\[\]\\/+]+")
-    latin = size(r"[^a-z\u00DF-\u00F6\u00F8-\u00FF\u0153]+")
+    foreign = size(r"[\x00-\u024F\u2000-\u206F\p{Lu}]+")
     counts = F.struct(
         F.size(q["words"]).cast("long").alias("n_words"),
         word_chars.cast("long").alias("word_chars"),
@@ -47,7 +47,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(q["words"], 3).cast("long").alias("n_repeat_words"),
         bind(
-            F.array(upper, digits, length - word_chars, marks, symbols, latin),
+            F.array(upper, digits, length - word_chars, marks, symbols, foreign),
             lambda x: F.concat(F.array(length - F.aggregate(x, F.lit(0), lambda a, b: a + b)), x),
         ).alias("classes"),
         common_counts(q["words"], q["lang"]).alias("common"),
