@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chainlake.llm.common import written
 
 #: Distinct chunks of text whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: A full stop or comma that ends a word is a token of its own, so the word alone needs remembering.
 WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
 
@@ -183,4 +183,5 @@ def pack_documents(
     id are packed one by one; an empty input gives no rows.
     """
     pieces = token_pieces(docs, tokenizer_file or default_tokenizer(), id_col, text_col, capacity, with_ids=with_ids)
-    return pack(pieces, capacity).withColumnRenamed("id", id_col)
+    # Written in between, so that a task has one Python worker at a time and not one for each step.
+    return pack(written(pieces, "pieces"), capacity).withColumnRenamed("id", id_col)
