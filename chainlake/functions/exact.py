@@ -60,6 +60,11 @@ class ExactSum:
         """Aggregates that add up the limbs; a group without any number gives 0."""
         return [F.coalesce(F.sum(c), F.lit(0)).cast(WIDE).alias(c) for c in self.columns]
 
+    def is_positive(self) -> Column:
+        """Whether the number is greater than zero."""
+        carried = F.transform(F.array(F.array(*(F.col(c).cast(WIDE) for c in self.columns))), _carry)
+        return F.exists(carried, lambda c: (c["carry"] > 0) | ((c["carry"] == 0) & c["text"].rlike("[1-9]")))
+
     def text(self) -> Column:
         """The number as text without leading zeros, with a minus sign if it is negative.
 
