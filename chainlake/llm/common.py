@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.session import ensure_checkpoint_dir
+from chainlake.session import ensure_checkpoint_dir, hadoop_fs
 
 #: Words are the runs between these characters: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -32,10 +33,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there."""
+    return df.sparkSession.read.parquet(_write(df, purpose))
+
+
+@contextmanager
+def written_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``written``, for the length of a ``with`` block: then the files are deleted."""
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = _write(df, purpose)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, folder = hadoop_fs(spark, path)
+        fs.delete(folder, True)
+
+
+def _write(df: DataFrame, purpose: str) -> str:
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{purpose}-{uuid.uuid4().hex[:12]}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 def with_running_total(df: DataFrame, group: list[str], order: list[str], weight: Column, name: str) -> DataFrame:

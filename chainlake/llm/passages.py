@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.common import written
+from chainlake.llm.common import written, written_for_now
 from chainlake.llm.shingles import WordHashes, windows, words_of
 from chainlake.llm.suffixes import FMIndex
 
@@ -47,8 +48,8 @@ def outlines(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(outline, "id long, content binary, n_words long, sha256 string, anchors binary")
 
 
-def shared_anchors(outlined: DataFrame, bucket_anchors: int = 1_000_000) -> DataFrame:
-    """Per ``content``: those of its anchors that another content has too, as ``shared``.
+def shared_anchors(outlined: DataFrame, busy: int, bucket_anchors: int = 1_000_000) -> DataFrame:
+    """Per ``content``: those of its anchors that another content has too, as ``shared``; and as ``busy`` those that more than ``busy`` have.
 
     Anchors are dealt into buckets of about ``bucket_anchors`` by value, and only 32 bits of each
     travel. Two values that agree in those bits make a stretch look shared that isn't, which the
@@ -73,29 +74,41 @@ def shared_anchors(outlined: DataFrame, bucket_anchors: int = 1_000_000) -> Data
         sizes = bucket["part"].str.len().to_numpy() // 4
         values = np.frombuffer(b"".join(bucket["part"]), np.uint32)
         _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
-        common, ends = holders[which] > 1, np.cumsum(sizes)
-        kept = [values[e - n : e][common[e - n : e]].tobytes() for e, n in zip(ends, sizes, strict=True)]
-        found = pd.DataFrame({"content": bucket["content"], "shared": kept})
+        ends = np.cumsum(sizes)
+        held = lambda least: [values[e - n : e][holders[which[e - n : e]] > least].tobytes() for e, n in zip(ends, sizes, strict=True)]
+        found = pd.DataFrame({"content": bucket["content"], "shared": held(1), "busy": held(busy)})
         return found[found["shared"].str.len() > 0]
 
     dealt = outlined.where(F.octet_length("anchors") > 0).select("content", "anchors").mapInPandas(deal, "bucket long, content binary, part binary")
-    found = dealt.groupBy("bucket").applyInPandas(compare, "content binary, shared binary")
-    return found.groupBy("content").agg(F.collect_list("shared").alias("shared"))
+    found = dealt.groupBy("bucket").applyInPandas(compare, "content binary, shared binary, busy binary")
+    return found.groupBy("content").agg(F.collect_list("shared").alias("shared"), F.collect_list("busy").alias("busy"))
 
 
 def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Stretches of each text whose windows share one anchor that other documents have too."""
+    """Stretches of each text whose windows share one anchor that other documents have too.
+
+    A stretch with a busy anchor is cut into its windows, each with its own hash for an anchor. So the many
+    different stretches around a passage that very many documents hold go to many shards.
+    """
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
             rows = []
-            for key, text, shared in zip(b["id"], b["text"], b["shared"], strict=True):
+            for key, text, shared, busy in zip(b["id"], b["text"], b["shared"], b["busy"], strict=True):
                 words = words_of(text)
-                own = anchors(hashes.of(words), width)
+                hashed = hashes.of(words)
+                own = anchors(hashed, width)
+                if busy := b"".join(busy):
+                    single = np.isin(own.view(np.uint64).astype(np.uint32), np.frombuffer(busy, np.uint32))
+                    for at in np.flatnonzero(single):
+                        window = b" ".join(words[at : at + width])
+                        digest = xxhash.xxh3_128_digest(window)
+                        rows.append((int.from_bytes(digest[:8], "little", signed=True), key, int(at), digest, window))
                 edges = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [len(own)]])
                 low = own[edges[:-1]].view(np.uint64).astype(np.uint32)
-                for i in np.flatnonzero(np.isin(low, np.frombuffer(b"".join(shared), np.uint32))):
+                wanted = np.setdiff1d(np.frombuffer(b"".join(shared), np.uint32), np.frombuffer(busy, np.uint32))
+                for i in np.flatnonzero(np.isin(low, wanted)):
                     at, end = int(edges[i]), int(edges[i + 1])
                     stretch = b" ".join(words[at : end + width - 1])
                     rows.append((int(own[at]), key, at, xxhash.xxh3_128_digest(stretch), stretch))
@@ -107,8 +120,9 @@ def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Itera
 def first_holders(width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """For each window of a shard's stretches, the smallest id of a document that holds it.
 
-    The shard's stretches are indexed as one text, with a mark after each, and every window is
-    looked up by backward search; the ids in its interval give the smallest.
+    The shard's stretches are indexed as one text, with a mark after each. Backward search from the end of every window
+    stops at the first word that makes it unique: then only its own document holds it. A window that recurs
+    as a whole belongs to the documents listed in its part of the index.
     """
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
@@ -116,17 +130,14 @@ def first_holders(width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         numbers: dict[bytes, int] = {}
         tokens = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for s in words for w in (*s, b"")), np.int64, int(sizes.sum()) + len(words))
-        index = FMIndex(tokens, width)
-        begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-        counts = sizes - width + 1
-        starts = np.repeat(begins - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-        low, _ = index.intervals(tokens, starts, width)
-        holder = np.repeat(shard["first"].to_numpy(), sizes + 1)[index.order]
-        cuts, which = np.unique(low, return_inverse=True)
-        ends = np.concatenate([np.flatnonzero(np.diff(index.ranks[index.order])) + 1, [len(tokens)]])
-        both = np.unique(np.concatenate([cuts, ends[:-1]]))
-        least = np.minimum.reduceat(holder, both)[np.searchsorted(both, cuts)][which]
-        return pd.DataFrame({"digest": shard["digest"], "firsts": np.split(least, np.cumsum(counts)[:-1])})
+        own, counts = shard["first"].to_numpy(), sizes - width + 1
+        index = FMIndex(tokens, np.repeat(own, sizes + 1), width)
+        begins, before = np.cumsum(sizes + 1) - sizes - 1, np.cumsum(counts) - counts
+        ends = np.repeat(begins - before, counts) + np.arange(counts.sum()) + width - 1
+        length, low, high = index.matches(tokens, ends, width)
+        firsts, recurs = np.repeat(own, counts), length == width
+        firsts[recurs] = index.least(low[recurs], high[recurs])
+        return pd.DataFrame({"digest": shard["digest"], "firsts": np.split(firsts, np.cumsum(counts)[:-1])})
 
     return search
 
@@ -156,31 +167,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Documents of the same words count once: all but the first lose everything. For the others, anchors show which
     stretches of text may recur at all. Those stretches are sent to shards by
     anchor, so that all places of a window meet in one shard, and a compressed index of the shard finds the
-    first document of each window. Only stretches travel, each distinct one once.
+    first document of each window. Only stretches travel, each distinct one once. ``shard_words`` bounds
+    the words of a shard; an anchor that a fiftieth as many documents share is spread over shards.
 
     Returns ``id_col, n_words, n_removed, kept_sha256``, one row per input row. Null text has no
     words; a text shorter than a window stays whole. Ids must be integers; rows that repeat an id
     are judged as one document's.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    outlined = written(outlines(texts, width), "outlines")
-    firsts = outlined.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
-    rows = written(outlined.drop("anchors").join(firsts, "content", "left"), "classes")
-    shared = shared_anchors(outlined).join(firsts, "content").select(F.col("first").alias("id"), "shared")
-    suspects = written(texts.join(shared, "id"), "suspects")
-
-    columns = "anchor long, id long, start long, digest binary, stretch binary"
-    found = written(suspects.mapInPandas(suspicious_stretches(width), columns), "stretches")
-    distinct = found.groupBy("digest").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"), F.first("stretch").alias("stretch"))
-    n_words = found.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
-    shards = max(1, n_words // (5 * shard_words), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    holders = distinct.withColumn("shard", shard).groupBy("shard").applyInPandas(first_holders(width), "digest binary, firsts array<long>")
-    places = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
-    repeats = found.select("digest", "id", "start").join(holders, "digest").select("id", places.alias("at")).where(F.size("at") > 0)
-    repeats = repeats.groupBy("id").agg(F.flatten(F.collect_list("at")).alias("repeats"))
-    cut = suspects.join(repeats, "id").mapInPandas(cut_passages(width), "id long, n_removed long, text string, sha256 string")
-    cut = cut.select("id", F.col("n_removed").alias("cut"), F.col("sha256").alias("left"))
+    with ExitStack() as in_use:
+        with written_for_now(outlines(texts, width), "outlines") as outlined:
+            firsts = outlined.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
+            rows = written(outlined.drop("anchors").join(firsts, "content", "left"), "classes")
+            shared = shared_anchors(outlined, busy=shard_words // 50).join(firsts, "content").select(F.col("first").alias("id"), "shared", "busy")
+            suspects = in_use.enter_context(written_for_now(texts.join(shared, "id"), "suspects"))
+
+        columns = "anchor long, id long, start long, digest binary, stretch binary"
+        found = in_use.enter_context(written_for_now(suspects.mapInPandas(suspicious_stretches(width), columns), "stretches"))
+        distinct = found.groupBy("digest").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"), F.first("stretch").alias("stretch"))
+        n_bytes = found.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
+        shards = max(1, n_bytes // (5 * shard_words), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
+        holders = distinct.withColumn("shard", shard).groupBy("shard").applyInPandas(first_holders(width), "digest binary, firsts array<long>")
+        places = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
+        repeats = found.select("digest", "id", "start").join(holders, "digest").select("id", places.alias("at")).where(F.size("at") > 0)
+        repeats = repeats.groupBy("id").agg(F.flatten(F.collect_list("at")).alias("repeats"))
+        cut = suspects.select("id", "text").join(repeats, "id").mapInPandas(cut_passages(width), "id long, n_removed long, text string, sha256 string")
+        cut = written(cut.select("id", F.col("n_removed").alias("cut"), F.col("sha256").alias("left")), "cut")
 
     copy = (F.col("id") > F.col("first")) & (F.col("n_words") >= width)
     nothing = hashlib.sha256(b"").hexdigest()

@@ -6,7 +6,7 @@ import numpy as np
 
 
 def suffix_order(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array of ``tokens`` sorted by the first ``depth`` tokens or more, and the suffixes' ranks.
+    """Suffix array of ``tokens`` sorted by the first ``depth`` tokens, and the suffixes' ranks.
 
     Ranks of prefixes of length k give those of length 2k, so few rounds suffice; suffixes that
     agree that far share a rank.
@@ -51,20 +51,35 @@ def _ones(packed: np.ndarray, before: np.ndarray, places: np.ndarray) -> np.ndar
 
 
 class FMIndex:
-    """Finds where word sequences of up to ``depth`` words occur in ``tokens``, by backward search.
+    """Finds which words recur in ``tokens``, by backward search for sequences of up to ``depth`` words.
 
+    It holds the wavelet matrix and, in the order of the sorted suffixes, one label for each token, but no suffix array.
     The last token must be a mark that no sequence looked up holds.
     """
 
-    def __init__(self, tokens: np.ndarray, depth: int) -> None:
-        self.order, self.ranks = suffix_order(tokens, depth)
-        self.wavelets = WaveletMatrix(tokens[self.order - 1])
+    def __init__(self, tokens: np.ndarray, labels: np.ndarray, depth: int) -> None:
+        order, _ = suffix_order(tokens, depth)
+        self.wavelets = WaveletMatrix(tokens[order - 1])
+        self.labels = labels[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(tokens))])
 
-    def intervals(self, tokens: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the sequence of ``length`` words at each start: the part of ``order`` that lists its occurrences."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order), np.int64)
-        for i in range(length - 1, -1, -1):
-            word = tokens[starts + i]
-            low, high = self.first[word] + self.wavelets.rank(word, low), self.first[word] + self.wavelets.rank(word, high)
-        return low, high
+    def matches(self, tokens: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Matching statistics: how many words up to and including each end occur in two places or more, ``most`` at most.
+
+        Also the part of ``labels`` that belongs to these places, as its start and end.
+        """
+        length, low, high = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64), np.full(len(ends), len(self.labels), np.int64)
+        going = np.arange(len(ends))
+        for n in range(most):
+            word = tokens[ends[going] - n]
+            start, end = (self.first[word] + self.wavelets.rank(word, edge[going]) for edge in (low, high))
+            again = end - start > 1
+            going = going[again]
+            length[going], low[going], high[going] = n + 1, start[again], end[again]
+        return length, low, high
+
+    def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Smallest label of each part; the parts must belong to sequences of one length, so that no two overlap."""
+        starts, at, which = np.unique(low, return_index=True, return_inverse=True)
+        edges = np.stack([starts, high[at]], axis=1).ravel()
+        return np.minimum.reduceat(np.append(self.labels, 0), edges)[::2][which] if len(low) else low

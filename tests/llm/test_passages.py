@@ -49,12 +49,26 @@ def test_empty_table(spark):
     assert remove_repeats(documents(spark, []).limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("shard_words", [100, 1_000_000])
+def test_passage_that_most_documents_hold(spark, shard_words):
+    """A made-up passage amid words of each document's own; the small shards make its anchors busy."""
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(40))
+    own = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(20))
+    texts = [f"{own()} {passage if i % 3 else passage[: 60 + i]} {own()}" for i in range(80)]
+    got = remove_repeats(documents(spark, texts), shard_words=shard_words).collect()
+    assert {tuple(r) for r in got} == expected(list(enumerate(texts)))
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     tokens = np.append(rng.integers(1, 4, 499), 4)
-    index = FMIndex(tokens, 6)
-    starts = np.arange(494)
-    low, high = index.intervals(tokens, starts, 6)
-    for s, a, b in zip(starts, low, high):
-        want = [i for i in range(495) if (tokens[i : i + 6] == tokens[s : s + 6]).all()]
-        assert sorted(index.order[a:b]) == want
+    index = FMIndex(tokens, np.arange(500), 6)
+    ends = np.arange(5, 499)
+    length, low, high = index.matches(tokens, ends, 6)
+    at = lambda e, n: [i for i in range(n - 1, 499) if (tokens[i - n + 1 : i + 1] == tokens[e - n + 1 : e + 1]).all()]
+    for e, n, a, b in zip(ends, length, low, high):
+        assert n == max(k for k in range(7) if k == 0 or len(at(e, k)) > 1)
+        assert sorted(index.labels[a:b] + n - 1) == at(e, n)
+    whole = length == 6
+    assert index.least(low[whole], high[whole]).tolist() == [at(e, 6)[0] - 5 for e in ends[whole]]
