@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.common import written
-from chainlake.llm.shingles import WordHashes, windows
+from chainlake.llm.shingles import hash_words, windows
 from chainlake.llm.suffixes import suffix_order
 
 #: Comments and raw-text elements, which are passed over; tags; text.
@@ -115,7 +115,7 @@ def page_windows(words: list[bytes], pages: np.ndarray, depth: int) -> tuple[np.
     inside = np.zeros(len(words), bool)
     inside[: len(words) - depth + 1] = pages[: len(words) - depth + 1] == pages[depth - 1 :]
     starts = np.sort(order[inside[order]])
-    return starts, windows(WordHashes().of(words), depth)[starts].view(np.int64), rank[starts]
+    return starts, windows(hash_words(words), depth)[starts].view(np.int64), rank[starts]
 
 
 def without_runs(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.common import map_groups, written
 from chainlake.llm.components import components
-from chainlake.llm.shingles import WordHashes, windows, words_of
+from chainlake.llm.shingles import hash_words, windows, words_of
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,11 @@ class Trees:
         return 1 + self.depth * self.paths
 
 
-def shingle_set(words: list[bytes], hashes: WordHashes, width: int) -> np.ndarray:
+def shingle_set(words: list[bytes], width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles; a shorter text is one shingle."""
     if 0 < len(words) < width:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words), seed=len(words))], np.uint64)
-    return np.unique(windows(hashes.of(words), width))
+    return np.unique(windows(hash_words(words), width))
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, trees: Trees) -> DataFrame:
@@ -59,7 +59,6 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, trees: Tre
         return low
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for b in batches:
             rows = []
             for text in b["text"]:
@@ -67,7 +66,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, trees: Tre
                 if not words:
                     rows.append((None, 0, None, None))
                     continue
-                shingles = shingle_set(words, hashes, width)
+                shingles = shingle_set(words, width)
                 low = minwise(shingles)
                 content = xxhash.xxh3_128_digest(b" ".join(words))
                 rows.append((content, len(shingles), low[:n_tokens].view(np.int64), (low >> np.uint64(40)).astype(np.uint8).tobytes()))
@@ -183,10 +182,9 @@ def likely_groups(trees: Trees) -> Callable[..., list[tuple]]:
 
 def confirmed_links(width: int, percent: int) -> Callable[..., list[tuple]]:
     """Compares all documents of a group on their full shingle sets; links each with the first one that it can reach."""
-    hashes = WordHashes()
 
     def links(ids: np.ndarray, texts: np.ndarray) -> list[tuple]:
-        sets = [shingle_set(words_of(_lower(t)), hashes, width) for t in texts]
+        sets = [shingle_set(words_of(_lower(t)), width) for t in texts]
         sizes = np.array([len(s) for s in sets])
         both = common_shingles(sets, sizes)
         first = connected(100 * both >= percent * (sizes[:, None] + sizes - both))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.common import written, written_for_now
-from chainlake.llm.shingles import WordHashes, windows, words_of
+from chainlake.llm.shingles import hash_words, windows, words_of
 from chainlake.llm.suffixes import FMIndex
 
 #: Words in the runs that stand for a window; the least of a window's runs is its anchor.
@@ -33,13 +33,12 @@ def outlines(docs: DataFrame, width: int) -> DataFrame:
     """Per row of ``id, text``: a digest of its words, their number, the SHA-256 of the words joined, and its anchors."""
 
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for b in batches:
             rows = []
             for text in b["text"]:
                 words = words_of(text)
                 whole = b" ".join(words)
-                found = np.unique(anchors(hashes.of(words), width)) if len(words) >= width else np.zeros(0, np.int64)
+                found = np.unique(anchors(hash_words(words), width)) if len(words) >= width else np.zeros(0, np.int64)
                 rows.append((xxhash.xxh3_128_digest(whole), len(words), hashlib.sha256(whole).hexdigest(), found.tobytes()))
             yield pd.DataFrame(rows, columns=["content", "n_words", "sha256", "anchors"]).assign(id=b["id"].to_numpy())[
                 ["id", "content", "n_words", "sha256", "anchors"]
@@ -92,12 +91,11 @@ def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Itera
     """
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for b in batches:
             rows = []
             for key, text, shared, busy in zip(b["id"], b["text"], b["shared"], b["busy"], strict=True):
                 words = words_of(text)
-                hashed = hashes.of(words)
+                hashed = hash_words(words)
                 own = anchors(hashed, width)
                 if busy := b"".join(busy):
                     single = np.isin(own.view(np.uint64).astype(np.uint32), np.frombuffer(busy, np.uint32))
