@@ -47,40 +47,57 @@ def outlines(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(outline, "id long, content binary, n_words long, sha256 string, anchors binary")
 
 
-def shared_anchors(outlined: DataFrame, busy: int, bucket_anchors: int = 1_000_000) -> DataFrame:
-    """Per ``content``: those of its anchors that another content has too, as ``shared``; and as ``busy`` those that more than ``busy`` have.
-
-    Anchors are dealt into buckets of about ``bucket_anchors`` by value, and only 32 bits of each
-    travel. Two values that agree in those bits make a stretch look shared that isn't, which the
-    index finds out later.
+def shared_anchors(docs: DataFrame, busy: int, part_anchors: int = 2_000_000) -> DataFrame:
+    """Per ``id``: those of its ``anchors`` that another row has too, as ``shared``; and as ``busy`` those that more than ``busy`` rows have.
+
+    Documents are dealt into groups, and each group asks once for each distinct anchor, with the number of its
+    documents that have it. Anchors meet in parts by value, where the groups' numbers are added up, and every group gets its
+    answer. So an anchor that very many documents have costs one entry a group. Groups and parts hold about
+    ``part_anchors`` each. Only 32 bits of an anchor travel: two that agree in those and in their part make a
+    stretch look shared that isn't, which the index finds out later.
     """
-    total = outlined.agg(F.sum(F.octet_length("anchors") / 8)).first()[0] or 0
-    buckets = max(int(total // bucket_anchors) + 1, int(outlined.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for content, packed in zip(b["content"], b["anchors"], strict=True):
-                own = np.frombuffer(packed, np.uint64)
-                bucket, order = own % np.uint64(buckets), np.argsort(own % np.uint64(buckets), kind="stable")
-                low, bucket = own[order].astype(np.uint32), bucket[order]
-                edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(own)]
-                rows += [(int(bucket[s]), content, low[s:e].tobytes()) for s, e in zip(edges, edges[1:]) if e > s]
-            yield pd.DataFrame(rows, columns=["bucket", "content", "part"])
-
-    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.drop_duplicates("content")
-        sizes = bucket["part"].str.len().to_numpy() // 4
-        values = np.frombuffer(b"".join(bucket["part"]), np.uint32)
-        _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
-        ends = np.cumsum(sizes)
-        held = lambda least: [values[e - n : e][holders[which[e - n : e]] > least].tobytes() for e, n in zip(ends, sizes, strict=True)]
-        found = pd.DataFrame({"content": bucket["content"], "shared": held(1), "busy": held(busy)})
-        return found[found["shared"].str.len() > 0]
-
-    dealt = outlined.where(F.octet_length("anchors") > 0).select("content", "anchors").mapInPandas(deal, "bucket long, content binary, part binary")
-    found = dealt.groupBy("bucket").applyInPandas(compare, "content binary, shared binary, busy binary")
-    return found.groupBy("content").agg(F.collect_list("shared").alias("shared"), F.collect_list("busy").alias("busy"))
+    total = docs.agg(F.sum(F.octet_length("anchors") / 8)).first()[0] or 0
+    parts = max(int(total // part_anchors) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    low, high = np.uint64(2**32 - 1), np.uint64(32)
+
+    def located(packed: pd.Series) -> np.ndarray:
+        own = np.frombuffer(b"".join(packed), np.uint64)
+        return (own >> high) % np.uint64(parts) << high | own & low
+
+    def ask(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("id")
+        asked, holders = np.unique(located(group["anchors"]), return_counts=True)
+        part = asked >> high
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
+        home, values, holders = group["home"].iloc[0], asked.astype(np.uint32), holders.astype(np.uint32)
+        rows = [(int(part[s]), home, values[s:e].tobytes(), holders[s:e].tobytes()) for s, e in zip(edges, edges[1:])]
+        return pd.DataFrame(rows, columns=["part", "home", "asked", "holders"])
+
+    def answer(part: pd.DataFrame) -> pd.DataFrame:
+        values, holders = (np.frombuffer(b"".join(part[c]), np.uint32) for c in ("asked", "holders"))
+        _, which = np.unique(values, return_inverse=True)
+        holders = np.bincount(which, holders)[which]
+        ends = np.cumsum(part["asked"].str.len().to_numpy() // 4)[:-1]
+        held = lambda least: [v[h > least].tobytes() for v, h in zip(np.split(values, ends), np.split(holders, ends), strict=True)]
+        return pd.DataFrame({"home": part["home"], "part": part["part"], "shared": held(1), "busy": held(busy)})
+
+    def hand_out(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("id")
+        own = located(group["anchors"])
+        ends = np.cumsum(group["anchors"].str.len().to_numpy() // 8)[:-1]
+
+        def those(kind: str) -> list[bytes]:
+            found = [np.frombuffer(v, np.uint32) | np.uint64(p) << high for p, v in zip(answers["part"], answers[kind], strict=True)]
+            hit = np.isin(own, np.concatenate([np.zeros(0, np.uint64), *found]))
+            return [v[h].tobytes() for v, h in zip(np.split(own.astype(np.uint32), ends), np.split(hit, ends), strict=True)]
+
+        out = pd.DataFrame({"id": group["id"], "shared": those("shared"), "busy": those("busy")})
+        return out[out["shared"].str.len() > 0]
+
+    dealt = docs.where(F.octet_length("anchors") > 0).select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("home"), "id", "anchors")
+    asked = dealt.groupBy("home").applyInPandas(ask, "part long, home long, asked binary, holders binary")
+    answers = asked.groupBy("part").applyInPandas(answer, "home long, part long, shared binary, busy binary")
+    return dealt.groupBy("home").cogroup(answers.groupBy("home")).applyInPandas(hand_out, "id long, shared binary, busy binary")
 
 
 def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -95,9 +112,8 @@ def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Itera
             rows = []
             for key, text, shared, busy in zip(b["id"], b["text"], b["shared"], b["busy"], strict=True):
                 words = words_of(text)
-                hashed = hash_words(words)
-                own = anchors(hashed, width)
-                if busy := b"".join(busy):
+                own = anchors(hash_words(words), width)
+                if busy:
                     single = np.isin(own.view(np.uint64).astype(np.uint32), np.frombuffer(busy, np.uint32))
                     for at in np.flatnonzero(single):
                         window = b" ".join(words[at : at + width])
@@ -105,7 +121,9 @@ def suspicious_stretches(width: int) -> Callable[[Iterator[pd.DataFrame]], Itera
                         rows.append((int.from_bytes(digest[:8], "little", signed=True), key, int(at), digest, window))
                 edges = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [len(own)]])
                 low = own[edges[:-1]].view(np.uint64).astype(np.uint32)
-                wanted = np.setdiff1d(np.frombuffer(b"".join(shared), np.uint32), np.frombuffer(busy, np.uint32))
+                wanted = np.frombuffer(shared, np.uint32)
+                if busy:
+                    wanted = np.setdiff1d(wanted, np.frombuffer(busy, np.uint32))
                 for i in np.flatnonzero(np.isin(low, wanted)):
                     at, end = int(edges[i]), int(edges[i + 1])
                     stretch = b" ".join(words[at : end + width - 1])
@@ -149,8 +167,9 @@ def cut_passages(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
             for text, repeats in zip(b["text"], b["repeats"], strict=True):
                 words = words_of(text)
                 step = np.zeros(len(words) + width, np.int64)
+                repeats = repeats[repeats <= len(words) - width]
                 np.add.at(step, repeats, 1)
-                np.add.at(step, np.asarray(repeats) + width, -1)
+                np.add.at(step, repeats + width, -1)
                 gone = np.cumsum(step)[: len(words)] > 0
                 left = b" ".join(w for w, g in zip(words, gone, strict=True) if not g)
                 rows.append((int(gone.sum()), left.decode(), hashlib.sha256(left).hexdigest()))
@@ -169,15 +188,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the words of a shard; an anchor that a fiftieth as many documents share is spread over shards.
 
     Returns ``id_col, n_words, n_removed, kept_sha256``, one row per input row. Null text has no
-    words; a text shorter than a window stays whole. Ids must be integers; rows that repeat an id
-    are judged as one document's.
+    words; a text shorter than a window stays whole. Ids must be integers. A row that is there twice comes out
+    twice; an id should not have two different texts, as the repeats of only one of them are looked for.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     with ExitStack() as in_use:
         with written_for_now(outlines(texts, width), "outlines") as outlined:
             firsts = outlined.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
             rows = written(outlined.drop("anchors").join(firsts, "content", "left"), "classes")
-            shared = shared_anchors(outlined, busy=shard_words // 50).join(firsts, "content").select(F.col("first").alias("id"), "shared", "busy")
+            once = outlined.select("content", "id", "anchors").join(firsts.withColumnRenamed("first", "id"), ["content", "id"])
+            shared = shared_anchors(once, busy=shard_words // 50)
             suspects = in_use.enter_context(written_for_now(texts.join(shared, "id"), "suspects"))
 
         columns = "anchor long, id long, start long, digest binary, stretch binary"
@@ -195,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     copy = (F.col("id") > F.col("first")) & (F.col("n_words") >= width)
     nothing = hashlib.sha256(b"").hexdigest()
-    return rows.join(cut, "id", "left").select(
+    return rows.join(cut.dropDuplicates(["id"]), "id", "left").select(
         F.col("id").alias(id_col),
         "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("cut", F.lit(0))).cast("long").alias("n_removed"),

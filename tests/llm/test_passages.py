@@ -60,6 +60,16 @@ def test_passage_that_most_documents_hold(spark, shard_words):
     assert {tuple(r) for r in got} == expected(list(enumerate(texts)))
 
 
+def test_repeated_rows_come_out_as_often(spark):
+    """A made-up document that is there twice, and one id with two texts, which must not fail."""
+    texts = [" ".join(f"w{i}" for i in range(30)), " ".join(f"w{i}" for i in range(5, 50))]
+    docs = documents(spark, texts)
+    got = sorted(map(tuple, remove_repeats(docs.union(docs)).collect()))
+    assert got == sorted([*expected(list(enumerate(texts)))] * 2)
+    clashing = docs.union(docs.selectExpr("doc_id", "concat(text, ' x y z') as text", "lang", "source", "n_chars"))
+    assert remove_repeats(clashing).count() == 4
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     tokens = np.append(rng.integers(1, 4, 499), 4)
