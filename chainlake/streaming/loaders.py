@@ -9,6 +9,8 @@ batches, and then stops.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,16 +64,15 @@ def stream_staged_entity(spark: SparkSession, stage_dir: str, entity: str, sink_
 # ---------------------------------------------------------------- daily activity, maintained per batch
 
 def _batch_state(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's partial aggregates, partitioned by day.
+    """Write one micro-batch's partial aggregates under ``transfer_dt=<day>/batch=<id>``.
 
-    A replayed batch overwrites its own ``batch=<id>`` folder, so restarts
+    A replayed batch has the same rows and overwrites its own folders, so restarts
     never count a batch twice.
     """
     day = F.to_date("block_timestamp")
     partial = batch.groupBy("token_address", day.alias("transfer_dt")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value_double").alias("s"), F.count("value_double").alias("nv")
     )
-    partial.write.mode("overwrite").partitionBy("transfer_dt").parquet(f"{state_dir}/counts/batch={batch_id}")
     parties = batch.select(
         "token_address",
         day.alias("transfer_dt"),
@@ -80,8 +81,14 @@ def _batch_state(batch: DataFrame, state_dir: str, batch_id: int) -> None:
             F.named_struct(F.lit("role"), F.lit("r"), F.lit("address"), F.col("to_address")),
         )).alias("p"),
     ).select("token_address", "transfer_dt", F.col("p.role").alias("role"), F.col("p.address").alias("address"))
-    parties = parties.where(F.col("address").isNotNull()).distinct()
-    parties.write.mode("overwrite").partitionBy("transfer_dt").parquet(f"{state_dir}/parties/batch={batch_id}")
+    for name, rows in (("counts", partial), ("parties", parties.distinct())):
+        (
+            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("transfer_dt", "batch")
+            .parquet(f"{state_dir}/{name}")
+        )
 
 
 # Read with these schemas, as days without a date or files without a row leave nothing to infer types from.
@@ -92,13 +99,14 @@ ACTIVITY_SCHEMA = (
 )
 
 
-def activity_from_state(spark: SparkSession, state_dir: str, days: DataFrame | None = None) -> DataFrame:
-    """The daily activity chart from committed micro-batch partials (only ``days`` when given)."""
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts")
-    parties = spark.read.schema(PARTIES_SCHEMA).parquet(f"{state_dir}/parties")
-    if days is not None:
-        counts = counts.join(days, counts["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
-        parties = parties.join(days, parties["transfer_dt"].eqNullSafe(days["_day"]), "left_semi")
+def activity_from_state(spark: SparkSession, state_dir: str, days: list[dt.date | None]) -> DataFrame:
+    """The activity chart of some days from the batches' partial aggregates; only the folders of these days are listed and read."""
+
+    def state(name: str, schema: str) -> DataFrame:
+        folders = [f"{state_dir}/{name}/transfer_dt={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days]
+        return spark.read.schema(schema).option("basePath", f"{state_dir}/{name}").parquet(*folders)
+
+    counts, parties = state("counts", COUNTS_SCHEMA), state("parties", PARTIES_SCHEMA)
     counts = counts.groupBy("token_address", "transfer_dt").agg(
         F.sum("n").alias("n_transfers"), F.sum("s").alias("_s"), F.sum("nv").alias("_nv")
     )
@@ -150,13 +158,17 @@ def stream_token_activity(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        _batch_state(batch, state_dir, batch_id)
-        days = session.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts").where(F.col("batch") == batch_id)
-        days = days.select(F.col("transfer_dt").alias("_day")).distinct()
-        fresh = activity_from_state(session, state_dir, days)
+        batch.persist()
+        try:
+            _batch_state(batch, state_dir, batch_id)
+            days = [r[0] for r in batch.select(F.to_date("block_timestamp")).distinct().collect()]  # calendar days, so few
+        finally:
+            batch.unpersist()
+        if not days:
+            return
         (
-            fresh.write.mode("overwrite")
+            activity_from_state(batch.sparkSession, state_dir, days)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("transfer_dt")
             .parquet(result_path)
