@@ -197,8 +197,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             firsts = outlined.where("id is not null").groupBy("content").agg(F.min("id").alias("first"))
             rows = written(outlined.drop("anchors").join(firsts, "content", "left"), "classes")
             once = outlined.select("content", "id", "anchors").join(firsts.withColumnRenamed("first", "id"), ["content", "id"])
-            shared = shared_anchors(once, busy=shard_words // 50)
-            suspects = in_use.enter_context(written_for_now(texts.join(shared, "id"), "suspects"))
+            with written_for_now(once, "anchored") as once:
+                shared = shared_anchors(once, busy=shard_words // 50)
+                suspects = in_use.enter_context(written_for_now(texts.join(shared, "id"), "suspects"))
 
         columns = "anchor long, id long, start long, digest binary, stretch binary"
         found = in_use.enter_context(written_for_now(suspects.mapInPandas(suspicious_stretches(width), columns), "stretches"))
