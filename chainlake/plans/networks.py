@@ -127,44 +127,41 @@ def _count_pairs(side: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
         def counted() -> pd.DataFrame:
             pairs = np.triu(counts, 1) if at[0] == at[1] else counts
             a, b = np.nonzero(pairs)
-            return pd.DataFrame({"a": a + at[0] * side + 1, "b": b + at[1] * side + 1, "shared": pairs[a, b]})
+            return pd.DataFrame({"a": a + at[0] * side + 1, "b": b + at[1] * side + 1, "shared_holders": pairs[a, b]})
 
         for batch in batches:
-            done = []
             for first, second, ours, theirs in batch.itertuples(index=False, name=None):
                 if (first, second) != at:
                     if at:
-                        done.append(counted())
+                        yield counted()
                         counts[:] = 0
                     at = (first, second)
-                counts[np.ix_(ours, theirs)] += 1
-            if done:
-                yield pd.concat(done)
+                counts[ours[:, None], theirs] += 1
         if at:
             yield counted()
 
     return run
 
 
-def token_overlap(transfers: DataFrame, contracts: DataFrame, side: int = 256) -> DataFrame:
+def token_overlap(transfers: DataFrame, contracts: DataFrame, side: int = 1024) -> DataFrame:
     """Pairs of tokens with holders in common: ``token_a, token_b, holders_a, holders_b, shared_holders, similarity``.
 
     Similarity is the part of the holders of either token that hold both.
 
-    Tokens are numbered from the most widely held on and taken in blocks of ``side``. An account is listed once for each
-    two blocks of which it holds tokens, not for each two tokens, and every task adds up its accounts before pairs
-    are shuffled. So an exchange that holds thousands of tokens, and pairs that millions hold, stay cheap.
+    Tokens are numbered from the most widely held on and taken in blocks of ``side``, 32,768 at most. An account is listed once for each
+    two blocks of which it holds tokens, not for each two tokens, and one task counts all accounts of two blocks, so that
+    every pair leaves it once. So an exchange that holds thousands of tokens, and pairs that millions hold, stay cheap.
     """
     holdings = materialize_in_checkpoint_dir(token_holdings(transfers, contracts), "holdings")
     tokens = holdings.groupBy("token_address").agg(F.count("*").alias("holders"))
     tokens = number_within_groups(tokens, [], [F.desc("holders"), F.asc("token_address")], "number")
     place = F.col("number") - 1
-    held = holdings.join(tokens, "token_address").select("address", F.floor(place / side).alias("block"), (place % side).alias("place"))
+    held = holdings.join(tokens, "token_address").select("address", F.floor(place / side).alias("block"), (place % side).cast("short").alias("place"))
     held = held.groupBy("address", "block").agg(F.collect_list("place").alias("places"))
     other = held.select("address", F.col("block").alias("other_block"), F.col("places").alias("other_places"))
     both = held.join(other, "address").where("block < other_block or (block = other_block and size(places) > 1)")
-    both = both.select("block", "other_block", "places", "other_places").sortWithinPartitions("block", "other_block")
-    pairs = both.mapInPandas(_count_pairs(side), "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared_holders"))
+    both = both.select("block", "other_block", "places", "other_places").repartition("block", "other_block").sortWithinPartitions("block", "other_block")
+    pairs = both.mapInPandas(_count_pairs(side), "a long, b long, shared_holders long")
     for end in ("a", "b"):
         named = tokens.select(F.col("number").cast("long").alias(end), F.struct(F.col("token_address").alias("token"), "holders").alias(f"of_{end}"))
         pairs = pairs.join(named, end)

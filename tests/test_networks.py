@@ -95,6 +95,14 @@ def test_overlap_of_made_up_transfers(spark):
         same(token_overlap(frame(spark, made), flags, side), expected_overlap(made, [{"address": a, "is_erc721": f} for a, f in contracts]))
 
 
+def test_one_task_counts_a_pair(spark):
+    """Nothing is added up after the pairs are counted, so accounts with many tokens don't fill the memory of every task with pairs."""
+    made = moves([(f"k{n}", "mint", f"a{n % 2}", "1", 0, n) for n in range(5)])
+    pairs = token_overlap(frame(spark, made), spark.createDataFrame([], "address string, is_erc721 boolean"))
+    above = pairs._jdf.queryExecution().optimizedPlan().toString().split("MapInPandas")
+    assert len(above) == 2 and "Aggregate" not in above[0]
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, [])
     assert trace_token_flows(nothing).collect() == []
