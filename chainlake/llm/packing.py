@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from chainlake.llm.common import written
 
 #: Distinct chunks of text whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 #: A full stop or comma that ends a word is a token of its own, so the word alone needs remembering.
 WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
 
@@ -25,7 +26,7 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
     Blanks and line feeds always end a token of such a vocabulary, so the pieces between them are
-    encoded once and remembered, for all tasks that a Python worker runs.
+    encoded once and remembered, for all tasks that a Python worker runs. Only ids are asked for, as places in the text cost time.
     """
     from tokenizers import Tokenizer
 
@@ -35,13 +36,13 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
 
     def encode(text: str) -> bytes:
         chunks = WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in known]
+        new = list(set(chunks).difference(known))
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(set(chunks))
-            for chunk, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[chunk] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+            for chunk, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                known[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
         return b"".join(map(known.__getitem__, chunks))
 
     return encode
