@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from chainlake.llm.common import written
 
 #: Distinct chunks of text whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
-#: A full stop or comma that ends a word is a token of its own, so the word alone needs remembering.
-WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+#: Letters that make one word of such a vocabulary, then signs that make another. A bar could begin or end a special token.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{}~]*)")
+#: Ends the last token of every word in the vocabulary.
+WORD_MARK = "</w>"
 
 
 @functools.cache
@@ -26,23 +29,53 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
     Blanks and line feeds always end a token of such a vocabulary, so the pieces between them are
-    encoded once and remembered, for all tasks that a Python worker runs. Only ids are asked for, as places in the text cost time.
+    encoded once and remembered, for all tasks that a Python worker runs. New words of a text are encoded
+    together, without the signs after them and, if the vocabulary ignores case, in lower case.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    fold = str.lower if tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids else str
+    vocabulary = tokenizer.get_vocab()
+    is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_last[[i for token, i in vocabulary.items() if token.endswith(WORD_MARK)]] = True
     known: dict[str, bytes] = {"": b""}
 
+    def encode_each(chunks: list[str]) -> None:
+        for chunk, e in zip(chunks, tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
+            known[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
+
+    def encode_words(words: list[str]) -> None:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(is_last[ids]) + 1)
+        if len(ends) != len(words):  # a vocabulary that doesn't mark the ends of words
+            return encode_each(words)
+        joined, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            known[word] = joined[start:end]
+            start = end
+
+    def learn(chunks: set[str]) -> None:
+        parts = {chunk: (fold(m[1]), m[2]) for chunk in chunks if (m := WORD.fullmatch(chunk))}
+        words = {word for word, _ in parts.values()}.difference(known)
+        if words:
+            encode_words(list(words))
+        others = chunks.difference(parts).union(signs for _, signs in parts.values()).difference(known)
+        if others:
+            encode_each(list(others))
+        for chunk, (word, signs) in parts.items():
+            known[chunk] = known[word] + known[signs]
+
     def encode(text: str) -> bytes:
-        chunks = WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
-        new = list(set(chunks).difference(known))
+        chunks = text.replace("\n", " ").split(" ")
+        new = set(chunks).difference(known)
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
-                new = list(set(chunks))
-            for chunk, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
+                known[""] = b""
+                new = set(chunks)
+            learn(new)
         return b"".join(map(known.__getitem__, chunks))
 
     return encode

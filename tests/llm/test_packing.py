@@ -1,16 +1,17 @@
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
 from collections import defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chainlake.llm.packing import best_fit, pack, pack_documents
+from chainlake.llm.packing import best_fit, chunk_encoder, pack, pack_documents
 from tests.llm.helpers import ODD_TEXTS, documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -81,5 +82,50 @@ def test_sequences_can_be_decoded(spark):
         assert "".join(map(whole.id_to_token, ids)).replace("</w>", " ").split() == (text or "").replace(",", " ,").split()
 
 
+WORDS = [
+    "don't", "Rock'", "'S", "it's,", "É", "Ünder$$$", "İ.", "क़.", "e\u0301.", "a|.", "<|endoftext|>", "x<|startoftext|>!", "A", "ÿ~", "x\u00a0y",
+    "</w>", "12.", "\u212b,", "__", "",
+]
+
+
+@functools.cache
+def vocabulary():
+    return Tokenizer.from_file(VOCABULARY)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.one_of(st.sampled_from(WORDS), st.text(max_size=6)), max_size=12), st.sampled_from([" ", "\n", "  "]))
+def test_remembered_words_give_the_ids_of_whole_texts(words, blank):
+    """Made-up words with signs, capitals and accents that a vocabulary may treat apart."""
+    text = blank.join(words)
+    ids = vocabulary().encode(text, add_special_tokens=False).ids
+    assert chunk_encoder(VOCABULARY)(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    """Capitals and signs around a known word, made up here, cost no further call of the vocabulary's rules for that word."""
+    asked = []
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    class Loader:
+        from_file = staticmethod(lambda path: Counting(Tokenizer.from_file(path)))
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Loader)
+    encode = chunk_encoder.__wrapped__(VOCABULARY)
+    encode("unbelievable words $$$")
+    asked.clear()
+    assert encode("Unbelievable$$$ WORDS$$$") and asked == []
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []).limit(0)).collect() == []
