@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.common import written
-from chainlake.llm.shingles import hash_words, windows
+from chainlake.llm.shingles import windows
 from chainlake.llm.suffixes import suffix_order
 
 #: Comments and raw-text elements, which are passed over; tags; text.
@@ -104,37 +105,62 @@ def _ended(stack: list[tuple[str, int, bool]], start: str) -> int | None:
     return at if ends else None
 
 
-def page_windows(words: list[bytes], pages: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of every run of ``depth`` words that stays within a page, its 64-bit hash, and the first place of an equal run.
+def page_runs(words: np.ndarray, pages: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every run of ``depth`` words that stays within a page, and its 64-bit hash. Words are given as 32-bit hashes."""
+    hashes = windows(words.astype(np.uint32).astype(np.uint64), depth).view(np.int64)
+    starts = np.flatnonzero(pages[: len(hashes)] == pages[depth - 1 :])
+    return starts, hashes[starts]
 
-    A suffix array over the pages, laid end to end, brings equal runs together.
+
+def count_holders(words: np.ndarray, pages: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each different run of ``depth`` words, and how many pages hold it.
+
+    A suffix array over the pages, laid end to end, brings equal runs together, those of one page side by side.
     """
-    if len(words) < depth:
-        return np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, int)
-    order, rank = suffix_order(pd.factorize(np.array(words, object))[0], depth)
+    starts, hashes = page_runs(words, pages, depth)
+    if not len(starts):
+        return hashes, starts
+    order, rank = suffix_order(words, depth)
+    hash_at = np.zeros(len(words), np.int64)
+    hash_at[starts] = hashes
     inside = np.zeros(len(words), bool)
-    inside[: len(words) - depth + 1] = pages[: len(words) - depth + 1] == pages[depth - 1 :]
-    starts = np.sort(order[inside[order]])
-    return starts, windows(hash_words(words), depth)[starts].view(np.int64), rank[starts]
+    inside[starts] = True
+    order = order[inside[order]]
+    new_run = np.append(True, np.diff(rank[order]) != 0)
+    new_page = new_run | np.append(True, np.diff(pages[order]) != 0)
+    first = np.flatnonzero(new_run)
+    return hash_at[order[first]], np.add.reduceat(new_page.astype(np.int64), first)
 
 
-def without_runs(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """True for each word that none of the runs of ``depth`` words from ``starts`` on covers."""
-    change = np.zeros(len(words) + 1, int)
+def without_runs(count: int, starts: np.ndarray, depth: int) -> np.ndarray:
+    """True for each of ``count`` words that none of the runs of ``depth`` words from ``starts`` on covers."""
+    change = np.zeros(count + 1, int)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + depth, -1)
     return np.cumsum(change[:-1]) == 0
 
 
 def main_texts(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_tokens: int = 8, min_pages: int = 3, bucket_pages: int = 2000
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    min_tokens: int = 8,
+    min_pages: int = 3,
+    bucket_pages: int = 2000,
+    article_share: float = 0.8,
+    min_articles: int = 5,
 ) -> DataFrame:
     """Main text of every page: its blocks in order, joined by an empty line.
 
-    Pages with an article give its blocks whole. For pages without one, runs of ``min_tokens`` words or
-    more that ``min_pages`` pages of their host share are boilerplate: they are removed and the unique runs stay. The pages of a host are dealt into buckets of about
-    ``bucket_pages``; a suffix array over each finds its repeated runs, and the pages that hold a run are counted over all buckets, so
-    what is removed doesn't depend on their number.
+    Runs of ``min_tokens`` words or more that the pages of a host share are boilerplate: they are removed and the unique runs stay.
+    On pages without an article, ``min_pages`` pages with a run are enough. Articles may quote each other, so from them only text of the host's
+    template goes: what ``article_share`` of its different articles hold, and ``min_articles`` at least. An article that would lose more than half of its
+    words is a version of others and stays whole.
+
+    The pages of a host are dealt into buckets of about ``bucket_pages``; a suffix array over each finds its repeated runs, and the pages that hold a
+    run are counted over all buckets, so what is removed doesn't depend on their number. Copies of an article count once in a bucket, and template text must
+    be in every bucket, with half of ``article_share`` at least.
 
     Pages that repeat an id are taken one by one, and an empty table gives no rows.
     Null html counts as empty and gives an empty text. Returns ``id_col, url, text, n_chars``.
@@ -144,47 +170,71 @@ def main_texts(
         for b in batches:
             blocks = [page_blocks(h) for h in b["html"]]
             is_open = [bool(x) and x[0][0] == OPEN for x in blocks]
-            yield pd.DataFrame({"row": b["row"], "id": b["id"], "url": b["url"], "blocks": [[t for _, t in x] for x in blocks], "is_open": is_open})
+            yield b[["row", "id", "url", "host"]].assign(blocks=[[t for _, t in x] for x in blocks], is_open=is_open)
 
-    def laid_out(group: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, list[np.ndarray]]:
-        blocks = group.sort_values("row").explode("blocks")
-        words = [np.array(t.split(" "), object) for t in blocks["blocks"]]
-        return blocks, np.repeat(blocks["row"].to_numpy(), [len(w) for w in words]), words
+    def laid_out(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(group["words"].to_list()), np.repeat(np.arange(len(group)), group["words"].map(len))
 
     def count_runs(group: pd.DataFrame) -> pd.DataFrame:
-        _, page, words = laid_out(group)
-        starts, hashes, rank = page_windows([w.encode() for w in np.concatenate(words)], page, min_tokens)
-        once = pd.DataFrame({"rank": rank, "page": page[starts], "run": hashes}).drop_duplicates(["rank", "page"])
-        counted = once.groupby("run", as_index=False).size()
-        return pd.DataFrame({"host": group["host"].iloc[0], "bucket": group["bucket"].iloc[0], "run": counted["run"], "pages": counted["size"]})
+        host, is_open, bucket, buckets = group[["host", "is_open", "bucket", "buckets"]].iloc[0]
+        if not is_open:
+            group = group[~group["words"].map(np.ndarray.tobytes).duplicated()]
+        runs, holders = count_holders(*laid_out(group), min_tokens)
+        enough = holders >= (0 if is_open else article_share / 2 * len(group))
+        return pd.DataFrame({"run": runs[enough], "pages": holders[enough]}).assign(
+            host=host, is_open=is_open, bucket=bucket, buckets=buckets, of=len(group)
+        )
 
     def unique_runs(group: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         if group.empty:
             return pd.DataFrame()
-        blocks, page, words = laid_out(group)
-        flat = np.concatenate(words)
-        starts, hashes, _ = page_windows([w.encode() for w in flat], page, min_tokens)
-        left = without_runs(flat, starts[np.isin(hashes, common["run"].to_numpy())], min_tokens)
-        ends = np.cumsum([len(w) for w in words])
-        texts = [" ".join(w[left[e - len(w) : e]]) for w, e in zip(words, ends, strict=True)]
-        kept = pd.Series(texts, index=blocks["row"]).groupby(level=0).agg(lambda x: [t for t in x if t])
-        return group[["row", "id", "url"]].assign(blocks=group["row"].map(kept))[["id", "url", "blocks"]]
+        words, page = laid_out(group)
+        starts, hashes = page_runs(words, page, min_tokens)
+        left = without_runs(len(words), starts[np.isin(hashes, common["run"].to_numpy())], min_tokens)
+        if not group["is_open"].iloc[0]:
+            left |= (np.bincount(page, left) < np.bincount(page) / 2)[page]
+        kept, end = [], 0
+        for blocks in group["blocks"]:
+            texts = []
+            for block in blocks:
+                parts = block.split(" ")
+                start, end = end, end + len(parts)
+                texts.append(" ".join(itertools.compress(parts, left[start:end])))
+            kept.append([t for t in texts if t])
+        return group[["id", "url"]].assign(blocks=kept)
 
     kind = pages.schema[id_col].dataType.simpleString()
+    host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        F.col(url_col).alias("url"),
+        host.alias("host"),
+        F.coalesce(html_col, F.lit("")).alias("html"),
+    )
+    parsed = written(rows.mapInPandas(parse, f"row long, id {kind}, url string, host string, blocks array<string>, is_open boolean"), "blocks")
+    # Small tables are written, so that Spark knows their size and doesn't shuffle the texts to join them.
+    site = ["host", "is_open"]
+    buckets = written(parsed.groupBy(*site).agg(F.ceil(F.count("*") / bucket_pages).alias("buckets")), "buckets")
+    words = F.transform(F.split(F.array_join("blocks", " "), " "), lambda word: F.hash(word))
+    dealt = parsed.where(F.size("blocks") > 0).join(buckets, site).withColumn("bucket", F.pmod(F.xxhash64("row"), F.col("buckets"))).withColumn("words", words)
+    place = [*site, "bucket"]
+    counts = "host string, is_open boolean, bucket long, buckets long, run long, pages long, of long"
+    runs = written(dealt.select(*place, "buckets", "words").groupBy(*place).applyInPandas(count_runs, counts), "runs")
+    held = runs.groupBy(*site, "run").agg(F.sum("pages").alias("pages"), F.sum("of").alias("of"), (F.count("*") == F.max("buckets")).alias("everywhere"))
+    of_template = F.col("everywhere") & (F.col("pages") >= min_articles) & (F.col("pages") >= article_share * F.col("of"))
+    shared = held.where(F.when(F.col("is_open"), F.col("pages") >= min_pages).otherwise(of_template))
+    common = written(runs.join(shared.select(*site, "run"), [*site, "run"], "left_semi").select(*place, "run"), "common-runs")
+    sites = common.select(*site).distinct()
+    cleaned = (
+        dealt.join(sites, site, "left_semi")
+        .groupBy(*place)
+        .cogroup(common.groupBy(*place))
+        .applyInPandas(unique_runs, f"id {kind}, url string, blocks array<string>")
     )
-    parsed = written(rows.mapInPandas(parse, f"row long, id {kind}, url string, blocks array<string>, is_open boolean"), "blocks")
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    loose = parsed.where("is_open").select("row", "id", "url", "blocks", host.alias("host"))
-    buckets = loose.groupBy("host").agg(F.ceil(F.count("*") / bucket_pages).alias("buckets"))
-    dealt = loose.join(buckets, "host").withColumn("bucket", F.pmod(F.xxhash64("row"), F.col("buckets"))).drop("buckets")
-    runs = written(dealt.groupBy("host", "bucket").applyInPandas(count_runs, "host string, bucket long, run long, pages long"), "runs")
-    shared = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
-    common = runs.join(shared.select("host", "run"), ["host", "run"], "left_semi").select("host", "bucket", "run")
-    place = ("host", "bucket")
-    cleaned = dealt.groupBy(*place).cogroup(common.groupBy(*place)).applyInPandas(unique_runs, f"id {kind}, url string, blocks array<string>")
     text = F.array_join("blocks", "\n\n")
-    return parsed.where("not is_open").select("id", "url", "blocks").union(cleaned).select(
+    # Empty pages are in no bucket, so they join the pages of sites without boilerplate.
+    untouched = parsed.where(F.size("blocks") == 0).union(parsed.where(F.size("blocks") > 0).join(sites, site, "left_anti").select(parsed.columns))
+    return untouched.select("id", "url", "blocks").union(cleaned).select(
         F.col("id").alias(id_col), "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars")
     )
