@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.common import written
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Distinct chunks of text whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
 #: Letters that make one word of such a vocabulary, then signs that make another. A bar could begin or end a special token.
@@ -24,15 +28,30 @@ WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{}~]*)")
 WORD_MARK = "</w>"
 
 
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the vocabulary's normaliser and splitter make of each letter of a ``WORD``; None if they do more to a word than that."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    letters = [c for c in map(chr, range(256)) if WORD.fullmatch(c)]
+    forms = {c: "".join(prepared(c)) for c in letters}
+    if prepared("".join(letters)) != ["".join(forms.values())]:
+        return None
+    return {ord(c): form for c, form in forms.items() if form != c}
+
+
 @functools.cache
 def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
     Blanks and line feeds always end a token of such a vocabulary, so the pieces between them are
     encoded once and remembered, for all tasks that a Python worker runs. New words of a text are encoded
-    together, without the signs after them and, if the vocabulary ignores case, in lower case.
+    together, without the signs after them and, if the vocabulary ignores case, in lower case. Where its normaliser and splitter
+    only change single letters of a word, these are changed here, as running both costs more than finding the ids.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -41,13 +60,17 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     is_last = np.zeros(max(vocabulary.values()) + 1, bool)
     is_last[[i for token, i in vocabulary.items() if token.endswith(WORD_MARK)]] = True
     known: dict[str, bytes] = {"": b""}
+    forms, of_words = letter_forms(tokenizer), tokenizer
+    if forms is not None:
+        of_words = Tokenizer.from_file(tokenizer_file)
+        of_words.normalizer, of_words.pre_tokenizer = None, pre_tokenizers.CharDelimiterSplit(" ")
 
     def encode_each(chunks: list[str]) -> None:
         for chunk, e in zip(chunks, tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
             known[chunk] = struct.pack(f"<{len(e)}I", *e.ids)
 
     def encode_words(words: list[str]) -> None:
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(of_words.encode_batch_fast([" ".join(words).translate(forms or {})], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (np.flatnonzero(is_last[ids]) + 1)
         if len(ends) != len(words):  # a vocabulary that doesn't mark the ends of words
             return encode_each(words)

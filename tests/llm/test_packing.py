@@ -9,9 +9,9 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from chainlake.llm.packing import best_fit, chunk_encoder, pack, pack_documents
+from chainlake.llm.packing import best_fit, chunk_encoder, letter_forms, pack, pack_documents
 from tests.llm.helpers import ODD_TEXTS, documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -127,5 +127,42 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     assert encode("Unbelievable$$$ WORDS$$$") and asked == []
 
 
+def test_plain_words_skip_the_normaliser(monkeypatch):
+    """Words of letters alone, made up here, get the ids of whole texts from a vocabulary that needn't prepare them."""
+    prepared = []
+
+    class Watching:
+        def __init__(self, inner):
+            self.__dict__["inner"] = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.inner, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            if self.inner.normalizer is not None:
+                prepared.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    class Loader:
+        from_file = staticmethod(lambda path: Watching(Tokenizer.from_file(path)))
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Loader)
+    text = "Unbelievable wörds ÀÿÑ of Straße"
+    ids = vocabulary().encode(text, add_special_tokens=False).ids
+    assert chunk_encoder.__wrapped__(VOCABULARY)(text) == struct.pack(f"<{len(ids)}I", *ids)
+    assert set(prepared) <= {""}
+
+
+def test_vocabularies_that_part_words_prepare_them():
+    """One that starts words with a blank, or parts them at capitals, can't take letters one by one."""
+    for splitter in (pre_tokenizers.ByteLevel(add_prefix_space=True), pre_tokenizers.Split(Regex("[A-Z]"), "isolated")):
+        other = Tokenizer.from_file(VOCABULARY)
+        other.normalizer, other.pre_tokenizer = None, splitter
+        assert letter_forms(other) is None
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []).limit(0)).collect() == []
